@@ -99,8 +99,7 @@ def parsed_amount(text: str | Column) -> tuple[Column, Column]:
     t = strip(text)
     well_formed = t.rlike(AMOUNT_PATTERN)
     # A syntactically valid number that does not fit 20 integer digits is an overflow.
-    wide = F.expr("try_cast(NULL AS decimal(38,18))")
-    wide = F.when(well_formed, t.try_cast("decimal(38,18)")).otherwise(wide)
+    wide = F.when(well_formed, t.try_cast("decimal(38,18)"))
     rounded = F.round(wide, 2)
     fits = F.abs(rounded) <= F.lit(MONEY_LIMIT).cast("decimal(38,18)")
     verdict = (

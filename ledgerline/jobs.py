@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.plans import analytics, reports
+from ledgerline.plans import analytics, integrity, parsing, reports
 from ledgerline.sources.tables import read_requests, read_shop
 
 # The report instant used when the caller gives none.
@@ -175,3 +175,34 @@ def lookup_customers_by_email(spark: SparkSession, root: str) -> DataFrame:
     return analytics.lookup_customers_by_email(
         read_shop(spark, root), read_requests(spark, root, "order_requests")
     )
+
+
+# --- integrity checks and parsers ---------------------------------------------------------
+
+
+def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    return integrity.check_not_null(read_shop(spark, root))
+
+
+def check_unique(spark: SparkSession, root: str) -> DataFrame:
+    return integrity.check_unique(read_shop(spark, root))
+
+
+def check_value_ranges(spark: SparkSession, root: str) -> DataFrame:
+    return integrity.check_value_ranges(read_shop(spark, root))
+
+
+def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    return integrity.check_foreign_keys(read_shop(spark, root))
+
+
+def integrity_audit(spark: SparkSession, root: str) -> DataFrame:
+    return integrity.integrity_audit(read_shop(spark, root))
+
+
+def parse_item_specs(spark: SparkSession, root: str) -> DataFrame:
+    return parsing.parse_item_specs(read_shop(spark, root).order_items)
+
+
+def parse_payment_amounts(spark: SparkSession, root: str) -> DataFrame:
+    return parsing.parse_payment_amounts(read_requests(spark, root, "payment_requests"))
