@@ -12,8 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.plans import analytics, integrity, parsing, reports
-from ledgerline.sources.tables import read_requests, read_shop
+from ledgerline.plans import analytics, changes, integrity, parsing, reports
+from ledgerline.sources.tables import new_run_dir, read_requests, read_shop, table_path
 
 # The report instant used when the caller gives none.
 REPORT_INSTANT = "2026-09-15 12:00:00"
@@ -206,3 +206,75 @@ def parse_item_specs(spark: SparkSession, root: str) -> DataFrame:
 
 def parse_payment_amounts(spark: SparkSession, root: str) -> DataFrame:
     return parsing.parse_payment_amounts(read_requests(spark, root, "payment_requests"))
+
+
+# --- change jobs --------------------------------------------------------------------------
+
+
+def _run_change(spark: SparkSession, job: str, change) -> DataFrame:
+    """Write a change to a fresh folder under the shared folder and return its written result."""
+    folder = new_run_dir(spark, job)
+    changes.save_change(spark, change, folder)
+    return spark.read.parquet(table_path(folder, "result"))
+
+
+def upsert_customers(spark: SparkSession, root: str) -> DataFrame:
+    shop, requests = read_shop(spark, root), read_requests(spark, root, "customer_upserts")
+    return _run_change(spark, "upsert_customers", changes.upsert_customers(shop, requests))
+
+
+def add_products(spark: SparkSession, root: str) -> DataFrame:
+    shop, requests = read_shop(spark, root), read_requests(spark, root, "product_additions")
+    return _run_change(spark, "add_products", changes.add_products(shop, requests))
+
+
+def place_orders(spark: SparkSession, root: str) -> DataFrame:
+    shop, requests = read_shop(spark, root), read_requests(spark, root, "order_requests")
+    return _run_change(spark, "place_orders", changes.place_orders(shop, requests))
+
+
+def add_items_to_latest_order(spark: SparkSession, root: str) -> DataFrame:
+    shop, requests = read_shop(spark, root), read_requests(spark, root, "order_requests")
+    return _run_change(
+        spark, "add_items_to_latest_order", changes.add_items_to_latest_order(shop, requests)
+    )
+
+
+def record_payments(spark: SparkSession, root: str) -> DataFrame:
+    shop, requests = read_shop(spark, root), read_requests(spark, root, "payment_requests")
+    return _run_change(spark, "record_payments", changes.record_payments(shop, requests))
+
+
+def pay_latest_order(spark: SparkSession, root: str) -> DataFrame:
+    shop, requests = read_shop(spark, root), read_requests(spark, root, "payment_requests")
+    return _run_change(spark, "pay_latest_order", changes.pay_latest_order(shop, requests))
+
+
+def update_order_status(spark: SparkSession, root: str) -> DataFrame:
+    shop, requests = read_shop(spark, root), read_requests(spark, root, "status_updates")
+    return _run_change(spark, "update_order_status", changes.update_order_status(shop, requests))
+
+
+def update_latest_order(spark: SparkSession, root: str) -> DataFrame:
+    return _run_change(
+        spark, "update_latest_order", changes.update_latest_order(read_shop(spark, root))
+    )
+
+
+def delete_customers(spark: SparkSession, root: str) -> DataFrame:
+    shop, requests = read_shop(spark, root), read_requests(spark, root, "delete_requests")
+    return _run_change(spark, "delete_customers", changes.delete_customers(shop, requests))
+
+
+def delete_unused_products(spark: SparkSession, root: str) -> DataFrame:
+    shop, requests = read_shop(spark, root), read_requests(spark, root, "delete_requests")
+    return _run_change(
+        spark, "delete_unused_products", changes.delete_unused_products(shop, requests)
+    )
+
+
+def delete_orders_cascade(spark: SparkSession, root: str) -> DataFrame:
+    shop, requests = read_shop(spark, root), read_requests(spark, root, "delete_requests")
+    return _run_change(
+        spark, "delete_orders_cascade", changes.delete_orders_cascade(shop, requests)
+    )

@@ -103,15 +103,18 @@ def read_requests(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder for intermediate and output tables: ``spark.checkpoint.dir``."""
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
-    if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
-    return configured.rstrip("/")
+    """The cluster-wide folder for intermediate and output tables.
+
+    This is ``spark.checkpoint.dir`` when the cluster names one. Otherwise a folder inside the
+    session's warehouse (itself shared storage on a cluster) is used and registered as the
+    checkpoint folder, so ``checkpoint()`` writes there too.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if configured:
+        return configured.rstrip("/")
+    fallback = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_ledgerline"
+    spark.sparkContext.setCheckpointDir(f"{fallback}/checkpoints")
+    return fallback
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
