@@ -12,7 +12,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.plans import analytics, changes, integrity, parsing, reports
+from ledgerline.plans import (
+    analytics,
+    changes,
+    estimates,
+    history,
+    identity,
+    integrity,
+    parsing,
+    reports,
+)
 from ledgerline.sources.tables import new_run_dir, read_requests, read_shop, table_path
 
 # The report instant used when the caller gives none.
@@ -278,3 +287,39 @@ def delete_orders_cascade(spark: SparkSession, root: str) -> DataFrame:
     return _run_change(
         spark, "delete_orders_cascade", changes.delete_orders_cascade(shop, requests)
     )
+
+
+# --- history, estimates, samples and identity ---------------------------------------------
+
+
+def order_status_history(spark: SparkSession, root: str) -> DataFrame:
+    return history.order_status_history(
+        read_shop(spark, root), read_requests(spark, root, "status_updates")
+    )
+
+
+def status_transition_counts(spark: SparkSession, root: str) -> DataFrame:
+    return history.status_transition_counts(
+        read_shop(spark, root), read_requests(spark, root, "status_updates")
+    )
+
+
+def approx_customers_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return estimates.approx_customers_by_month(read_shop(spark, root))
+
+
+def approx_order_total_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return estimates.approx_order_total_quantiles(read_shop(spark, root))
+
+
+def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
+    return estimates.approx_top_products(read_shop(spark, root))
+
+
+def sample_orders_by_status(spark: SparkSession, root: str, fraction: float = 0.01,
+                            seed: int = 42) -> DataFrame:
+    return estimates.sample_orders_by_status(read_shop(spark, root), fraction, seed)
+
+
+def customer_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return identity.customer_identity_clusters(read_shop(spark, root))

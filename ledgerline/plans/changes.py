@@ -431,6 +431,27 @@ def _status_requests(s: Shop, requests: DataFrame) -> DataFrame:
     return matched.join(applied.select("seq", "old_status"), "seq", "left")
 
 
+def applied_status_updates(shop: Shop, requests: DataFrame) -> DataFrame:
+    """Status requests that take effect, in call order per order.
+
+    Columns: seq, order_id (stored), version (1 for an order's first applied update),
+    old_status, new_status, requested_at and the order's stored status and order_date.
+    """
+    matched = _status_requests(shop.distinct(), requests)
+    applied = matched.filter(F.col("new_status").isNotNull() & F.col("stored_id").isNotNull())
+    w = Window.partitionBy("stored_id").orderBy("seq")
+    return applied.select(
+        "seq",
+        F.col("stored_id").alias("order_id"),
+        F.row_number().over(w).cast("int").alias("version"),
+        "old_status",
+        "new_status",
+        "requested_at",
+        "stored_status",
+        "order_date",
+    )
+
+
 def update_order_status(shop: Shop, requests: DataFrame) -> Change:
     """Apply status requests in ``seq`` order; unknown orders and NULL statuses change nothing.
 
