@@ -19,6 +19,7 @@ from ledgerline.plans import (
     history,
     identity,
     integrity,
+    models,
     parsing,
     reports,
 )
@@ -323,3 +324,30 @@ def sample_orders_by_status(spark: SparkSession, root: str, fraction: float = 0.
 
 def customer_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
     return identity.customer_identity_clusters(read_shop(spark, root))
+
+
+# --- learned scores, segments and forecasts -----------------------------------------------
+
+
+def customer_kmeans_segments(spark: SparkSession, root: str, as_of: str = REPORT_INSTANT,
+                             k: int = 4) -> DataFrame:
+    return models.customer_kmeans_segments(read_shop(spark, root), as_of, k)
+
+
+def order_nonpayment_risk(spark: SparkSession, root: str, as_of: str = REPORT_INSTANT) -> DataFrame:
+    return models.order_nonpayment_risk(read_shop(spark, root), as_of)
+
+
+def repeat_purchase_propensity(spark: SparkSession, root: str,
+                               as_of: str = REPORT_INSTANT) -> DataFrame:
+    return models.repeat_purchase_propensity(read_shop(spark, root), as_of)
+
+
+def revenue_forecast(spark: SparkSession, root: str, as_of: str = REPORT_INSTANT,
+                     horizon: int = 6) -> DataFrame:
+    return models.revenue_forecast(read_shop(spark, root), as_of, horizon)
+
+
+def product_demand_forecast(spark: SparkSession, root: str, as_of: str = REPORT_INSTANT,
+                            weeks: int = 4) -> DataFrame:
+    return models.product_demand_forecast(read_shop(spark, root), as_of, weeks)
