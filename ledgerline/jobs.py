@@ -19,6 +19,7 @@ from ledgerline.plans import (
     history,
     identity,
     integrity,
+    maintenance,
     models,
     parsing,
     reports,
@@ -351,3 +352,18 @@ def revenue_forecast(spark: SparkSession, root: str, as_of: str = REPORT_INSTANT
 def product_demand_forecast(spark: SparkSession, root: str, as_of: str = REPORT_INSTANT,
                             weeks: int = 4) -> DataFrame:
     return models.product_demand_forecast(read_shop(spark, root), as_of, weeks)
+
+
+# --- table maintenance --------------------------------------------------------------------
+
+
+def load_shop_tables(spark: SparkSession, root: str) -> DataFrame:
+    return maintenance.load_shop_tables(spark, root, new_run_dir(spark, "load_shop_tables"))
+
+
+def apply_change_batches(spark: SparkSession, root: str) -> DataFrame:
+    return maintenance.apply_change_batches(spark, root, new_run_dir(spark, "apply_change_batches"))
+
+
+def cluster_shop_tables(spark: SparkSession, root: str) -> DataFrame:
+    return maintenance.cluster_shop_tables(spark, root, new_run_dir(spark, "cluster_shop_tables"))
