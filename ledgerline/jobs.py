@@ -25,6 +25,7 @@ from ledgerline.plans import (
     reports,
 )
 from ledgerline.sources.tables import new_run_dir, read_requests, read_shop, table_path
+from ledgerline.streaming import streams
 
 # The report instant used when the caller gives none.
 REPORT_INSTANT = "2026-09-15 12:00:00"
@@ -367,3 +368,49 @@ def apply_change_batches(spark: SparkSession, root: str) -> DataFrame:
 
 def cluster_shop_tables(spark: SparkSession, root: str) -> DataFrame:
     return maintenance.cluster_shop_tables(spark, root, new_run_dir(spark, "cluster_shop_tables"))
+
+
+# --- streaming: each runs over the files present now, then returns its current table ------
+
+
+def _finish(query) -> None:
+    query.awaitTermination()
+
+
+def stream_payment_ingest(spark: SparkSession, root: str) -> DataFrame:
+    target = new_run_dir(spark, "stream_payment_ingest")
+    _finish(streams.payment_ingest(spark, root, target))
+    return spark.read.parquet(f"{target}/payments")
+
+
+def stream_revenue_by_month(spark: SparkSession, root: str) -> DataFrame:
+    target = new_run_dir(spark, "stream_revenue_by_month")
+    _finish(streams.monthly_revenue(spark, root, target))
+    return streams.current_monthly_revenue(spark, target)
+
+
+def stream_status_latest(spark: SparkSession, root: str) -> DataFrame:
+    target = new_run_dir(spark, "stream_status_latest")
+    _finish(streams.latest_status(spark, root, target))
+    return streams.current_status(spark, target)
+
+
+def stream_product_units_hourly(spark: SparkSession, root: str) -> DataFrame:
+    target = new_run_dir(spark, "stream_product_units_hourly")
+    orders = read_shop(spark, root).orders
+    _finish(streams.product_units_hourly(spark, root, orders, target))
+    return streams.current_product_units_hourly(spark, target)
+
+
+def stream_order_balances(spark: SparkSession, root: str) -> DataFrame:
+    target = new_run_dir(spark, "stream_order_balances")
+    _finish(streams.order_balances(spark, root, target))
+    return streams.current_order_balances(spark, target)
+
+
+def stream_customer_upserts(spark: SparkSession, root: str) -> DataFrame:
+    target = new_run_dir(spark, "stream_customer_upserts")
+    _finish(streams.customer_upserts(spark, root, target))
+    return streams.current_upserted_customers(
+        spark, target, read_shop(spark, root).customers, changes.new_nonce()
+    )

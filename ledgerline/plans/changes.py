@@ -58,27 +58,39 @@ def _rejected(requests: DataFrame, reasons: DataFrame) -> DataFrame:
 # --- customers ----------------------------------------------------------------------------
 
 
-def upsert_customers(shop: Shop, requests: DataFrame, nonce: str | None = None) -> Change:
-    """Insert customers by exact email, or overwrite name and phone of the holders of that email.
+def email_upsert_summary(valid: DataFrame) -> DataFrame:
+    """Per email: the first request (seq and time) and the last request's name and phone.
 
-    Per email the request with the greatest ``seq`` decides the final name and phone (a NULL
-    phone erases the stored one); ids and ``created_at`` of existing customers stay. The first
-    request for an unknown email inserts a customer created at its ``requested_at``; later
-    requests for that email update it.
+    Only ``min`` and ``max`` aggregates are used, so the summary does not depend on the order
+    in which requests arrive and can be kept as streaming state as well.
     """
-    nonce = nonce or new_nonce()
-    s = shop.distinct()
-    valid = requests.filter(F.col("email").isNotNull() & F.col("name").isNotNull())
-    per_email = valid.groupBy("email").agg(
-        F.min("seq").alias("first_seq"),
-        F.min_by("requested_at", "seq").alias("first_at"),
+    return valid.groupBy("email").agg(
+        F.min(F.struct("seq", "requested_at")).alias("first"),
         F.max(F.struct("seq", "name", "phone")).alias("last"),
+    ).select(
+        "email",
+        F.col("first.seq").alias("first_seq"),
+        F.col("first.requested_at").alias("first_at"),
+        "last",
     )
-    holders = s.customers.filter(F.col("email").isNotNull()).select("email", "customer_id")
-    matched_emails = holders.select("email").distinct().withColumn("matched", F.lit(True))
-    per_email = per_email.join(matched_emails, "email", "left").withColumn(
+
+
+def mark_known_emails(per_email: DataFrame, customers: DataFrame) -> DataFrame:
+    """Add ``matched``: whether a stored customer already holds the email exactly."""
+    known = (
+        customers.filter(F.col("email").isNotNull())
+        .select("email")
+        .distinct()
+        .withColumn("matched", F.lit(True))
+    )
+    return per_email.join(known, "email", "left").withColumn(
         "matched", F.coalesce("matched", F.lit(False))
     )
+
+
+def apply_email_upserts(customers: DataFrame, per_email: DataFrame, nonce: str) -> DataFrame:
+    """The customers table after the summarized upserts: holders of a known email take the
+    last request's name and phone; each unknown email becomes one new customer."""
     new_id = derived_uuid(nonce, F.lit("customer"), F.col("first_seq"))
     inserted = per_email.filter(~F.col("matched")).select(
         new_id.alias("customer_id"),
@@ -88,16 +100,35 @@ def upsert_customers(shop: Shop, requests: DataFrame, nonce: str | None = None)
         F.col("first_at").alias("created_at"),
     )
     updates = per_email.filter(F.col("matched")).select(
-        "email", F.col("last.name").alias("_name"), F.col("last.phone").alias("_phone")
+        "email", F.lit(True).alias("_hit"), F.col("last.name").alias("_name"),
+        F.col("last.phone").alias("_phone"),
     )
-    kept = s.customers.join(updates, "email", "left").select(
+    kept = customers.join(updates, "email", "left").select(
         "customer_id",
-        F.when(F.col("_name").isNotNull(), F.col("_name")).otherwise(F.col("name")).alias("name"),
+        F.when(F.col("_hit"), F.col("_name")).otherwise(F.col("name")).alias("name"),
         "email",
-        F.when(F.col("_name").isNotNull(), F.col("_phone")).otherwise(F.col("phone")).alias("phone"),
+        F.when(F.col("_hit"), F.col("_phone")).otherwise(F.col("phone")).alias("phone"),
         "created_at",
     )
-    customers = _conform(kept.unionByName(inserted), "shop_customers")
+    return _conform(kept.unionByName(inserted), "shop_customers")
+
+
+def upsert_customers(shop: Shop, requests: DataFrame, nonce: str | None = None) -> Change:
+    """Insert customers by exact email, or overwrite name and phone of the holders of that email.
+
+    Per email the request with the greatest ``seq`` decides the final name and phone (a NULL
+    phone erases the stored one); ids and ``created_at`` of existing customers stay. The first
+    request for an unknown email inserts a customer created at its ``requested_at``; later
+    requests for that email update it.
+    """
+    nonce = nonce or new_nonce()
+    s = shop.distinct()
+    valid = requests.filter(F.col("email").isNotNull() & F.col("name").isNotNull())
+    per_email = email_upsert_summary(valid)
+    holders = s.customers.filter(F.col("email").isNotNull()).select("email", "customer_id")
+    per_email = mark_known_emails(per_email, s.customers)
+    new_id = derived_uuid(nonce, F.lit("customer"), F.col("first_seq"))
+    customers = apply_email_upserts(s.customers, per_email, nonce)
 
     targets = per_email.select("email", "first_seq", "matched")
     stored_targets = holders.join(targets.filter("matched").select("email"), "email")
