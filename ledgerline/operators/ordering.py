@@ -58,41 +58,52 @@ def consecutive_gaps(df: DataFrame, key: str, ts: str, bucket: Column) -> DataFr
     )
 
 
-def count_strictly_below(df: DataFrame, value: str, out: str, descending: bool = False,
-                         buckets: int = 64) -> DataFrame:
-    """Add ``out``: how many rows of ``df`` have a strictly smaller ``value``.
+def count_strictly_worse(df: DataFrame, specs: list[tuple[str, str, bool]],
+                         buckets: int | None = None) -> DataFrame:
+    """For each (value, out, descending) in ``specs``, add ``out``: how many rows of ``df``
+    have a strictly smaller ``value`` (strictly greater when ``descending``).
 
-    With ``descending=True`` it counts strictly greater values instead. A global window would
-    sort the whole table in one task; here distinct values are cut into ranges at approximate
-    quantiles, prefix counts are summed per range (a handful of rows), and only the rows inside
-    one range are sorted together. The result is exact: the quantiles only choose where the
-    ranges split.
+    A global window would sort the whole table in one task. Instead, approximate quantiles
+    (one pass for all specs) cut each value range into ``buckets`` ranges; per-range counts
+    are summed in a tiny window over at most ``buckets`` rows, and only the distinct values
+    inside one range are sorted together. The result is exact: the quantiles only choose
+    where ranges split, and the range of a value never decreases as the value grows.
     """
-    sign = -1 if descending else 1
-    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_cnt"))
+    if buckets is None:
+        # One range per shuffle partition keeps each range's sort the size of one task.
+        buckets = max(64, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     probs = [i / buckets for i in range(1, buckets)]
-    ordered = counts.withColumn("_ord", F.col(value).cast("double") * sign)
-    cuts = sorted(set(ordered.approxQuantile("_ord", probs, 0.001)))
-    cut_array = F.array(*[F.lit(float(c)) for c in cuts]) if cuts else F.array().cast("array<double>")
-    ranged = ordered.withColumn(
-        "_range", F.size(F.filter(cut_array, lambda c: c < F.col("_ord")))
-    )
-    range_totals = ranged.groupBy("_range").agg(F.sum("_cnt").alias("_range_cnt"))
-    before_range = range_totals.withColumn(
-        "_before_range",
-        F.coalesce(
-            F.sum("_range_cnt").over(
-                Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ),
-    ).select("_range", "_before_range")
-    in_range_w = (
-        Window.partitionBy("_range").orderBy("_ord").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    per_value = (
-        ranged.withColumn("_in_range", F.coalesce(F.sum("_cnt").over(in_range_w), F.lit(0)))
-        .join(F.broadcast(before_range), "_range")
-        .select(value, (F.col("_before_range") + F.col("_in_range")).cast("bigint").alias(out))
-    )
-    return df.join(per_value, value, "left")
+    signed = {out: F.col(value).cast("double") * (-1.0 if desc else 1.0)
+              for value, out, desc in specs}
+    cut_row = df.agg(
+        *[F.percentile_approx(c, probs, 10 * buckets).alias(out) for out, c in signed.items()]
+    ).first()
+    for value, out, desc in specs:
+        cuts = sorted({float(c) for c in (cut_row[out] or []) if c is not None})
+        cut_array = F.array(*[F.lit(c) for c in cuts]) if cuts else F.array().cast("array<double>")
+        order = F.col(value).desc() if desc else F.col(value).asc()
+        counts = (
+            df.groupBy(value)
+            .agg(F.count(F.lit(1)).alias("_cnt"))
+            .withColumn("_range", F.size(F.filter(cut_array, lambda c: c < signed[out])))
+        )
+        range_totals = counts.groupBy("_range").agg(F.sum("_cnt").alias("_range_cnt"))
+        before_range = range_totals.select(
+            "_range",
+            F.coalesce(
+                F.sum("_range_cnt").over(
+                    Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+                ),
+                F.lit(0),
+            ).alias("_before_range"),
+        )
+        in_range = Window.partitionBy("_range").orderBy(order).rowsBetween(
+            Window.unboundedPreceding, -1
+        )
+        per_value = (
+            counts.withColumn("_in_range", F.coalesce(F.sum("_cnt").over(in_range), F.lit(0)))
+            .join(F.broadcast(before_range), "_range")
+            .select(value, (F.col("_before_range") + F.col("_in_range")).cast("bigint").alias(out))
+        )
+        df = df.join(per_value, value, "left")
+    return df

@@ -34,14 +34,21 @@ def order_payment_sums(payments: DataFrame) -> DataFrame:
     )
 
 
-def order_balance_rows(shop: Shop) -> DataFrame:
+def order_balance_rows(shop: Shop, restrict: bool = False) -> DataFrame:
     """One row per distinct order with totals, payments and balance (0 where nothing matched).
 
-    ``shop`` must already be deduplicated.
+    ``shop`` must already be deduplicated. With ``restrict=True`` (for a filtered set of
+    orders) lines and payments are first semi-joined to those orders, so only their rows are
+    aggregated.
     """
     orders = shop.orders.select("order_id", "customer_id", "order_date", "status")
-    totals = order_item_totals(shop.order_items)
-    paid = order_payment_sums(shop.payments).select("order_id", "paid_total", "payments")
+    items, payments = shop.order_items, shop.payments
+    if restrict:
+        ids = orders.select("order_id")
+        items = items.join(ids, "order_id", "left_semi")
+        payments = payments.join(ids, "order_id", "left_semi")
+    totals = order_item_totals(items)
+    paid = order_payment_sums(payments).select("order_id", "paid_total", "payments")
     out = orders.join(totals, "order_id", "left").join(paid, "order_id", "left")
     return out.select(
         "order_id",

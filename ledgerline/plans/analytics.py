@@ -22,7 +22,7 @@ from ledgerline.functions.columns import (
     whole_hours_between,
     zero_money,
 )
-from ledgerline.operators.ordering import consecutive_gaps, count_strictly_below, newest_per_key
+from ledgerline.operators.ordering import consecutive_gaps, count_strictly_worse, newest_per_key
 from ledgerline.operators.totals import (
     one_row_per_customer,
     order_balance_rows,
@@ -31,7 +31,7 @@ from ledgerline.operators.totals import (
     payment_state,
 )
 from ledgerline.sources.schema import CANCELLED, MONEY_SUM, OPEN_STATUSES
-from ledgerline.sources.tables import Shop
+from ledgerline.sources.tables import Shop, shared_dir
 
 Instant = str | dt.datetime
 
@@ -81,9 +81,8 @@ def customer_balances(shop: Shop) -> DataFrame:
 
 def receivables_aging(shop: Shop, as_of: Instant) -> DataFrame:
     """Unpaid balances of open orders bucketed by age in whole days at ``as_of``."""
-    rows = order_balance_rows(shop.distinct()).filter(
-        F.col("status").isin(*OPEN_STATUSES) & F.col("has_lines")
-    )
+    open_shop = shop.where(orders=F.col("status").isin(*OPEN_STATUSES)).distinct()
+    rows = order_balance_rows(open_shop, restrict=True).filter(F.col("has_lines"))
     due = rows.withColumn("balance_due", F.col("order_total") - F.col("paid_total")).filter(
         F.col("balance_due") > 0
     )
@@ -270,8 +269,8 @@ def customer_rfm(shop: Shop, as_of: Instant) -> DataFrame:
     than a global window, so no single task sorts every customer.
     """
     at = instant(as_of)
-    s = shop.distinct()
-    orders = s.orders.filter(F.col("order_date") <= at).select(
+    s = shop.where(orders=F.col("order_date") <= at).distinct()
+    orders = s.orders.select(
         "order_id", "customer_id", "order_date"
     )
     totals = order_item_totals(s.order_items.join(orders, "order_id", "left_semi")).select(
@@ -287,10 +286,14 @@ def customer_rfm(shop: Shop, as_of: Instant) -> DataFrame:
         )
         .withColumn("recency_days", whole_days_between(F.col("last_order"), at))
     )
+    # Materialized once in the shared checkpoint folder: the scores read it four times.
+    shared_dir(shop.orders.sparkSession)
+    per_customer = per_customer.checkpoint()
     n = per_customer.select(F.count(F.lit(1))).scalar()
-    scored = count_strictly_below(per_customer, "recency_days", "_r", descending=True)
-    scored = count_strictly_below(scored, "frequency", "_f")
-    scored = count_strictly_below(scored, "monetary", "_m")
+    scored = count_strictly_worse(
+        per_customer,
+        [("recency_days", "_r", True), ("frequency", "_f", False), ("monetary", "_m", False)],
+    )
 
     def score(c: str):
         return (F.floor(F.lit(5) * F.col(c) / n) + 1).cast("int")
@@ -433,9 +436,10 @@ def product_pairs(shop: Shop, min_orders: int = 3) -> DataFrame:
 
 def cancelled_orders_with_payments(shop: Shop) -> DataFrame:
     """Cancelled orders whose payments sum above zero: the refunds owed."""
-    s = shop.distinct()
-    cancelled = s.orders.filter(F.col("status") == CANCELLED).select("order_id", "customer_id")
-    paid = order_payment_sums(s.payments.join(cancelled, "order_id", "left_semi")).filter(
+    s = shop.where(orders=F.col("status") == CANCELLED).distinct()
+    cancelled = s.orders.select("order_id", "customer_id")
+    payments = shop.payments.join(cancelled, "order_id", "left_semi").dropDuplicates(["payment_id"])
+    paid = order_payment_sums(payments).filter(
         F.col("paid_total") > 0
     )
     emails = one_row_per_customer(s.customers).select("customer_id", "email")

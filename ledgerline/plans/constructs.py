@@ -149,16 +149,15 @@ def filter_equals(spark: SparkSession, root: str) -> DataFrame:
 
 def filter_in_list(spark: SparkSession, root: str) -> DataFrame:
     """Orders whose status is one of the open statuses."""
-    orders = read_shop(spark, root).distinct().orders
-    return orders.filter(F.col("status").isin(*OPEN_STATUSES)).select("order_id", "status")
+    shop = read_shop(spark, root).where(orders=F.col("status").isin(*OPEN_STATUSES))
+    return shop.distinct().orders.select("order_id", "status")
 
 
 def filter_trailing_window(spark: SparkSession, root: str) -> DataFrame:
     """Payments at or after the report instant minus six months, no upper bound."""
-    payments = read_shop(spark, root).distinct().payments
-    return payments.filter(F.col("paid_at") >= months_before(instant(AS_OF), 6)).select(
-        "payment_id", "paid_at"
-    )
+    cutoff = months_before(instant(AS_OF), 6)
+    shop = read_shop(spark, root).where(payments=F.col("paid_at") >= cutoff)
+    return shop.distinct().payments.select("payment_id", "paid_at")
 
 
 def filter_between(spark: SparkSession, root: str) -> DataFrame:
@@ -166,8 +165,8 @@ def filter_between(spark: SparkSession, root: str) -> DataFrame:
     m = month_start(instant(AS_OF))
     lo = m - F.expr("INTERVAL 1 MONTH")
     hi = m + F.expr("INTERVAL 1 MONTH") - F.expr("INTERVAL 1 DAY")
-    orders = read_shop(spark, root).distinct().orders
-    return orders.filter(F.col("order_date").between(lo, hi)).select("order_id", "order_date")
+    shop = read_shop(spark, root).where(orders=F.col("order_date").between(lo, hi))
+    return shop.distinct().orders.select("order_id", "order_date")
 
 
 def filter_computed(spark: SparkSession, root: str) -> DataFrame:
@@ -343,8 +342,8 @@ def top_k(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
 
 def fn_now(spark: SparkSession, root: str) -> DataFrame:
     """Payments dated after the report instant, which is resolved once and passed as a value."""
-    payments = read_shop(spark, root).distinct().payments
-    return payments.filter(F.col("paid_at") > instant(AS_OF)).select("payment_id", "paid_at")
+    shop = read_shop(spark, root).where(payments=F.col("paid_at") > instant(AS_OF))
+    return shop.distinct().payments.select("payment_id", "paid_at")
 
 
 def fn_month_trunc(spark: SparkSession, root: str) -> DataFrame:
@@ -369,8 +368,9 @@ def fn_interval_arithmetic(spark: SparkSession, root: str) -> DataFrame:
 def fn_dynamic_interval(spark: SparkSession, root: str, days: int = 90) -> DataFrame:
     """Intervals built from numbers: orders since the report instant minus ``days`` days,
     each with its date plus sixty days."""
-    orders = read_shop(spark, root).distinct().orders
-    return orders.filter(F.col("order_date") >= days_before(instant(AS_OF), days)).select(
+    since = days_before(instant(AS_OF), days)
+    orders = read_shop(spark, root).where(orders=F.col("order_date") >= since).distinct().orders
+    return orders.select(
         "order_id", (F.col("order_date") + F.make_dt_interval(F.lit(60))).alias("due_at")
     )
 

@@ -35,9 +35,9 @@ def revenue_by_month(shop: Shop, as_of: Instant, months: int = 6) -> DataFrame:
     Parquet scan as a pushed filter.
     """
     cutoff = months_before(instant(as_of), months)
-    pays = shop.distinct().payments.select("payment_id", "amount", "paid_at")
+    pays = shop.where(payments=F.col("paid_at") >= cutoff).distinct().payments
     return (
-        pays.filter(F.col("paid_at") >= cutoff)
+        pays.select("payment_id", "amount", "paid_at")
         .groupBy(month_start("paid_at").alias("month"))
         .agg(F.sum("amount").alias("revenue"))
         .orderBy("month")
@@ -50,16 +50,16 @@ def _units_by_name(shop: Shop, order_filter) -> DataFrame:
     Lines are summed per product before the catalogue join, so the hot product is combined on
     the map side and the join sees one row per product.
     """
-    s = shop.distinct()
-    orders = s.orders.filter(order_filter).select("order_id")
+    # A semi-join is indifferent to repeated order rows, so orders need no deduplication.
+    orders = shop.orders.filter(order_filter).select("order_id")
     per_product = (
-        s.order_items.select("order_id", "product_id", "quantity")
+        shop.order_items.select("order_id", "product_id", "quantity")
         .join(orders, "order_id", "left_semi")
         .groupBy("product_id")
         .agg(F.sum("quantity").alias("qty"))
     )
     return (
-        per_product.join(s.products.select("product_id", "name"), "product_id")
+        per_product.join(shop.products.select("product_id", "name"), "product_id")
         .groupBy("name")
         .agg(F.sum("qty").cast("bigint").alias("qty_sold"))
         .orderBy(F.col("qty_sold").desc(), F.col("name").asc())
@@ -83,13 +83,15 @@ def top_products_since(shop: Shop, as_of: Instant, days: int = 90) -> DataFrame:
     return _units_by_name(shop, F.col("order_date") >= cutoff)
 
 
-def _open_order_totals(s: Shop) -> DataFrame:
+def _open_order_totals(shop: Shop) -> DataFrame:
     """(order_id, customer_id, status, order_total) for open orders with at least one line."""
-    open_orders = s.orders.filter(F.col("status").isin(*OPEN_STATUSES)).select(
-        "order_id", "customer_id", "status"
+    open_orders = (
+        shop.where(orders=F.col("status").isin(*OPEN_STATUSES))
+        .distinct()
+        .orders.select("order_id", "customer_id", "status")
     )
     totals = (
-        s.order_items.select("order_id", "quantity", "unit_price")
+        shop.order_items.select("order_id", "quantity", "unit_price")
         .join(open_orders.select("order_id"), "order_id", "left_semi")
         .groupBy("order_id")
         .agg(money_sum(line_value()).alias("order_total"))
@@ -104,11 +106,13 @@ def open_order_backlog(shop: Shop) -> DataFrame:
     the original report does; the filter alone treats the missing payment as zero.
     """
     s = shop.distinct()
-    totals = _open_order_totals(s)
+    totals = _open_order_totals(shop)
+    # Only payments of open orders are summed; the id list comes from a filtered scan.
+    open_ids = shop.orders.filter(F.col("status").isin(*OPEN_STATUSES)).select("order_id")
     paid = order_payment_sums(
-        s.payments.select("payment_id", "order_id", "amount", "paid_at").join(
-            totals.select("order_id"), "order_id", "left_semi"
-        )
+        shop.payments.select("payment_id", "order_id", "amount", "paid_at")
+        .join(open_ids, "order_id", "left_semi")
+        .dropDuplicates(["payment_id"])
     ).select("order_id", "paid_total")
     customers = one_row_per_customer(s.customers).select("customer_id", "name")
     out = (
@@ -132,7 +136,7 @@ def open_order_totals(shop: Shop) -> DataFrame:
         "customer_id", F.col("name").alias("customer")
     )
     return (
-        _open_order_totals(s)
+        _open_order_totals(shop)
         .join(customers, "customer_id")
         .select("order_id", "status", "customer", "order_total")
         .orderBy("order_id")
@@ -143,17 +147,25 @@ def order_summary(shop: Shop, limit: int | None = 5) -> DataFrame:
     """Totals of the ``limit`` orders with the greatest order ids (any status), id descending.
 
     Order ids are opaque, so these are not the most recent orders. ``limit=None`` means all.
-    The limit is applied to the candidates before the heavy work only when it is given:
-    ``orderBy().limit()`` plans as a distributed top-k (TakeOrderedAndProject).
+    Candidates (orders with a line and a stored customer) are found with key-only semi-joins,
+    the top ``limit`` ids are taken with a distributed top-k, and only those orders' lines are
+    summed: the broadcast id list is bounded by ``limit``.
     """
     s = shop.distinct()
-    totals = s.order_items.groupBy("order_id").agg(money_sum(line_value()).alias("order_total"))
     customers = one_row_per_customer(s.customers).select("customer_id", "name")
-    out = (
+    candidates = (
         s.orders.select("order_id", "customer_id", "status")
-        .join(totals, "order_id")
+        .join(shop.order_items.select("order_id"), "order_id", "left_semi")
+        .join(customers.select("customer_id"), "customer_id", "left_semi")
+    )
+    items = shop.order_items.select("order_id", "quantity", "unit_price")
+    if limit is not None:
+        candidates = candidates.orderBy(F.col("order_id").desc()).limit(int(limit))
+        items = items.join(F.broadcast(candidates.select("order_id")), "order_id", "left_semi")
+    totals = items.groupBy("order_id").agg(money_sum(line_value()).alias("order_total"))
+    return (
+        candidates.join(totals, "order_id")
         .join(customers, "customer_id")
         .select("order_id", "status", "name", "order_total")
         .orderBy(F.col("order_id").desc())
     )
-    return out if limit is None else out.limit(int(limit))

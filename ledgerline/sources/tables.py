@@ -71,18 +71,30 @@ class Shop:
         values.update(frames)
         return Shop(**values)
 
-    def distinct(self) -> "Shop":
-        """Collapse identically repeated rows.
+    def where(self, **conditions) -> "Shop":
+        """Filter tables by name (``orders=cond``) before any deduplication.
+
+        Rows sharing a key are copies, so a filter on any column keeps or drops all copies of
+        a row together; applied first, the filter reaches the Parquet scan instead of waiting
+        above the deduplicating shuffle.
+        """
+        return self.replace(**{n: getattr(self, n).filter(c) for n, c in conditions.items()})
 
-        Customers, orders and payments may hold exact copies of a row; rows that share the key of
-        those tables are copies, so deduplicating on the key is the same as deduplicating whole
-        rows while letting Catalyst prune unused columns out of the shuffle. Products and order
-        lines have unique keys and are returned as they are.
+    def distinct(self) -> "Shop":
+        """Collapse identically repeated rows (customers, orders and payments may repeat).
+
+        Each table is shuffled once by the key its consumers group or join on, and whole-row
+        duplicates are removed inside each partition: copies of a row share that key, so they
+        meet in one partition. The result keeps that partitioning, so a following aggregate
+        or join on the same key adds no exchange; payments are partitioned by ``order_id``
+        because every payment total is per order. Whole-row ``distinct`` is a hash aggregate
+        on the row (no sort), and filters on any column still reach the scan.
+        Products and order lines have unique keys and are returned as they are.
         """
         return self.replace(
-            customers=self.customers.dropDuplicates(["customer_id"]),
-            orders=self.orders.dropDuplicates(["order_id"]),
-            payments=self.payments.dropDuplicates(["payment_id"]),
+            customers=self.customers.repartition("customer_id").distinct(),
+            orders=self.orders.repartition("order_id").distinct(),
+            payments=self.payments.repartition("order_id").distinct(),
         )
 
 
