@@ -94,3 +94,20 @@ def one_row_per_customer(customers: DataFrame) -> DataFrame:
     return customers.groupBy("customer_id").agg(best).select(
         "customer_id", "best.name", "best.email", "best.phone", "best.created_at"
     )
+
+
+# The most catalogue rows broadcast to every task. Far above the catalogue's size, and a few
+# megabytes of (id, name, price, material) rows.
+CATALOGUE_BROADCAST_ROWS = 1_000_000
+
+
+def catalogue_side(products: DataFrame, max_rows: int = CATALOGUE_BROADCAST_ROWS) -> DataFrame:
+    """The product table marked for broadcast when its row count is proven small.
+
+    Joining raw order lines to products puts the best-selling product's lines (a tenth of all
+    lines) in one shuffle partition; broadcasting the catalogue avoids that shuffle entirely.
+    The size is checked with a bounded count first; above the bound the join is left to the
+    planner, whose adaptive skew handling splits the hot partition.
+    """
+    small = products.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(products) if small else products

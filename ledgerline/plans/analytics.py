@@ -24,6 +24,7 @@ from ledgerline.functions.columns import (
 )
 from ledgerline.operators.ordering import consecutive_gaps, count_strictly_worse, newest_per_key
 from ledgerline.operators.totals import (
+    catalogue_side,
     one_row_per_customer,
     order_balance_rows,
     order_item_totals,
@@ -155,7 +156,7 @@ def product_sales_by_month(shop: Shop) -> DataFrame:
 
 def material_sales(shop: Shop) -> DataFrame:
     """Products sold, lines, units, sales and orders per material text as stored."""
-    products = shop.products.select("product_id", "material")
+    products = catalogue_side(shop.products.select("product_id", "material"))
     lines = shop.order_items.select("order_id", "product_id", "quantity", "unit_price").join(
         products, "product_id"
     )
@@ -312,13 +313,11 @@ def customer_rfm(shop: Shop, as_of: Instant) -> DataFrame:
 def price_drift(shop: Shop) -> DataFrame:
     """Charged line prices against each product's current list price.
 
-    The catalogue is bounded (it stops growing at twenty thousand products), so its join to
-    the lines is a broadcast and the hot product's lines never shuffle.
+    The catalogue is broadcast when its size check passes, so the hot product's lines never
+    shuffle before the per-product partial aggregate.
     """
-    products = shop.products.select("product_id", "name", "base_price")
-    lines = shop.order_items.select("product_id", "unit_price").join(
-        F.broadcast(products), "product_id"
-    )
+    products = catalogue_side(shop.products.select("product_id", "name", "base_price"))
+    lines = shop.order_items.select("product_id", "unit_price").join(products, "product_id")
     price, base = F.col("unit_price"), F.col("base_price")
     return lines.groupBy("product_id", "name", "base_price").agg(
         F.count(F.lit(1)).alias("lines"),

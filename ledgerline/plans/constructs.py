@@ -23,7 +23,7 @@ from ledgerline.functions.columns import (
     months_before,
     zero_money,
 )
-from ledgerline.operators.totals import order_item_totals, order_payment_sums
+from ledgerline.operators.totals import catalogue_side, order_item_totals, order_payment_sums
 from ledgerline.plans import changes, parsing
 from ledgerline.plans.maintenance import cluster_shop_tables
 from ledgerline.sources.schema import MONEY, OPEN_STATUSES, SHOP_TABLES
@@ -245,7 +245,8 @@ def join_multiway(spark: SparkSession, root: str) -> DataFrame:
     return (
         shop.order_items.select("order_item_id", "order_id", "product_id")
         .join(shop.orders.select("order_id", "customer_id"), "order_id")
-        .join(shop.products.select("product_id", F.col("name").alias("product")), "product_id")
+        .join(catalogue_side(shop.products.select("product_id", F.col("name").alias("product"))),
+              "product_id")
         .join(shop.customers.select("customer_id", F.col("name").alias("customer")), "customer_id")
         .select("order_item_id", "order_id", "product", "customer")
     )
@@ -378,8 +379,8 @@ def fn_dynamic_interval(spark: SparkSession, root: str, days: int = 90) -> DataF
 def fn_money_arithmetic(spark: SparkSession, root: str) -> DataFrame:
     """Exact money products and differences: line value and unit price against list price."""
     shop = read_shop(spark, root)
-    return shop.order_items.join(shop.products.select("product_id", "base_price"),
-                                 "product_id").select(
+    products = catalogue_side(shop.products.select("product_id", "base_price"))
+    return shop.order_items.join(products, "product_id").select(
         "order_item_id",
         line_value().alias("line_value"),
         (F.col("unit_price") - F.col("base_price")).alias("price_difference"),

@@ -147,9 +147,9 @@ def product_units_hourly(spark: SparkSession, source: str, orders: DataFrame, ta
     """Keep lines, units and sales per product and UTC hour of the order, from streamed lines
     joined to the orders table (a stream-static join; unmatched lines are dropped)."""
     stream = table_stream(spark, source, "shop_order_items", files, max_files_per_trigger)
-    order_hours = orders.dropDuplicates(["order_id"]).select(
+    order_hours = orders.select(
         "order_id", F.date_trunc("hour", "order_date").alias("hour_start")
-    )
+    ).distinct()
     hourly = (
         stream.join(order_hours, "order_id")
         .groupBy("product_id", "hour_start")
