@@ -100,3 +100,20 @@ def test_clustered_rewrite_keeps_content(spark, data_root):
         part = spark.read.parquet(path).select("customer_id", "order_date").collect()
         keys = [(r.customer_id or "", r.order_date) for r in part]
         assert keys == sorted(keys)
+
+
+def test_checks_stay_empty_after_accepted_changes(spark, data_root):
+    """Starting from clean tables, every accepted change keeps the declared rules."""
+    raw = os.path.join(data_root, "odd")
+    clean = scratch("clean-")
+    maintenance.load_shop_tables(spark, raw, clean)
+    # The request batches sit beside the raw tables; copy their paths beside the clean ones.
+    for name in ("customer_upserts", "product_additions", "order_requests", "payment_requests",
+                 "status_updates", "delete_requests"):
+        os.symlink(os.path.join(raw, f"{name}.parquet"), os.path.join(clean, f"{name}.parquet"))
+    out = scratch("after-")
+    maintenance.apply_change_batches(spark, clean, out)
+    snapshot = read_shop(spark, os.path.join(out, "snapshot"))
+    for check in (integrity.check_not_null, integrity.check_unique, integrity.check_value_ranges,
+                  integrity.check_foreign_keys):
+        assert check(snapshot).count() == 0, check.__name__
