@@ -72,7 +72,8 @@ def test_batches_resume_after_a_stop(spark, data_root, monkeypatch):
     with pytest.raises(RuntimeError):
         maintenance.apply_change_batches(spark, root, out)
     done = [f for f in calls if snapshots.is_committed(spark, f)]
-    assert len(done) == 4
+    # The deduplicated base and the four stages before the stop.
+    assert len(done) == 5 and done[0].endswith("/base")
     monkeypatch.setattr(maintenance, "write_tables", real_write)
     marker_times = {f: os.path.getmtime(os.path.join(f, snapshots.MARKER)) for f in done}
     resumed = {r.table_name: (r.rows_before, r.rows_after)
