@@ -78,3 +78,33 @@ def test_forecasts_are_well_formed(spark, data_root):
     assert demand and all(r.forecast_units >= 0 for r in demand)
     per_product = pd.Series([r.product_id for r in demand]).value_counts()
     assert (per_product == 4).all()
+
+
+def test_forecasts_hold_out(spark, data_root):
+    """Backtests: fit before an instant, compare with what happened after it."""
+    from pyspark.sql import functions as F
+
+    from ledgerline.plans import models
+    from ledgerline.sources.tables import read_shop
+
+    shop = read_shop(spark, os.path.join(data_root, "sf0.1"))
+    monthly = dict(
+        shop.distinct().payments.groupBy(F.date_trunc("month", "paid_at")).agg(F.sum("amount"))
+        .collect()
+    )
+    for as_of in ("2025-09-15 12:00:00", "2026-03-15 12:00:00"):
+        months = models.revenue_forecast(shop, as_of, 6).collect()
+        actual = [float(monthly[m.month]) for m in months]
+        errors = [abs(m.revenue_forecast - a) / a for m, a in zip(months, actual)]
+        assert sum(errors) / len(errors) < 0.25
+        assert sum(m.lower <= a <= m.upper for m, a in zip(months, actual)) >= 4
+
+        forecast = models.product_demand_forecast(shop, as_of, 4).agg(
+            F.sum("forecast_units")).first()[0]
+        start = F.date_trunc("week", F.lit(as_of).cast("timestamp"))
+        window = shop.orders.filter(
+            (F.col("order_date") >= start) & (F.col("order_date") < start + F.expr("INTERVAL 28 DAYS"))
+        )
+        actual_units = shop.order_items.join(window.select("order_id"), "order_id", "left_semi").agg(
+            F.sum("quantity")).first()[0]
+        assert abs(forecast - actual_units) <= 0.15 * actual_units
