@@ -104,13 +104,38 @@ def check_foreign_keys(shop: Shop) -> DataFrame:
     return _union(frames).distinct()
 
 
+def _row_rule_violations(shop: Shop) -> DataFrame:
+    """(table_name, rule, k) for the not-null and range rules, one scan per table.
+
+    Both kinds of rule look at one row at a time, so a single projection per table gathers
+    every failed rule of a row into an array that is exploded and deduplicated.
+    """
+    frames = []
+    for name, df in shop.items():
+        spec = SHOP_TABLES[name]
+        failed = [F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")) for c in spec.required]
+        failed += [
+            F.when(F.col(column).isNotNull() & ~F.expr(predicate), F.lit(rule))
+            for rule, column, predicate in spec.ranges
+        ]
+        frames.append(
+            df.select(F.col(spec.key).alias("k"), F.explode(F.array_compact(F.array(*failed)))
+                      .alias("rule"))
+            .select(F.lit(name).alias("table_name"), "rule", "k")
+        )
+    return _union(frames).distinct()
+
+
 def integrity_audit(shop: Shop) -> DataFrame:
-    """Violations per (table_name, rule) across all four checks, with the least offending key."""
+    """Violations per (table_name, rule) across all four checks, with the least offending key.
+
+    Counts equal the row counts of the four checks: not-null and range rules are gathered in
+    one scan per table, uniqueness and references as in their checks.
+    """
     keyed = _union(
         [
-            check_not_null(shop).select("table_name", "rule", F.col("row_key").alias("k")),
+            _row_rule_violations(shop),
             check_unique(shop).select("table_name", "rule", F.col("value").alias("k")),
-            check_value_ranges(shop).select("table_name", "rule", F.col("row_key").alias("k")),
             check_foreign_keys(shop).select("table_name", "rule", F.col("row_key").alias("k")),
         ]
     )
