@@ -414,3 +414,19 @@ def stream_customer_upserts(spark: SparkSession, root: str) -> DataFrame:
     return streams.current_upserted_customers(
         spark, target, read_shop(spark, root).customers, changes.new_nonce()
     )
+
+
+# --- further shop reports -----------------------------------------------------------------
+
+
+def payment_delay_by_method(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.payment_delay_by_method(read_shop(spark, root))
+
+
+def customer_statement(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.customer_statement(read_shop(spark, root))
+
+
+def material_demand_forecast(spark: SparkSession, root: str, as_of: str = REPORT_INSTANT,
+                             weeks: int = 4) -> DataFrame:
+    return models.material_demand_forecast(read_shop(spark, root), as_of, weeks)

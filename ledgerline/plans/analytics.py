@@ -559,3 +559,62 @@ def lookup_customers_by_email(shop: Shop, order_requests: DataFrame) -> DataFram
         .agg(F.min("name").alias("name"))
     )
     return requests.join(customers, "email", "left").select("seq", "email", "customer_id", "name")
+
+
+def payment_delay_by_method(shop: Shop) -> DataFrame:
+    """How long after the order each payment method pays, per method ignoring case and spaces.
+
+    Payments count when their order exists. Delay is (paid_at - order_date) in days as a
+    fraction; payments dated before their order count as early.
+    """
+    s = shop.distinct()
+    orders = s.orders.select("order_id", "order_date")
+    delay = (F.unix_micros("paid_at") - F.unix_micros("order_date")) / F.lit(86_400_000_000.0)
+    paid = (
+        s.payments.join(orders, "order_id")
+        .withColumn("method_key", F.coalesce(fold("method"), F.lit("unknown")))
+        .withColumn("_delay", delay)
+    )
+    return paid.groupBy("method_key").agg(
+        F.count(F.lit(1)).alias("payments"),
+        F.avg("_delay").alias("mean_delay_days"),
+        F.max("_delay").alias("max_delay_days"),
+        F.count(F.when((F.col("_delay") >= 0) & (F.col("_delay") <= 30), 1)).alias("within_30_days"),
+        F.count(F.when((F.col("_delay") >= 0) & (F.col("_delay") <= 60), 1)).alias("within_60_days"),
+        F.count(F.when(F.col("_delay") < 0, 1)).alias("before_order"),
+    )
+
+
+def customer_statement(shop: Shop) -> DataFrame:
+    """Per ordering customer and UTC month: value ordered, cash paid and the balance to date.
+
+    Orders count in the month they were placed, payments in the month they were paid (on any
+    of the customer's orders). The running balance is a window over one customer's months
+    only, after both sides were reduced to one row per (customer, month).
+    """
+    s = shop.distinct()
+    orders = s.orders.select("order_id", "customer_id", "order_date")
+    totals = order_item_totals(s.order_items).select("order_id", "order_total")
+    ordered = (
+        orders.join(totals, "order_id", "left")
+        .groupBy("customer_id", month_start("order_date").alias("month"))
+        .agg(money_sum(F.coalesce("order_total", zero_money())).alias("ordered"))
+    )
+    paid = (
+        s.payments.select("order_id", "amount", "paid_at")
+        .join(orders.select("order_id", "customer_id"), "order_id")
+        .groupBy("customer_id", month_start("paid_at").alias("month"))
+        .agg(money_sum("amount").alias("paid"))
+    )
+    months = ordered.join(paid, ["customer_id", "month"], "full").select(
+        "customer_id",
+        "month",
+        F.coalesce("ordered", zero_money()).alias("ordered"),
+        F.coalesce("paid", zero_money()).alias("paid"),
+    )
+    to_date = Window.partitionBy("customer_id").orderBy("month").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    return months.withColumn(
+        "balance_to_date", F.sum(F.col("ordered") - F.col("paid")).over(to_date).cast(MONEY_SUM)
+    )

@@ -323,3 +323,12 @@ def product_demand_forecast(shop: Shop, as_of: Instant, weeks: int = 4,
             ).alias("forecast_units"),
         )
     )
+
+
+def material_demand_forecast(shop: Shop, as_of: Instant, weeks: int = 4,
+                             history_weeks: int = 26) -> DataFrame:
+    """Forecast units per material and week, the stock plan the product forecast serves."""
+    per_product = product_demand_forecast(shop, as_of, weeks, history_weeks)
+    return per_product.groupBy("material", "week_start").agg(
+        F.count(F.lit(1)).alias("products"), F.sum("forecast_units").alias("forecast_units")
+    )

@@ -108,3 +108,16 @@ def test_forecasts_hold_out(spark, data_root):
         actual_units = shop.order_items.join(window.select("order_id"), "order_id", "left_semi").agg(
             F.sum("quantity")).first()[0]
         assert abs(forecast - actual_units) <= 0.15 * actual_units
+
+
+def test_material_forecast_adds_up_the_product_forecast(spark, data_root):
+    from pyspark.sql import functions as F
+
+    root = os.path.join(data_root, "sf0.01")
+    per_product = jobs.product_demand_forecast(spark, root)
+    per_material = jobs.material_demand_forecast(spark, root)
+    want = {(r[0], r[1]): r[2] for r in per_product.groupBy("material", "week_start").agg(
+        F.sum("forecast_units")).collect()}
+    got = {(r.material, r.week_start): r.forecast_units for r in per_material.collect()}
+    assert got.keys() == want.keys()
+    assert all(abs(got[k] - want[k]) < 1e-6 for k in got)
