@@ -21,7 +21,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.columns import derived_uuid, id_match_key, parsed_amount
+from ledgerline.functions.columns import derived_uuid, id_match_key, with_parsed_amount
 from ledgerline.operators.ordering import newest_overall, newest_per_key
 from ledgerline.operators.totals import one_row_per_customer
 from ledgerline.sources.schema import MONEY, SHOP_TABLES
@@ -220,16 +220,10 @@ def delete_customers(shop: Shop, requests: DataFrame) -> Change:
 def add_products(shop: Shop, requests: DataFrame, nonce: str | None = None) -> Change:
     """Add catalogue products, refusing missing names or materials and bad or negative prices."""
     nonce = nonce or new_nonce()
-    amount, verdict = parsed_amount("base_price")
-    parsed = requests.select(
-        "seq",
-        "name",
-        "material",
-        "is_customizable",
-        "requested_at",
-        amount.alias("_price"),
-        verdict.alias("_verdict"),
-    )
+    parsed = with_parsed_amount(
+        requests.select("seq", "name", "material", "is_customizable", "requested_at", "base_price"),
+        "base_price", "_price", "_verdict",
+    ).drop("base_price")
     reason = (
         F.when(F.col("name").isNull(), "missing_name")
         .when(F.col("material").isNull(), "missing_material")
@@ -629,7 +623,6 @@ def record_payments(shop: Shop, requests: DataFrame, nonce: str | None = None) -
     """
     nonce = nonce or new_nonce()
     s = shop.distinct()
-    amount, verdict = parsed_amount("amount")
     stored = (
         s.orders.select(F.col("order_id").alias("_stored"))
         .withColumn("_k", id_match_key("_stored"))
@@ -637,11 +630,9 @@ def record_payments(shop: Shop, requests: DataFrame, nonce: str | None = None) -
         .agg(F.min("_stored").alias("_stored"))
     )
     taken = requests.filter(F.col("order_id").isNotNull())
-    matched = (
-        taken.withColumn("_k", id_match_key("order_id"))
-        .join(stored, "_k", "left")
-        .withColumn("_amount", amount)
-        .withColumn("_verdict", verdict)
+    matched = with_parsed_amount(
+        taken.withColumn("_k", id_match_key("order_id")).join(stored, "_k", "left"),
+        "amount", "_amount", "_verdict",
     )
     decided = (
         matched.withColumn(
@@ -664,15 +655,12 @@ def pay_latest_order(shop: Shop, requests: DataFrame, nonce: str | None = None)
     """
     nonce = nonce or new_nonce()
     s = shop.distinct()
-    amount, verdict = parsed_amount("amount")
     taken = requests.filter(F.col("order_id").isNull() & F.col("email").isNotNull()).drop(
         "order_id"
     )
     target = _newest_order_per_email(s, taken.select("email").distinct())
     decided = (
-        taken.join(target, "email", "left")
-        .withColumn("_amount", amount)
-        .withColumn("_verdict", verdict)
+        with_parsed_amount(taken.join(target, "email", "left"), "amount", "_amount", "_verdict")
         .withColumn(
             "outcome",
             F.when(F.col("order_id").isNull(), "skipped")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions.columns import parsed_amount, strip
+from ledgerline.functions.columns import strip, with_parsed_amount
 
 _NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
@@ -57,10 +57,5 @@ def parse_item_specs(order_items: DataFrame) -> DataFrame:
 
 def parse_payment_amounts(payment_requests: DataFrame) -> DataFrame:
     """One row per payment request: its amount text, the two-decimal amount and a verdict."""
-    amount, verdict = parsed_amount("amount")
-    return payment_requests.select(
-        "seq",
-        F.col("amount").alias("amount_text"),
-        amount.alias("amount"),
-        verdict.alias("verdict"),
-    )
+    texts = payment_requests.select("seq", F.col("amount").alias("amount_text"))
+    return with_parsed_amount(texts, "amount_text").select("seq", "amount_text", "amount", "verdict")

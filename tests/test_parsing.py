@@ -18,8 +18,13 @@ def python_amount(text):
     t = text.strip()
     if not AMOUNT.match(t):
         return None, "unparseable"
-    wide = decimal.Context(prec=200, Emax=10**6, Emin=-(10**6))
-    value = decimal.Decimal(t).quantize(decimal.Decimal("0.01"), rounding=decimal.ROUND_HALF_UP, context=wide)
+    exact = decimal.Decimal(t)
+    if exact.adjusted() > 40:
+        return None, "overflow"
+    if exact.adjusted() < -40:
+        exact = decimal.Decimal(0)
+    wide = decimal.Context(prec=200)
+    value = exact.quantize(decimal.Decimal("0.01"), rounding=decimal.ROUND_HALF_UP, context=wide)
     if abs(value) > decimal.Decimal("99999999.99"):
         return None, "overflow"
     if value <= 0:
@@ -85,3 +90,11 @@ def test_specs_edge_texts(spark):
         want = python_specs(texts[int(row.order_item_id)])
         got = (row.specs_valid, row.key_count, row.event_type, row.finish, row.width_cm)
         assert got == want, (texts[int(row.order_item_id)], got, want)
+
+
+def test_extreme_exponents(spark):
+    # Made-up amount texts at the edges of the exponent range.
+    texts = ["1e99999999", "1e-99999999", "-1e400", "9.999999999999999999999e7", "5e-3"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "seq bigint, amount string")
+    for row in parse_payment_amounts(df).collect():
+        assert (row.amount, row.verdict) == python_amount(row.amount_text), row
