@@ -416,8 +416,8 @@ def fn_json_build(spark: SparkSession, root: str) -> DataFrame:
 
 def fn_json_from_text(spark: SparkSession, root: str) -> DataFrame:
     """Specs text parsed to a JSON value and printed back in normal form (NULL if invalid)."""
-    items = read_table(spark, root, "shop_order_items")
-    parsing.allow_repeated_json_keys(spark)
-    fields = parsing.specs_fields()
-    parsed = F.when(fields["specs_valid"], F.to_json(F.try_parse_json("specs")))
-    return items.select("order_item_id", parsed.alias("specs_json"))
+    items = read_table(spark, root, "shop_order_items").select("order_item_id", "specs")
+    parsed = parsing.with_specs_fields(items)
+    return parsed.select(
+        "order_item_id", F.when(F.col("specs_valid"), F.to_json("_spec_v")).alias("specs_json")
+    )

@@ -15,44 +15,52 @@ def allow_repeated_json_keys(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def specs_fields(specs: str = "specs") -> dict[str, F.Column]:
-    """Typed top-level fields of a specs JSON text column.
+SPEC_FIELDS = ["specs_valid", "key_count", "event_type", "finish", "width_cm"]
+
+
+def with_specs_fields(df: DataFrame, specs: str = "specs") -> DataFrame:
+    """Add typed top-level fields of the specs JSON text column ``specs``.
 
     The text is valid when it is exactly one JSON object. Only top-level keys are read; a value
-    of the wrong JSON type is NULL rather than converted.
+    of the wrong JSON type is NULL rather than converted. The text is parsed once per row into
+    a variant, in its own projection, and every field is read from that value.
     """
+    allow_repeated_json_keys(df.sparkSession)
     text = F.col(specs)
-    v = F.try_parse_json(text)
     trimmed = strip(text)
-    is_object = (
-        F.schema_of_variant(v).startswith("OBJECT")
+    parsed = df.withColumn("_spec_v", F.try_parse_json(text)).withColumn(
+        "_spec_object",
+        F.schema_of_variant("_spec_v").startswith("OBJECT")
         & trimmed.startswith("{")
-        & trimmed.endswith("}")
+        & trimmed.endswith("}"),
     )
-    valid = F.when(text.isNotNull(), F.coalesce(is_object, F.lit(False)))
+    valid = F.when(text.isNotNull(), F.coalesce(F.col("_spec_object"), F.lit(False)))
+    parsed = parsed.withColumn("specs_valid", valid)
+    v = F.col("_spec_v")
 
     def typed(key: str, pattern: str, to: str) -> F.Column:
         field = F.try_variant_get(v, f"$.{key}", "variant")
         return F.when(
-            valid & F.schema_of_variant(field).rlike(pattern),
+            F.col("specs_valid") & F.schema_of_variant(field).rlike(pattern),
             F.try_variant_get(v, f"$.{key}", to),
         )
 
-    return {
-        "specs_valid": valid,
-        "key_count": F.when(valid, F.size(F.try_variant_get(v, "$", "map<string,variant>")))
-        .cast("int"),
-        "event_type": typed("event_type", "^STRING$", "string"),
-        "finish": typed("finish", "^STRING$", "string"),
-        "width_cm": typed("width_cm", _NUMBER_TYPES, "double"),
-    }
+    return parsed.select(
+        *[c for c in df.columns if c not in SPEC_FIELDS],
+        "specs_valid",
+        F.when(F.col("specs_valid"), F.size(F.try_variant_get(v, "$", "map<string,variant>")))
+        .cast("int").alias("key_count"),
+        typed("event_type", "^STRING$", "string").alias("event_type"),
+        typed("finish", "^STRING$", "string").alias("finish"),
+        typed("width_cm", _NUMBER_TYPES, "double").alias("width_cm"),
+        "_spec_v",
+    )
 
 
 def parse_item_specs(order_items: DataFrame) -> DataFrame:
     """One row per order line with its specs validity, key count and typed fields."""
-    allow_repeated_json_keys(order_items.sparkSession)
-    fields = specs_fields()
-    return order_items.select("order_item_id", *[c.alias(n) for n, c in fields.items()])
+    lines = order_items.select("order_item_id", "specs")
+    return with_specs_fields(lines).select("order_item_id", *SPEC_FIELDS)
 
 
 def parse_payment_amounts(payment_requests: DataFrame) -> DataFrame:
