@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 
 from ledgerline.sources.schema import MONEY, MONEY_SUM
 
+# The report instant used when a caller gives none. Reports are only reproducible against a
+# fixed instant, so the clock is never read implicitly.
+REPORT_INSTANT = "2026-09-15 12:00:00"
+
 # Largest magnitude a decimal(10,2) money column can hold.
 MONEY_LIMIT = "99999999.99"
 

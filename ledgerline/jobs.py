@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerline.functions.columns import REPORT_INSTANT
+
 from ledgerline.plans import (
     analytics,
     changes,
@@ -27,8 +29,6 @@ from ledgerline.plans import (
 from ledgerline.sources.tables import new_run_dir, read_requests, read_shop, table_path
 from ledgerline.streaming import streams
 
-# The report instant used when the caller gives none.
-REPORT_INSTANT = "2026-09-15 12:00:00"
 
 
 # --- the six standing reports -------------------------------------------------------------

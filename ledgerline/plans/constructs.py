@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import (
+    REPORT_INSTANT,
     days_before,
     derived_uuid,
     instant,
@@ -35,8 +36,7 @@ from ledgerline.sources.tables import (
     table_path,
 )
 
-# The report instant used by constructs that compare with "now".
-AS_OF = "2026-09-15 12:00:00"
+AS_OF = REPORT_INSTANT
 
 
 def _views(spark: SparkSession, root: str) -> None:
