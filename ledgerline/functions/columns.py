@@ -105,10 +105,11 @@ def with_parsed_amount(df: DataFrame, text: str, amount: str = "amount",
     the first significant digit: converting a text such as '1e-99999999' to a decimal costs
     time in proportion to its exponent, so only values whose first significant digit lies
     between 1e-3 and 1e8 are converted. The steps are separate projections, so each
-    intermediate is computed once.
+    intermediate is computed once; each projection adds the
+    columns that depend only on earlier ones, so the plan is analysed once per level.
     """
     c = F.col
-    steps = [
+    levels = [[
         ("_amt_t", F.regexp_replace(c(text), r"^\s+|\s+$", "")),
         ("_amt_ok_text", c("_amt_t").rlike(AMOUNT_PATTERN)),
         ("_amt_mantissa", F.regexp_extract(c("_amt_t"), r"^[+-]?([0-9]*\.?[0-9]*)", 1)),
@@ -116,44 +117,39 @@ def with_parsed_amount(df: DataFrame, text: str, amount: str = "amount",
         ("_amt_whole", F.regexp_replace(F.regexp_extract(c("_amt_mantissa"), r"^([0-9]*)", 1), "^0+", "")),
         ("_amt_fraction", F.regexp_extract(c("_amt_mantissa"), r"\.([0-9]*)$", 1)),
         ("_amt_exp_digits", F.regexp_replace(F.regexp_replace(c("_amt_exp_text"), r"^[+-]", ""), "^0+", "")),
-    ]
-    steps += [
+    ], [
         ("_amt_zeros", F.length(F.regexp_extract(c("_amt_fraction"), r"^(0*)", 1))),
         ("_amt_huge", F.length(c("_amt_exp_digits")) > 9),
         ("_amt_exp_sign", F.when(c("_amt_exp_text").startswith("-"), -1).otherwise(1)),
-    ]
-    steps += [
+    ], [
         ("_amt_is_zero", (F.length(c("_amt_whole")) == 0) & (c("_amt_zeros") == F.length(c("_amt_fraction")))),
         ("_amt_exponent", F.when(~c("_amt_huge"), F.coalesce(c("_amt_exp_digits").try_cast("bigint"), F.lit(0))
                              * c("_amt_exp_sign"))),
-    ]
-    steps += [
+    ], [
         # Power of ten of the first significant digit (1.23e4 -> 4); NULL for huge exponents.
         ("_amt_adjusted", F.when(F.length(c("_amt_whole")) > 0, c("_amt_exponent") + F.length(c("_amt_whole")) - 1)
          .otherwise(c("_amt_exponent") - c("_amt_zeros") - 1)),
-    ]
-    steps += [
+    ], [
         ("_amt_too_big", ~c("_amt_is_zero") & ((c("_amt_huge") & (c("_amt_exp_sign") > 0)) | (c("_amt_adjusted") >= 9))),
         ("_amt_tiny", ~c("_amt_is_zero") & ((c("_amt_huge") & (c("_amt_exp_sign") < 0)) | (c("_amt_adjusted") <= -4))),
-    ]
-    steps += [
+    ], [
         ("_amt_rounded", F.when(~c("_amt_ok_text"), F.lit(None).cast("decimal(38,2)"))
          .when(c("_amt_is_zero") | c("_amt_tiny"), F.lit(0).cast("decimal(38,2)"))
          .when(~c("_amt_too_big"), F.round(c("_amt_t").try_cast("decimal(38,18)"), 2).cast("decimal(38,2)"))),
-    ]
-    steps += [
+    ], [
         (verdict, F.when(c(text).isNull(), F.lit("missing"))
          .when(~c("_amt_ok_text"), F.lit("unparseable"))
          .when(c("_amt_too_big") | c("_amt_rounded").isNull()
                | (F.abs(c("_amt_rounded")) > F.lit(MONEY_LIMIT).cast("decimal(38,2)")), F.lit("overflow"))
          .when(c("_amt_rounded") <= 0, F.lit("not_positive"))
          .otherwise(F.lit("ok"))),
-    ]
-    steps += [(amount, F.when(c(verdict).isin("ok", "not_positive"), c("_amt_rounded").cast(MONEY)))]
+    ], [
+        (amount, F.when(c(verdict).isin("ok", "not_positive"), c("_amt_rounded").cast(MONEY))),
+    ]]
     out = df
-    for name, expr in steps:
-        out = out.withColumn(name, expr)
-    return out.drop(*[n for n, _ in steps if n.startswith("_amt_")])
+    for level in levels:
+        out = out.withColumns(dict(level))
+    return out.drop(*[n for level in levels for n, _ in level if n.startswith("_amt_")])
 
 
 def derived_uuid(nonce: str, *parts: str | Column) -> Column:

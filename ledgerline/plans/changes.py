@@ -26,7 +26,7 @@ from ledgerline.operators.ordering import newest_overall, newest_per_key
 from ledgerline.operators.totals import one_row_per_customer
 from ledgerline.sources.schema import MONEY, SHOP_TABLES
 from ledgerline.sources.snapshots import write_tables
-from ledgerline.sources.tables import Shop
+from ledgerline.sources.tables import Shop, shared_dir
 
 
 @dataclass(frozen=True)
@@ -50,6 +50,17 @@ def _conform(df: DataFrame, table: str) -> DataFrame:
     )
 
 
+def _settled(decisions: DataFrame) -> DataFrame:
+    """Materialize per-request decisions once in the shared checkpoint folder.
+
+    Decisions are as large as the request batch, not the tables; the result, the new tables
+    and the rejected rows all read them, so they are computed (with their lookups against the
+    stored tables) once, and a lost executor recomputes from the checkpoint.
+    """
+    shared_dir(decisions.sparkSession)
+    return decisions.checkpoint()
+
+
 def _rejected(requests: DataFrame, reasons: DataFrame) -> DataFrame:
     """Rejected requests with all their columns and a ``reason``."""
     return requests.join(reasons.select("seq", "reason"), "seq")
@@ -126,7 +137,7 @@ def upsert_customers(shop: Shop, requests: DataFrame, nonce: str | None = None)
     valid = requests.filter(F.col("email").isNotNull() & F.col("name").isNotNull())
     per_email = email_upsert_summary(valid)
     holders = s.customers.filter(F.col("email").isNotNull()).select("email", "customer_id")
-    per_email = mark_known_emails(per_email, s.customers)
+    per_email = _settled(mark_known_emails(per_email, s.customers))
     new_id = derived_uuid(nonce, F.lit("customer"), F.col("first_seq"))
     customers = apply_email_upserts(s.customers, per_email, nonce)
 
@@ -187,7 +198,7 @@ def delete_customers(shop: Shop, requests: DataFrame) -> Change:
         .join(with_orders, "customer_id", "left")
     )
     first = Window.partitionBy("customer_id").orderBy("seq")
-    decided = matched.withColumn("_nth", F.row_number().over(first)).withColumn(
+    decided = _settled(matched).withColumn("_nth", F.row_number().over(first)).withColumn(
         "outcome",
         F.when(F.col("customer_id").isNull(), "no_match")
         .when(F.col("_has_orders"), "rejected")
@@ -230,7 +241,7 @@ def add_products(shop: Shop, requests: DataFrame, nonce: str | None = None) -> C
         .when(F.col("_verdict").isin("missing", "unparseable", "overflow"), F.col("_verdict"))
         .when(F.col("_price") < 0, "negative_price")
     )
-    decided = parsed.withColumn("reason", reason)
+    decided = _settled(parsed.withColumn("reason", reason))
     ok = F.col("reason").isNull()
     result = decided.select(
         "seq",
@@ -315,7 +326,7 @@ def place_orders(shop: Shop, requests: DataFrame, nonce: str | None = None) -> C
         .when(F.col("quantity").isNull() | (F.col("quantity") <= 0), "bad_quantity")
         .when(F.col("base_price") < 0, "bad_price")
     )
-    decided = looked_up.withColumn("reason", reason)
+    decided = _settled(looked_up.withColumn("reason", reason))
     ok = F.col("reason").isNull()
     placed = decided.filter(ok).select(
         "seq",
@@ -415,7 +426,7 @@ def add_items_to_latest_order(shop: Shop, requests: DataFrame, nonce: str | None
     products = s.products.select(
         F.col("name").alias("product_name"), "product_id", F.col("base_price").alias("unit_price")
     )
-    lines = usable.join(target, "email").join(products, "product_name").select(
+    lines = _settled(usable.join(target, "email").join(products, "product_name")).select(
         "seq",
         derived_uuid(nonce, F.lit("order_item"), F.col("seq"), F.col("product_id")).alias(
             "order_item_id"
@@ -483,7 +494,7 @@ def update_order_status(shop: Shop, requests: DataFrame) -> Change:
     Requests are grouped by the order they match, so each order's history is one small window.
     """
     s = shop.distinct()
-    decided = _status_requests(s, requests).withColumn(
+    decided = _settled(_status_requests(s, requests)).withColumn(
         "outcome",
         F.when(F.col("new_status").isNull(), "rejected")
         .when(F.col("stored_id").isNull(), "no_match")
@@ -543,7 +554,7 @@ def delete_orders_cascade(shop: Shop, requests: DataFrame) -> Change:
     s = shop.distinct()
     taken = requests.filter(F.col("target") == "order").select("seq", "ref")
     keyed = s.orders.select("order_id").withColumn("_k", id_match_key("order_id"))
-    matched = taken.withColumn("_k", id_match_key("ref")).join(keyed, "_k", "left")
+    matched = _settled(taken.withColumn("_k", id_match_key("ref")).join(keyed, "_k", "left"))
     first = Window.partitionBy("order_id").orderBy("seq")
     decided = matched.withColumn(
         "outcome",
@@ -645,7 +656,7 @@ def record_payments(shop: Shop, requests: DataFrame, nonce: str | None = None) -
         .drop("order_id")
         .withColumnRenamed("_stored", "order_id")
     )
-    return _payment_change(shop, requests, decided, nonce)
+    return _payment_change(shop, requests, _settled(decided), nonce)
 
 
 def pay_latest_order(shop: Shop, requests: DataFrame, nonce: str | None = None) -> Change:
@@ -669,7 +680,7 @@ def pay_latest_order(shop: Shop, requests: DataFrame, nonce: str | None = None)
         )
         .withColumn("reason", F.when(F.col("outcome") == "rejected", F.col("_verdict")))
     )
-    return _payment_change(shop, requests, decided, nonce)
+    return _payment_change(shop, requests, _settled(decided), nonce)
 
 
 def save_change(spark, change: Change, folder: str, keep_valid: bool = True) -> None:
