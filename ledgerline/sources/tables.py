@@ -132,13 +132,3 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/ledgerline/{job}-{uuid.uuid4().hex}"
-
-
-def write_shop(shop: Shop, root: str, mode: str = "errorifexists") -> None:
-    """Write all five tables under ``root``; by default refuse to overwrite anything."""
-    for name, df in shop.items():
-        df.write.mode(mode).parquet(table_path(root, name))
-
-
-def reread_shop(spark: SparkSession, root: str) -> Shop:
-    return read_shop(spark, root)
