@@ -121,3 +121,23 @@ def test_material_forecast_adds_up_the_product_forecast(spark, data_root):
     got = {(r.material, r.week_start): r.forecast_units for r in per_material.collect()}
     assert got.keys() == want.keys()
     assert all(abs(got[k] - want[k]) < 1e-6 for k in got)
+
+
+def test_segments_are_well_separated(spark, data_root):
+    """Silhouette of the segments in the scaled feature space the clustering used."""
+    from pyspark.ml.evaluation import ClusteringEvaluator
+    from pyspark.ml.feature import StandardScaler, VectorAssembler
+    from pyspark.sql import functions as F
+
+    seg = jobs.customer_kmeans_segments(spark, os.path.join(data_root, "sf0.01"))
+    feats = seg.select(
+        "segment",
+        F.log1p(F.col("recency_days").cast("double")).alias("r"),
+        F.log1p(F.col("frequency").cast("double")).alias("f"),
+        F.log1p(F.greatest(F.col("monetary").cast("double"), F.lit(0.0))).alias("m"),
+    )
+    raw = VectorAssembler(inputCols=["r", "f", "m"], outputCol="raw").transform(feats)
+    scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True,
+                            withStd=True).fit(raw).transform(raw)
+    silhouette = ClusteringEvaluator(featuresCol="features", predictionCol="segment").evaluate(scaled)
+    assert silhouette > 0.35
