@@ -53,14 +53,42 @@ def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def latest_rows(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """The newest changelog row per key: the current state of a running table."""
+def latest_rows(spark: SparkSession, path: str, keys: list[str],
+                base: str | None = None) -> DataFrame:
+    """The newest changelog row per key: the current state of a running table.
+
+    With ``base`` (a folder written by :func:`compact_changelog`), the compacted rows are
+    combined with only the changelog batches written after it; the batch id is a partition
+    column, so older batches are pruned from the scan rather than read and discarded.
+    """
     log = spark.read.parquet(path)
+    if base is not None:
+        compacted = spark.read.parquet(base)
+        upto = compacted.agg(F.max("batch_id")).first()[0]
+        if upto is not None:
+            log = compacted.unionByName(log.filter(F.col("batch_id") > F.lit(upto)))
     values = [c for c in log.columns if c not in keys and c != "batch_id"]
     newest = F.max(F.struct("batch_id", *values)).alias("_row")
     return log.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
 
 
+def compact_changelog(spark: SparkSession, path: str, keys: list[str], target: str,
+                      base: str | None = None) -> str:
+    """Write the current rows of a changelog to the new folder ``target`` and return it.
+
+    The compacted rows keep the id of the newest batch they include, so readers given the
+    compacted folder as ``base`` read only later batches. The stream keeps appending to
+    ``path``; nothing is removed.
+    """
+    log = spark.read.parquet(path)
+    upto = log.agg(F.max("batch_id")).first()[0]
+    current = latest_rows(spark, path, keys, base)
+    current.withColumn("batch_id", F.lit(upto).cast("int")).write.mode("errorifexists").parquet(
+        target
+    )
+    return target
+
+
 def _run(query: DataFrame, checkpoint: str, sink: Callable | str, mode: str,
          trigger: dict | None) -> StreamingQuery:
     writer = query.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)

@@ -115,3 +115,22 @@ def test_streamed_upserts_equal_batch_upserts(spark, data_root):
     want = [r for r in batch.shop.customers.select("customer_id", "email", "name", "phone",
                                                    "created_at").collect() if r.email in touched]
     assert as_bag(streamed) == as_bag(want)
+
+
+def test_compacted_changelog_reads_the_same(spark, data_root):
+    root = os.path.join(data_root, "odd")
+    folder, paths = staged_source(root, "shop_payments", 6)
+    target = tempfile.mkdtemp(prefix="stream-out-", dir="/tmp")
+    release(folder, paths[:3])
+    streams.monthly_revenue(spark, folder, target, files="*.parquet",
+                            max_files_per_trigger=1).awaitTermination()
+    base = streams.compact_changelog(spark, f"{target}/revenue", ["month"],
+                                     os.path.join(target, "compacted-1"))
+    release(folder, paths[3:])
+    streams.monthly_revenue(spark, folder, target, files="*.parquet",
+                            max_files_per_trigger=1).awaitTermination()
+    full = streams.latest_rows(spark, f"{target}/revenue", ["month"]).collect()
+    based = streams.latest_rows(spark, f"{target}/revenue", ["month"], base=base).collect()
+    assert as_bag(full) == as_bag(based)
+    assert as_bag(streams.current_monthly_revenue(spark, target).collect()) == as_bag(
+        duck_rows(root, reference_sql("stream_revenue_by_month")))
