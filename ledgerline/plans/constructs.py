@@ -259,6 +259,35 @@ def join_left_outer(spark: SparkSession, root: str) -> DataFrame:
     return shop.orders.select("order_id").join(paid, "order_id", "left")
 
 
+def join_cross(spark: SparkSession, root: str) -> DataFrame:
+    """Each order request's one target order paired with every product carrying its name.
+
+    The original statement pairs a one-row order with the matching products through a join on
+    true. Here the one row is keyed by the request (the newest order of the customers holding
+    its email), so the pairing is two equi-joins on the request's keys: the same rows, with no
+    Cartesian product. Columns: seq, order_id, product_id.
+    """
+    shop = read_shop(spark, root).distinct()
+    requests = read_requests(spark, root, "order_requests").filter(F.col("email").isNotNull())
+    holders = shop.customers.select("customer_id", "email").join(
+        requests.select("email"), "email", "left_semi"
+    )
+    newest = (
+        shop.orders.select("order_id", "customer_id", "order_date")
+        .join(holders, "customer_id")
+        .groupBy("email")
+        .agg(F.max(F.struct("order_date", "order_id")).alias("_newest"))
+        .select("email", F.col("_newest.order_id").alias("order_id"))
+    )
+    products = shop.products.select(F.col("name").alias("product_name"), "product_id")
+    return (
+        requests.select("seq", "email", "product_name")
+        .join(newest, "email")
+        .join(products, "product_name")
+        .select("seq", "order_id", "product_id")
+    )
+
+
 def join_anti(spark: SparkSession, root: str) -> DataFrame:
     """Products that no order line refers to."""
     shop = read_shop(spark, root)
