@@ -96,22 +96,22 @@ class Tagger:
             d_state, d_cell = gates @ self.weights["state"].transpose(0, 2, 1), d_cell * opened[..., h:2 * h]
         return loss, found
 
-    def fit(self, codes: np.ndarray, tags: np.ndarray, epochs: int = 8, batch: int = 64,
+    def fit(self, codes: np.ndarray, tags: np.ndarray, steps: int = 500, batch: int = 32,
             rate: float = 0.01, seed: int = 0) -> None:
-        """Adam over shuffled windows; the step size falls to zero."""
-        random, t, total = np.random.default_rng(seed), 0, epochs * -(-len(codes) // batch)
+        """Adam over shuffled windows, ``steps`` batches in all; the step size falls to zero."""
+        random, order = np.random.default_rng(seed), np.empty(0, np.int64)
         mean = {name: np.zeros_like(w) for name, w in self.weights.items()}
         square = {name: np.zeros_like(w) for name, w in self.weights.items()}
-        for _ in range(epochs):
-            order = random.permutation(len(codes))
-            for start in range(0, len(order), batch):
-                some, t = order[start:start + batch], t + 1
-                for name, g in self.gradients(codes[some], tags[some])[1].items():
-                    g = np.clip(g, -1, 1)
-                    mean[name] += 0.1 * (g - mean[name])
-                    square[name] += 0.001 * (g * g - square[name])
-                    step = mean[name] / (1 - 0.9 ** t) / (np.sqrt(square[name] / (1 - 0.999 ** t)) + 1e-8)
-                    self.weights[name] -= rate * (1 - (t - 1) / total) * step
+        for t in range(1, steps + 1):
+            if len(order) < batch:
+                order = np.concatenate([order, random.permutation(len(codes))])
+            some, order = order[:batch], order[batch:]
+            for name, g in self.gradients(codes[some], tags[some])[1].items():
+                g = np.clip(g, -1, 1)
+                mean[name] += 0.1 * (g - mean[name])
+                square[name] += 0.001 * (g * g - square[name])
+                step = mean[name] / (1 - 0.9 ** t) / (np.sqrt(square[name] / (1 - 0.999 ** t)) + 1e-8)
+                self.weights[name] -= rate * (1 - (t - 1) / steps) * step
 
     def best_path(self, scores: np.ndarray) -> list[int]:
         """The most likely tags for one sequence of emission scores (place, tag)."""

@@ -24,10 +24,12 @@ from pyspark.sql import functions as F
 from ledgerline.llm.batches import ROWS, add_columns
 from ledgerline.sources.tables import shared_dir
 
-#: Comments, elements whose content is no text, tags, and text.
+#: Comments, elements whose content is no text, tags, and text. A tag can't hold another "<" outside
+#: of quotes, so that text with many unclosed tags is still read in one pass.
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|math|iframe|object|textarea)\b.*?(?:</\1\s*>|\Z)"
-    r"""|<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?/a-z][^>]*>|[^<]+|<""", re.DOTALL | re.IGNORECASE)
+    r"""|<(/?)([a-z][^\s/<>]*+)((?:[^<>"']|"[^"]*+"|'[^']*+')*+)>|<[!?/a-z][^<>]*+>|[^<]+|<""",
+    re.DOTALL | re.IGNORECASE)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 WORD = re.compile(r"[a-z]+")
 
@@ -49,6 +51,8 @@ ASIDE_WORDS = frozenset(
     "search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
 #: Longest run of different elements that is folded when it repeats; longest fixed text of a template.
 LONGEST_GROUP, LONGEST_TEXT = 4, 100
+#: Deepest nesting that is kept; elements inside still part their texts.
+DEEPEST = 100
 #: Pages after which a text that never changed is part of the template.
 ENOUGH_PAGES = 5
 
@@ -103,8 +107,9 @@ def parse(html: str) -> Part:
                 stack.pop()
             names = " ".join(a or b or c for a, b, c in NAMES.findall(m[4])) if m[4] else ""
             part = Part(f"{tag}.{'.'.join(WORD.findall(names.lower()))}")
-            stack[-1].parts.append(part)
-            stack.append(part)
+            if len(stack) < DEEPEST:
+                stack[-1].parts.append(part)
+                stack.append(part)
     end_text()
     return stack[0]
 
