@@ -22,7 +22,7 @@ from ledgerline import jobs
 def job_names() -> list[str]:
     return sorted(
         name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
-        if fn.__module__ == jobs.__name__ and not name.startswith("_")
+        if fn.__module__ == jobs.__name__ and not name.startswith("_") and name != "run_sql"
     )
 
 
@@ -33,8 +33,19 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", help="write the result as Parquet to this new folder")
     parser.add_argument("--show", type=int, default=0, help="print this many result rows")
     parser.add_argument("--as-of", help="report instant for jobs that take one (UTC)")
+    parser.add_argument("--limit", type=int, help="rows of a report that takes a limit")
+    parser.add_argument("--months", type=int, help="months that a report looks back")
+    parser.add_argument("--days", type=int, help="days that a report looks back")
+    parser.add_argument("--to", dest="out_tables",
+                        help="new folder for the tables that a change or streaming job writes")
     args = parser.parse_args(argv)
 
+    job = getattr(jobs, args.job)
+    given = {"as_of": args.as_of, "limit": args.limit, "months": args.months, "days": args.days,
+             "out": args.out_tables}
+    kwargs = {name: value for name, value in given.items() if value is not None}
+    if unknown := kwargs.keys() - inspect.signature(job).parameters.keys():
+        parser.error(f"{args.job} doesn't take {', '.join(sorted(unknown))}")
     spark = (
         SparkSession.builder.appName(f"ledgerline-{args.job}")
         .config("spark.sql.session.timeZone", "UTC")
@@ -42,10 +53,6 @@ def main(argv: list[str] | None = None) -> None:
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .getOrCreate()
     )
-    job = getattr(jobs, args.job)
-    kwargs = {}
-    if args.as_of and "as_of" in inspect.signature(job).parameters:
-        kwargs["as_of"] = args.as_of
     result = job(spark, args.tables, **kwargs)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)

@@ -28,12 +28,15 @@ def col(c: str | Column) -> Column:
 
 
 def instant(value: str | dt.datetime | Column) -> Column:
-    """A fixed report instant as a timestamp literal, resolved once per job (never ``now()``)."""
+    """A fixed report instant as a timestamp literal, resolved once per job (never ``now()``).
+
+    A ``datetime`` without a zone is UTC, as texts are, wherever the session's machine is.
+    """
     if isinstance(value, Column):
         return value
     if isinstance(value, str):
         return F.lit(value).cast("timestamp")
-    return F.lit(value)
+    return F.lit(value if value.tzinfo else value.replace(tzinfo=dt.timezone.utc))
 
 
 def month_start(ts: str | Column) -> Column:
@@ -68,8 +71,8 @@ def zero_money() -> Column:
 
 
 def strip(c: str | Column) -> Column:
-    """Remove leading and trailing white space (not only blanks)."""
-    return F.regexp_replace(col(c), r"^\s+|\s+$", "")
+    """Remove leading and trailing white space, Unicode spaces included."""
+    return F.regexp_replace(col(c), r"(?U)^\s+|\s+$", "")
 
 
 def fold(c: str | Column) -> Column:
@@ -79,7 +82,7 @@ def fold(c: str | Column) -> Column:
 
 def collapse_spaces(c: str | Column) -> Column:
     """Stripped, lower-cased, inner white-space runs collapsed to one blank."""
-    return F.regexp_replace(fold(c), r"\s+", " ")
+    return F.regexp_replace(fold(c), r"(?U)\s+", " ")
 
 
 def phone_digits(c: str | Column, min_digits: int = 7) -> Column:
@@ -110,7 +113,7 @@ def with_parsed_amount(df: DataFrame, text: str, amount: str = "amount",
     """
     c = F.col
     levels = [[
-        ("_amt_t", F.regexp_replace(c(text), r"^\s+|\s+$", "")),
+        ("_amt_t", strip(text)),
         ("_amt_ok_text", c("_amt_t").rlike(AMOUNT_PATTERN)),
         ("_amt_mantissa", F.regexp_extract(c("_amt_t"), r"^[+-]?([0-9]*\.?[0-9]*)", 1)),
         ("_amt_exp_text", F.regexp_extract(c("_amt_t"), r"[eE]([+-]?[0-9]+)$", 1)),
@@ -135,7 +138,7 @@ def with_parsed_amount(df: DataFrame, text: str, amount: str = "amount",
     ], [
         ("_amt_rounded", F.when(~c("_amt_ok_text"), F.lit(None).cast("decimal(38,2)"))
          .when(c("_amt_is_zero") | c("_amt_tiny"), F.lit(0).cast("decimal(38,2)"))
-         .when(~c("_amt_too_big"), F.round(c("_amt_t").try_cast("decimal(38,18)"), 2).cast("decimal(38,2)"))),
+         .when(~c("_amt_too_big"), c("_amt_t").try_cast("decimal(38,2)"))),
     ], [
         (verdict, F.when(c(text).isNull(), F.lit("missing"))
          .when(~c("_amt_ok_text"), F.lit("unparseable"))

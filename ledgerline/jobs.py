@@ -10,6 +10,8 @@ reproducible against a fixed instant, so the clock is never read implicitly.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.functions.columns import REPORT_INSTANT
@@ -31,6 +33,19 @@ from ledgerline.streaming import streams
 
 
 
+def run_sql(spark: SparkSession, root: str, statement: str, **values) -> DataFrame:
+    """Run Spark SQL over the shop's tables (``shop_orders`` and so on), repeated rows removed.
+
+    ``values`` are bound to the statement's ``:name`` markers, so text in them is never read as
+    SQL. A ``datetime`` without a zone is UTC.
+    """
+    for name, df in read_shop(spark, root).distinct(notes=True).items():
+        df.createOrReplaceTempView(name)
+    utc = {name: v.replace(tzinfo=dt.timezone.utc) if isinstance(v, dt.datetime) and not v.tzinfo else v
+           for name, v in values.items()}
+    return spark.sql(statement, args=utc)
+
+
 # --- the six standing reports -------------------------------------------------------------
 
 
@@ -223,72 +238,71 @@ def parse_payment_amounts(spark: SparkSession, root: str) -> DataFrame:
 # --- change jobs --------------------------------------------------------------------------
 
 
-def _run_change(spark: SparkSession, job: str, change) -> DataFrame:
-    """Write a change to a fresh folder under the shared folder and return its written result."""
-    folder = new_run_dir(spark, job)
-    changes.save_change(spark, change, folder)
-    return spark.read.parquet(table_path(folder, "result"))
+def _run_change(spark: SparkSession, root: str, out: str | None, job: str, change) -> DataFrame:
+    """Write a change to the new folder ``out`` and return its result.
 
+    ``out`` then holds the whole shop after the change, so the next job can read it as its
+    ``root``. By default it is a fresh folder under the shared folder.
+    """
+    out = out or new_run_dir(spark, job)
+    changes.save_change(spark, change, out, base=root)
+    return spark.read.parquet(table_path(out, "result"))
 
-def upsert_customers(spark: SparkSession, root: str) -> DataFrame:
+
+def upsert_customers(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     shop, requests = read_shop(spark, root), read_requests(spark, root, "customer_upserts")
-    return _run_change(spark, "upsert_customers", changes.upsert_customers(shop, requests))
+    return _run_change(spark, root, out, "upsert_customers", changes.upsert_customers(shop, requests))
 
 
-def add_products(spark: SparkSession, root: str) -> DataFrame:
+def add_products(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     shop, requests = read_shop(spark, root), read_requests(spark, root, "product_additions")
-    return _run_change(spark, "add_products", changes.add_products(shop, requests))
+    return _run_change(spark, root, out, "add_products", changes.add_products(shop, requests))
 
 
-def place_orders(spark: SparkSession, root: str) -> DataFrame:
+def place_orders(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     shop, requests = read_shop(spark, root), read_requests(spark, root, "order_requests")
-    return _run_change(spark, "place_orders", changes.place_orders(shop, requests))
+    return _run_change(spark, root, out, "place_orders", changes.place_orders(shop, requests))
 
 
-def add_items_to_latest_order(spark: SparkSession, root: str) -> DataFrame:
+def add_items_to_latest_order(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     shop, requests = read_shop(spark, root), read_requests(spark, root, "order_requests")
-    return _run_change(
-        spark, "add_items_to_latest_order", changes.add_items_to_latest_order(shop, requests)
+    return _run_change(spark, root, out, "add_items_to_latest_order", changes.add_items_to_latest_order(shop, requests)
     )
 
 
-def record_payments(spark: SparkSession, root: str) -> DataFrame:
+def record_payments(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     shop, requests = read_shop(spark, root), read_requests(spark, root, "payment_requests")
-    return _run_change(spark, "record_payments", changes.record_payments(shop, requests))
+    return _run_change(spark, root, out, "record_payments", changes.record_payments(shop, requests))
 
 
-def pay_latest_order(spark: SparkSession, root: str) -> DataFrame:
+def pay_latest_order(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     shop, requests = read_shop(spark, root), read_requests(spark, root, "payment_requests")
-    return _run_change(spark, "pay_latest_order", changes.pay_latest_order(shop, requests))
+    return _run_change(spark, root, out, "pay_latest_order", changes.pay_latest_order(shop, requests))
 
 
-def update_order_status(spark: SparkSession, root: str) -> DataFrame:
+def update_order_status(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     shop, requests = read_shop(spark, root), read_requests(spark, root, "status_updates")
-    return _run_change(spark, "update_order_status", changes.update_order_status(shop, requests))
+    return _run_change(spark, root, out, "update_order_status", changes.update_order_status(shop, requests))
 
 
-def update_latest_order(spark: SparkSession, root: str) -> DataFrame:
-    return _run_change(
-        spark, "update_latest_order", changes.update_latest_order(read_shop(spark, root))
-    )
+def update_latest_order(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _run_change(spark, root, out, "update_latest_order", changes.update_latest_order(read_shop(spark, root)))
 
 
-def delete_customers(spark: SparkSession, root: str) -> DataFrame:
+def delete_customers(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     shop, requests = read_shop(spark, root), read_requests(spark, root, "delete_requests")
-    return _run_change(spark, "delete_customers", changes.delete_customers(shop, requests))
+    return _run_change(spark, root, out, "delete_customers", changes.delete_customers(shop, requests))
 
 
-def delete_unused_products(spark: SparkSession, root: str) -> DataFrame:
+def delete_unused_products(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     shop, requests = read_shop(spark, root), read_requests(spark, root, "delete_requests")
-    return _run_change(
-        spark, "delete_unused_products", changes.delete_unused_products(shop, requests)
+    return _run_change(spark, root, out, "delete_unused_products", changes.delete_unused_products(shop, requests)
     )
 
 
-def delete_orders_cascade(spark: SparkSession, root: str) -> DataFrame:
+def delete_orders_cascade(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     shop, requests = read_shop(spark, root), read_requests(spark, root, "delete_requests")
-    return _run_change(
-        spark, "delete_orders_cascade", changes.delete_orders_cascade(shop, requests)
+    return _run_change(spark, root, out, "delete_orders_cascade", changes.delete_orders_cascade(shop, requests)
     )
 
 
@@ -358,62 +372,61 @@ def product_demand_forecast(spark: SparkSession, root: str, as_of: str = REPORT_
 # --- table maintenance --------------------------------------------------------------------
 
 
-def load_shop_tables(spark: SparkSession, root: str) -> DataFrame:
-    return maintenance.load_shop_tables(spark, root, new_run_dir(spark, "load_shop_tables"))
+def load_shop_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return maintenance.load_shop_tables(spark, root, out or new_run_dir(spark, "load_shop_tables"))
 
 
-def apply_change_batches(spark: SparkSession, root: str) -> DataFrame:
-    return maintenance.apply_change_batches(spark, root, new_run_dir(spark, "apply_change_batches"))
+def apply_change_batches(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return maintenance.apply_change_batches(spark, root, out or new_run_dir(spark, "apply_change_batches"))
 
 
-def cluster_shop_tables(spark: SparkSession, root: str) -> DataFrame:
-    return maintenance.cluster_shop_tables(spark, root, new_run_dir(spark, "cluster_shop_tables"))
+def cluster_shop_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return maintenance.cluster_shop_tables(spark, root, out or new_run_dir(spark, "cluster_shop_tables"))
 
 
-# --- streaming: each runs over the files present now, then returns its current table ------
+# --- streaming: each runs over the files present now, then returns its current table. ------
+# ``out`` keeps tables and progress: a job given the same folder again goes on where it stopped.
 
 
 def _finish(query) -> None:
     query.awaitTermination()
 
 
-def stream_payment_ingest(spark: SparkSession, root: str) -> DataFrame:
-    target = new_run_dir(spark, "stream_payment_ingest")
+def stream_payment_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    target = out or new_run_dir(spark, "stream_payment_ingest")
     _finish(streams.payment_ingest(spark, root, target))
     return spark.read.parquet(f"{target}/payments")
 
 
-def stream_revenue_by_month(spark: SparkSession, root: str) -> DataFrame:
-    target = new_run_dir(spark, "stream_revenue_by_month")
+def stream_revenue_by_month(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    target = out or new_run_dir(spark, "stream_revenue_by_month")
     _finish(streams.monthly_revenue(spark, root, target))
     return streams.current_monthly_revenue(spark, target)
 
 
-def stream_status_latest(spark: SparkSession, root: str) -> DataFrame:
-    target = new_run_dir(spark, "stream_status_latest")
+def stream_status_latest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    target = out or new_run_dir(spark, "stream_status_latest")
     _finish(streams.latest_status(spark, root, target))
     return streams.current_status(spark, target)
 
 
-def stream_product_units_hourly(spark: SparkSession, root: str) -> DataFrame:
-    target = new_run_dir(spark, "stream_product_units_hourly")
+def stream_product_units_hourly(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    target = out or new_run_dir(spark, "stream_product_units_hourly")
     orders = read_shop(spark, root).orders
     _finish(streams.product_units_hourly(spark, root, orders, target))
     return streams.current_product_units_hourly(spark, target)
 
 
-def stream_order_balances(spark: SparkSession, root: str) -> DataFrame:
-    target = new_run_dir(spark, "stream_order_balances")
+def stream_order_balances(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    target = out or new_run_dir(spark, "stream_order_balances")
     _finish(streams.order_balances(spark, root, target))
     return streams.current_order_balances(spark, target)
 
 
-def stream_customer_upserts(spark: SparkSession, root: str) -> DataFrame:
-    target = new_run_dir(spark, "stream_customer_upserts")
-    _finish(streams.customer_upserts(spark, root, target))
-    return streams.current_upserted_customers(
-        spark, target, read_shop(spark, root).customers, changes.new_nonce()
-    )
+def stream_customer_upserts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    target = out or new_run_dir(spark, "stream_customer_upserts")
+    _finish(streams.customer_upserts(spark, root, read_shop(spark, root).customers, target))
+    return streams.current_upserted_customers(spark, target)
 
 
 # --- further shop reports -----------------------------------------------------------------

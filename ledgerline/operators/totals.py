@@ -80,7 +80,11 @@ def one_row_per_customer(customers: DataFrame) -> DataFrame:
 
     Repeated rows are copies; should one id still carry differing rows, the row with the least
     email (NULL last) supplies name, email and phone. ``min`` of a struct is a partial
-    aggregate, so this stays a single shuffle on customer_id.
+    aggregate, so this takes a single shuffle on customer_id.
+
+    The id returned is a computed column, so a join on it shuffles this side again. That small
+    shuffle lets adaptive execution split the largest customer's rows on the other side, which
+    it does only for joins that read both sides straight from a shuffle.
     """
     best = F.min(
         F.struct(
@@ -92,13 +96,14 @@ def one_row_per_customer(customers: DataFrame) -> DataFrame:
         )
     ).alias("best")
     return customers.groupBy("customer_id").agg(best).select(
-        "customer_id", "best.name", "best.email", "best.phone", "best.created_at"
+        F.concat("customer_id", F.lit("")).alias("customer_id"),
+        "best.name", "best.email", "best.phone", "best.created_at",
     )
 
 
-# The most catalogue rows broadcast to every task. Far above the catalogue's size, and a few
-# megabytes of (id, name, price, material) rows.
-CATALOGUE_BROADCAST_ROWS = 1_000_000
+# The most catalogue rows broadcast to every task: about ten megabytes of (id, name, price,
+# material) rows, and five times the size at which the catalogue stops growing.
+CATALOGUE_BROADCAST_ROWS = 100_000
 
 
 def catalogue_side(products: DataFrame, max_rows: int = CATALOGUE_BROADCAST_ROWS) -> DataFrame:

@@ -187,7 +187,7 @@ def payment_method_mix(shop: Shop) -> DataFrame:
     return keyed.groupBy("method_key").agg(
         F.count(F.lit(1)).alias("payments"),
         F.sum("amount").alias("amount"),
-        (F.sum("amount").cast("double") / total.cast("double")).alias("share"),
+        F.try_divide(F.sum("amount").cast("double"), total.cast("double")).alias("share"),
     )
 
 
@@ -332,7 +332,8 @@ def price_drift(shop: Shop) -> DataFrame:
 def days_between_orders(shop: Shop) -> DataFrame:
     """Gap count, mean and longest gap in days between consecutive orders of repeat customers."""
     orders = shop.distinct().orders.select("customer_id", "order_date")
-    gaps = consecutive_gaps(orders, "customer_id", "order_date", month_start("order_date"))
+    gaps = consecutive_gaps(orders, "customer_id", "order_date",
+                            F.date_trunc("hour", "order_date"))
     return gaps.filter(F.col("gaps") >= 1).select(
         "customer_id",
         F.col("gaps").cast("bigint").alias("gaps"),

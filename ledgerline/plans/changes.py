@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 from ledgerline.functions.columns import derived_uuid, id_match_key, with_parsed_amount
 from ledgerline.operators.ordering import newest_overall, newest_per_key
 from ledgerline.operators.totals import one_row_per_customer
-from ledgerline.sources.schema import MONEY, SHOP_TABLES
+from ledgerline.sources.schema import MONEY, REQUEST_TABLES, SHOP_TABLES
 from ledgerline.sources.snapshots import write_tables
-from ledgerline.sources.tables import Shop, shared_dir
+from ledgerline.sources.tables import Shop, shared_dir, table_files, table_path, write_manifest
 
 
 @dataclass(frozen=True)
@@ -37,6 +37,15 @@ class Change:
     result: DataFrame
     rejected: DataFrame | None = None
     changed: tuple[str, ...] = field(default_factory=tuple)
+    #: New rows of the changed tables that only grow, by stored name.
+    added: dict[str, DataFrame] = field(default_factory=dict)
+
+
+def _append(shop: Shop, **rows: DataFrame) -> tuple[Shop, dict[str, DataFrame]]:
+    """The shop with rows added to some tables, and those rows by stored table name."""
+    rows = {n: _conform(df, Shop.TABLE_NAMES[n]) for n, df in rows.items()}
+    grown = {n: _conform(getattr(shop, n), Shop.TABLE_NAMES[n]).unionByName(df) for n, df in rows.items()}
+    return shop.replace(**grown), {Shop.TABLE_NAMES[n]: df for n, df in rows.items()}
 
 
 def new_nonce() -> str:
@@ -102,7 +111,7 @@ def mark_known_emails(per_email: DataFrame, customers: DataFrame) -> DataFrame:
 def apply_email_upserts(customers: DataFrame, per_email: DataFrame, nonce: str) -> DataFrame:
     """The customers table after the summarized upserts: holders of a known email take the
     last request's name and phone; each unknown email becomes one new customer."""
-    new_id = derived_uuid(nonce, F.lit("customer"), F.col("first_seq"))
+    new_id = derived_uuid(nonce, F.lit("customer"), F.col("email"))
     inserted = per_email.filter(~F.col("matched")).select(
         new_id.alias("customer_id"),
         F.col("last.name").alias("name"),
@@ -138,7 +147,7 @@ def upsert_customers(shop: Shop, requests: DataFrame, nonce: str | None = None)
     per_email = email_upsert_summary(valid)
     holders = s.customers.filter(F.col("email").isNotNull()).select("email", "customer_id")
     per_email = _settled(mark_known_emails(per_email, s.customers))
-    new_id = derived_uuid(nonce, F.lit("customer"), F.col("first_seq"))
+    new_id = derived_uuid(nonce, F.lit("customer"), F.col("email"))
     customers = apply_email_upserts(s.customers, per_email, nonce)
 
     targets = per_email.select("email", "first_seq", "matched")
@@ -197,7 +206,8 @@ def delete_customers(shop: Shop, requests: DataFrame) -> Change:
         .join(keyed, "_k", "left")
         .join(with_orders, "customer_id", "left")
     )
-    first = Window.partitionBy("customer_id").orderBy("seq")
+    # An unmatched request has no id; its seq keeps it in a window of its own.
+    first = Window.partitionBy("customer_id", F.when(F.col("customer_id").isNull(), F.col("seq"))).orderBy("seq")
     decided = _settled(matched).withColumn("_nth", F.row_number().over(first)).withColumn(
         "outcome",
         F.when(F.col("customer_id").isNull(), "no_match")
@@ -255,9 +265,10 @@ def add_products(shop: Shop, requests: DataFrame, nonce: str | None = None) -> C
         result.filter(F.col("outcome") == "added")
         .join(decided.select("seq", "material", F.col("requested_at").alias("created_at")), "seq")
     )
-    products = _conform(shop.products.unionByName(_conform(added, "shop_products")), "shop_products")
+    grown, rows = _append(shop, products=added)
     return Change(
-        shop=shop.replace(products=products),
+        shop=grown,
+        added=rows,
         result=result,
         rejected=_rejected(requests, decided.filter(~ok)),
         changed=("shop_products",),
@@ -385,11 +396,10 @@ def place_orders(shop: Shop, requests: DataFrame, nonce: str | None = None) -> C
             ]
         ],
     )
+    grown, rows = _append(shop, orders=new_orders, order_items=new_items)
     return Change(
-        shop=shop.replace(
-            orders=_conform(shop.orders.unionByName(new_orders), "shop_orders"),
-            order_items=_conform(shop.order_items.unionByName(new_items), "shop_order_items"),
-        ),
+        shop=grown,
+        added=rows,
         result=placed_result.unionByName(refused_result),
         rejected=_rejected(requests, decided.filter(~ok)),
         changed=("shop_orders", "shop_order_items"),
@@ -440,10 +450,10 @@ def add_items_to_latest_order(shop: Shop, requests: DataFrame, nonce: str | None
         "color",
         F.coalesce("specs", F.lit("{}")).alias("specs"),
     )
-    items = _conform(shop.order_items.unionByName(_conform(lines, "shop_order_items")),
-                     "shop_order_items")
+    grown, rows = _append(shop, order_items=lines)
     return Change(
-        shop=shop.replace(order_items=items),
+        shop=grown,
+        added=rows,
         result=lines.select("seq", "order_item_id", "order_id", "product_id", "quantity",
                             "unit_price"),
         changed=("shop_order_items",),
@@ -493,7 +503,7 @@ def update_order_status(shop: Shop, requests: DataFrame) -> Change:
 
     Requests are grouped by the order they match, so each order's history is one small window.
     """
-    s = shop.distinct()
+    s = shop.distinct(notes=True)
     decided = _settled(_status_requests(s, requests)).withColumn(
         "outcome",
         F.when(F.col("new_status").isNull(), "rejected")
@@ -528,7 +538,7 @@ def update_order_status(shop: Shop, requests: DataFrame) -> Change:
 
 def update_latest_order(shop: Shop) -> Change:
     """Set the newest order overall (ties: greatest id) to IN_PRODUCTION, whatever its status."""
-    s = shop.distinct()
+    s = shop.distinct(notes=True)
     newest = newest_overall(s.orders, ["order_date", "order_id"]).select(
         "order_id", "order_date", F.col("status").alias("old_status")
     )
@@ -555,7 +565,7 @@ def delete_orders_cascade(shop: Shop, requests: DataFrame) -> Change:
     taken = requests.filter(F.col("target") == "order").select("seq", "ref")
     keyed = s.orders.select("order_id").withColumn("_k", id_match_key("order_id"))
     matched = _settled(taken.withColumn("_k", id_match_key("ref")).join(keyed, "_k", "left"))
-    first = Window.partitionBy("order_id").orderBy("seq")
+    first = Window.partitionBy("order_id", F.when(F.col("order_id").isNull(), F.col("seq"))).orderBy("seq")
     decided = matched.withColumn(
         "outcome",
         F.when(F.col("order_id").isNull(), "no_match")
@@ -616,10 +626,10 @@ def _payment_change(shop: Shop, requests: DataFrame, decided: DataFrame, nonce:
         "seq", "outcome", "reason", *[F.when(recorded, c).alias(n) for n, c in values.items()]
     )
     new_payments = decided.filter(recorded).select(*[c.alias(n) for n, c in values.items()])
-    payments = _conform(shop.payments.unionByName(_conform(new_payments, "shop_payments")),
-                        "shop_payments")
+    grown, rows = _append(shop, payments=new_payments)
     return Change(
-        shop=shop.replace(payments=payments),
+        shop=grown,
+        added=rows,
         result=result,
         rejected=_rejected(requests, decided.filter(F.col("outcome") == "rejected")),
         changed=("shop_payments",),
@@ -683,16 +693,27 @@ def pay_latest_order(shop: Shop, requests: DataFrame, nonce: str | None = None)
     return _payment_change(shop, requests, _settled(decided), nonce)
 
 
-def save_change(spark, change: Change, folder: str, keep_valid: bool = True) -> None:
-    """Write the changed tables, the result and the rejected requests under a new ``folder``.
+def save_change(spark, change: Change, folder: str, keep_valid: bool = True,
+                base: str | None = None) -> None:
+    """Write a change's tables, result and rejected requests under a new ``folder``.
 
-    With ``keep_valid=False`` a batch holding any rejected request is refused as a whole, as a
-    database statement failing a constraint would be; by default the valid requests are kept
-    and the rejected ones are written beside them with their reason.
+    With ``base``, the folder that the change was made from, ``folder`` reads as a whole shop:
+    tables that only grew are their old files and the new rows, and unchanged ones are the old
+    files, so what is written follows the size of the change. Without it only the changed tables
+    are there, each in full. With ``keep_valid=False`` a batch holding any rejected request is
+    refused as a whole, as a database statement failing a constraint would be; by default the
+    valid requests are kept and the rejected ones are written beside them with their reason.
     """
     if not keep_valid and change.rejected is not None and not change.rejected.isEmpty():
         raise ValueError("the batch holds rejected requests")
     tables = {name: change.shop.table(name) for name in change.changed}
+    if base is not None:
+        tables |= change.added
+        files = {name: table_files(spark, base, name) for name in (*SHOP_TABLES, *REQUEST_TABLES)}
+        for name in change.changed:
+            old = files[name] if name in change.added else []
+            files[name] = [*old, table_path(folder, name)]
+        write_manifest(spark, folder, files)
     tables["result"] = change.result
     tables["rejected"] = change.rejected
     write_tables(spark, folder, tables)

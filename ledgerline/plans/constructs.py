@@ -24,10 +24,16 @@ from ledgerline.functions.columns import (
     months_before,
     zero_money,
 )
-from ledgerline.operators.totals import catalogue_side, order_item_totals, order_payment_sums
+from ledgerline.operators.totals import (
+    catalogue_side,
+    one_row_per_customer,
+    order_item_totals,
+    order_payment_sums,
+)
 from ledgerline.plans import changes, parsing
 from ledgerline.plans.maintenance import cluster_shop_tables
 from ledgerline.sources.schema import MONEY, OPEN_STATUSES, SHOP_TABLES
+from ledgerline.jobs import run_sql
 from ledgerline.sources.tables import (
     new_run_dir,
     read_requests,
@@ -39,13 +45,6 @@ from ledgerline.sources.tables import (
 AS_OF = REPORT_INSTANT
 
 
-def _views(spark: SparkSession, root: str) -> None:
-    """Register the distinct shop tables as temporary views for the SQL constructs."""
-    shop = read_shop(spark, root).distinct()
-    for name, df in shop.items():
-        df.createOrReplaceTempView(name)
-
-
 # --- scans, sources and sinks -------------------------------------------------------------
 
 
@@ -190,26 +189,26 @@ def filter_scalar_subquery(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-OPEN_BACKLOG_WITH_SQL = """
-WITH order_totals AS (
-  SELECT o.order_id, o.customer_id, SUM(CAST(oi.quantity AS DECIMAL(10,0)) * oi.unit_price) AS order_total
-  FROM shop_orders o JOIN shop_order_items oi ON oi.order_id = o.order_id
-  WHERE o.status IN ('PENDING', 'IN_PRODUCTION')
-  GROUP BY o.order_id, o.customer_id
+# Lines add to what an order owes and payments take from it, so one list and one grouping do.
+UNSETTLED_SQL = """
+WITH entries AS (
+  SELECT order_id, quantity * unit_price AS charge, NULL AS receipt FROM shop_order_items
+  UNION ALL
+  SELECT order_id, NULL, amount FROM shop_payments
 ),
-paid AS (
-  SELECT order_id, SUM(amount) AS paid_total FROM shop_payments GROUP BY order_id
+accounts AS (
+  SELECT order_id, sum(charge) AS order_total, sum(receipt) AS paid_total FROM entries GROUP BY order_id
 )
-SELECT ot.order_id, ot.order_total, p.paid_total, ot.order_total - p.paid_total AS balance_due
-FROM order_totals ot LEFT JOIN paid p ON p.order_id = ot.order_id
-WHERE ot.order_total - COALESCE(p.paid_total, 0) > 0
+SELECT *, order_total - paid_total AS balance_due
+FROM accounts LEFT SEMI JOIN (SELECT order_id FROM shop_orders WHERE status IN ('PENDING', 'IN_PRODUCTION'))
+USING (order_id)
+WHERE order_total > coalesce(paid_total, 0)
 """
 
 
 def named_subquery(spark: SparkSession, root: str) -> DataFrame:
     """Named intermediate results (``WITH``) in Spark SQL: open orders not fully paid."""
-    _views(spark, root)
-    return spark.sql(OPEN_BACKLOG_WITH_SQL)
+    return run_sql(spark, root, UNSETTLED_SQL)
 
 
 REVENUE_SINCE_SQL = """
@@ -222,10 +221,7 @@ GROUP BY 1
 
 def parameterized_query(spark: SparkSession, root: str) -> DataFrame:
     """Spark SQL with bound parameters: revenue per month since a bound instant and months."""
-    _views(spark, root)
-    return spark.sql(
-        REVENUE_SINCE_SQL, args={"as_of": dt.datetime.fromisoformat(AS_OF), "months": 6}
-    )
+    return run_sql(spark, root, REVENUE_SINCE_SQL, as_of=dt.datetime.fromisoformat(AS_OF), months=6)
 
 
 # --- joins --------------------------------------------------------------------------------
@@ -247,7 +243,8 @@ def join_multiway(spark: SparkSession, root: str) -> DataFrame:
         .join(shop.orders.select("order_id", "customer_id"), "order_id")
         .join(catalogue_side(shop.products.select("product_id", F.col("name").alias("product"))),
               "product_id")
-        .join(shop.customers.select("customer_id", F.col("name").alias("customer")), "customer_id")
+        .join(one_row_per_customer(shop.customers).select("customer_id", F.col("name").alias("customer")),
+              "customer_id")
         .select("order_item_id", "order_id", "product", "customer")
     )
 
@@ -320,7 +317,7 @@ def agg_sum_expr_multikey(spark: SparkSession, root: str) -> DataFrame:
     shop = read_shop(spark, root).distinct()
     return (
         shop.orders.select("order_id", "customer_id", "status")
-        .join(shop.customers.select("customer_id", "name"), "customer_id")
+        .join(one_row_per_customer(shop.customers).select("customer_id", "name"), "customer_id")
         .join(shop.order_items.select("order_id", "quantity", "unit_price"), "order_id")
         .groupBy("order_id", "status", "name")
         .agg(money_sum(line_value()).alias("order_total"))

@@ -142,62 +142,34 @@ def _stage_change(stage: str, shop: Shop, requests: DataFrame, nonce: str) -> ch
     return job(shop, requests)
 
 
-def _write_manifest(spark: SparkSession, folder: str, locations: dict[str, str]) -> None:
-    rows = sorted(locations.items())
-    spark.createDataFrame(rows, "table_name string, location string").write.mode(
-        "overwrite"
-    ).parquet(table_path(folder, "manifest"))
-
-
-def _read_manifest(spark: SparkSession, folder: str) -> dict[str, str]:
-    return dict(spark.read.parquet(table_path(folder, "manifest")).collect())
-
-
-def _shop_at(spark: SparkSession, locations: dict[str, str]) -> Shop:
-    frames = {field: read_table(spark, locations[name], name)
-              for field, name in Shop.TABLE_NAMES.items()}
-    return Shop(**frames)
-
-
 def apply_change_batches(spark: SparkSession, root: str, out_root: str) -> DataFrame:
     """Apply the six request batches in a fixed order and write a new consistent snapshot.
 
-    The given tables are deduplicated once into ``out_root/stages/base``. Each stage then
-    writes only the tables it changed, its accepted and rejected requests, and a five-row
-    manifest naming the folder that holds the current version of every table; unchanged tables
-    are never copied. Each stage reads the previous manifest, so its plan is short, and a
-    restart resumes after the last committed stage. The final snapshot is
-    ``out_root/snapshot``, written and committed only after every stage succeeded.
+    The given tables are deduplicated once into ``out_root/stages/base``. Each stage then writes
+    its result, its rejected requests and what it changed: only the new rows where a table just
+    grows. Each stage reads the folder of the one before, so its plan is short, and a restart
+    resumes after the last committed stage. The final snapshot is ``out_root/snapshot``, written
+    and committed only after every stage succeeded.
     """
     summary_path = table_path(out_root, "batch_summary")
     if is_committed(spark, out_root):
         return spark.read.parquet(summary_path)
     nonce = _run_nonce(spark, out_root)
     stages_root = f"{out_root.rstrip('/')}/stages"
-    base = f"{stages_root}/base"
+    base = current = f"{stages_root}/base"
     if not is_committed(spark, base):
-        given = read_shop(spark, root).distinct()
-        tables: dict = dict(given.items())
-        _write_manifest(spark, base, {name: base for name in tables})
-        write_tables(spark, base, tables)
-    locations = _read_manifest(spark, base)
-    before = {name: read_table(spark, base, name).count() for name in Shop.TABLE_NAMES.values()}
+        write_tables(spark, base, dict(read_shop(spark, root).distinct(notes=True).items()))
     for i, (stage, batch) in enumerate(STAGES):
         folder = f"{stages_root}/{i:02d}_{stage}"
         if not is_committed(spark, folder):
-            current = _shop_at(spark, locations)
-            change = _stage_change(stage, current, read_requests(spark, root, batch), nonce)
-            tables = {name: change.shop.table(name) for name in change.changed}
-            tables["result"] = change.result
-            tables["rejected"] = change.rejected
-            _write_manifest(spark, folder, {**locations, **{n: folder for n in change.changed}})
-            write_tables(spark, folder, tables)
-        locations = _read_manifest(spark, folder)
+            change = _stage_change(stage, read_shop(spark, current), read_requests(spark, root, batch), nonce)
+            changes.save_change(spark, change, folder, base=current)
+        current = folder
     snapshot = f"{out_root.rstrip('/')}/snapshot"
     if not is_committed(spark, snapshot):
-        write_tables(spark, snapshot, dict(_shop_at(spark, locations).items()))
-    final = read_shop(spark, snapshot)
-    rows = [(name, before[name], df.count()) for name, df in final.items()]
+        write_tables(spark, snapshot, dict(read_shop(spark, current).items()))
+    before = dict(read_shop(spark, base).items())
+    rows = [(name, before[name].count(), df.count()) for name, df in read_shop(spark, snapshot).items()]
     summary = spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_after bigint")
     summary.write.mode("overwrite").parquet(summary_path)
     commit(spark, out_root)

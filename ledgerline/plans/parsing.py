@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions.columns import strip, with_parsed_amount
+from ledgerline.functions.columns import with_parsed_amount
 
 _NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
@@ -22,17 +22,20 @@ def with_specs_fields(df: DataFrame, specs: str = "specs") -> DataFrame:
     """Add typed top-level fields of the specs JSON text column ``specs``.
 
     The text is valid when it is exactly one JSON object. Only top-level keys are read; a value
-    of the wrong JSON type is NULL rather than converted. The text is parsed once per row into
-    a variant, in its own projection, and every field is read from that value.
+    of the wrong JSON type is NULL rather than converted. The parser ignores what follows the
+    first value, so the text is parsed once per row as the first element of a list that ends in
+    a known text: anything after the object breaks the list or makes it longer.
     """
     allow_repeated_json_keys(df.sparkSession)
     text = F.col(specs)
-    trimmed = strip(text)
-    parsed = df.withColumn("_spec_v", F.try_parse_json(text)).withColumn(
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
+    parsed = df.withColumn("_spec_list", listed).withColumn(
+        "_spec_v", F.try_variant_get("_spec_list", "$[0]", "variant")
+    ).withColumn(
         "_spec_object",
         F.schema_of_variant("_spec_v").startswith("OBJECT")
-        & trimmed.startswith("{")
-        & trimmed.endswith("}"),
+        & (F.size(F.try_variant_get("_spec_list", "$", "array<variant>")) == 2)
+        & (F.try_variant_get("_spec_list", "$[1]", "string") == "end"),
     )
     valid = F.when(text.isNotNull(), F.coalesce(F.col("_spec_object"), F.lit(False)))
     parsed = parsed.withColumn("specs_valid", valid)

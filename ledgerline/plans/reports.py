@@ -107,13 +107,8 @@ def open_order_backlog(shop: Shop) -> DataFrame:
     """
     s = shop.distinct()
     totals = _open_order_totals(shop)
-    # Only payments of open orders are summed; the id list comes from a filtered scan.
-    open_ids = shop.orders.filter(F.col("status").isin(*OPEN_STATUSES)).select("order_id")
-    paid = order_payment_sums(
-        shop.payments.select("payment_id", "order_id", "amount", "paid_at")
-        .join(open_ids, "order_id", "left_semi")
-        .dropDuplicates(["payment_id"])
-    ).select("order_id", "paid_total")
+    # Payments are already partitioned by order, so their sums need no further shuffle.
+    paid = order_payment_sums(s.payments).select("order_id", "paid_total")
     customers = one_row_per_customer(s.customers).select("customer_id", "name")
     out = (
         totals.join(paid, "order_id", "left")
@@ -149,7 +144,7 @@ def order_summary(shop: Shop, limit: int | None = 5) -> DataFrame:
     Order ids are opaque, so these are not the most recent orders. ``limit=None`` means all.
     Candidates (orders with a line and a stored customer) are found with key-only semi-joins,
     the top ``limit`` ids are taken with a distributed top-k, and only those orders' lines are
-    summed: the broadcast id list is bounded by ``limit``.
+    summed.
     """
     s = shop.distinct()
     customers = one_row_per_customer(s.customers).select("customer_id", "name")
@@ -161,7 +156,7 @@ def order_summary(shop: Shop, limit: int | None = 5) -> DataFrame:
     items = shop.order_items.select("order_id", "quantity", "unit_price")
     if limit is not None:
         candidates = candidates.orderBy(F.col("order_id").desc()).limit(int(limit))
-        items = items.join(F.broadcast(candidates.select("order_id")), "order_id", "left_semi")
+        items = items.join(candidates.select("order_id"), "order_id", "left_semi")
     totals = items.groupBy("order_id").agg(money_sum(line_value()).alias("order_total"))
     return (
         candidates.join(totals, "order_id")

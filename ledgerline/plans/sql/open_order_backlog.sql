@@ -1,15 +1,16 @@
--- Open orders not fully paid; unpaid orders keep NULL paid_total and balance_due and sort first.
-WITH o AS (SELECT DISTINCT order_id, customer_id, status FROM shop_orders),
-c AS (SELECT customer_id, arg_min(name, (email IS NULL, email)) AS name
-      FROM (SELECT DISTINCT * FROM shop_customers) GROUP BY customer_id),
-t AS (SELECT o.order_id, SUM(i.quantity * i.unit_price) AS order_total
-      FROM o JOIN shop_order_items i ON i.order_id = o.order_id
-      WHERE o.status IN ('PENDING', 'IN_PRODUCTION') GROUP BY o.order_id),
-p AS (SELECT order_id, SUM(amount) AS paid_total FROM (SELECT DISTINCT * FROM shop_payments) GROUP BY order_id)
-SELECT o.order_id, c.name, CAST(t.order_total AS DECIMAL(38,2)) AS order_total,
-       CAST(p.paid_total AS DECIMAL(38,2)) AS paid_total,
-       CAST(t.order_total - p.paid_total AS DECIMAL(38,2)) AS balance_due
-FROM o JOIN c ON c.customer_id = o.customer_id JOIN t ON t.order_id = o.order_id
-LEFT JOIN p ON p.order_id = o.order_id
-WHERE t.order_total - COALESCE(p.paid_total, 0) > 0
-ORDER BY balance_due DESC NULLS FIRST, o.order_id
+-- Open orders not fully paid: charges and receipts are one list, summed once per order.
+WITH entries AS (
+  SELECT order_id, quantity * unit_price AS charge, NULL AS receipt FROM shop_order_items
+  UNION ALL BY NAME
+  SELECT order_id, amount AS receipt FROM (SELECT DISTINCT * FROM shop_payments)
+), accounts AS (
+  SELECT order_id, CAST(SUM(charge) AS DECIMAL(38,2)) AS order_total, CAST(SUM(receipt) AS DECIMAL(38,2)) AS paid_total
+  FROM entries GROUP BY order_id HAVING SUM(charge) > COALESCE(SUM(receipt), 0)
+)
+SELECT order_id, (SELECT arg_min(k.name, (k.email IS NULL, k.email)) FROM shop_customers k
+                  WHERE k.customer_id = b.customer_id) AS name,
+       order_total, paid_total, CAST(order_total - paid_total AS DECIMAL(38,2)) AS balance_due
+FROM accounts JOIN (SELECT DISTINCT order_id, customer_id FROM shop_orders
+                    WHERE status IN ('PENDING', 'IN_PRODUCTION')) b USING (order_id)
+WHERE customer_id IN (SELECT customer_id FROM shop_customers)
+ORDER BY balance_due DESC NULLS FIRST, order_id

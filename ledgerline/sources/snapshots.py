@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.sources.tables import table_path
+from ledgerline.sources.tables import path_exists, table_path
 
 MARKER = "_COMMITTED"
 
@@ -22,13 +22,8 @@ def _fs(spark: SparkSession, path: str):
     return fs, hpath
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs(spark, path)
-    return bool(fs.exists(hpath))
-
-
 def is_committed(spark: SparkSession, folder: str) -> bool:
-    return exists(spark, f"{folder.rstrip('/')}/{MARKER}")
+    return path_exists(spark, f"{folder.rstrip('/')}/{MARKER}")
 
 
 def commit(spark: SparkSession, folder: str) -> None:

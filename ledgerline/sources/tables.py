@@ -11,10 +11,15 @@ import uuid
 from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline.sources.schema import REQUEST_TABLES, SHOP_TABLES
 
 
+#: Lists the files of each table in a folder whose tables lie in several folders.
+MANIFEST = "manifest"
+
+
 def use_utc(spark: SparkSession) -> None:
     """Calendar months and days are UTC months and days; pin the session time zone."""
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":
@@ -25,6 +30,34 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(at))
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(store.exists(at) and store.getFileStatus(at).isDirectory())
+
+
+def write_manifest(spark: SparkSession, root: str, files: dict[str, list[str]]) -> None:
+    """State which files or folders make up each table read from ``root``."""
+    rows = [(name, path) for name, paths in sorted(files.items()) for path in paths]
+    spark.createDataFrame(rows, "table_name string, path string").coalesce(1).write.mode(
+        "overwrite").parquet(table_path(root, MANIFEST))
+
+
+def table_files(spark: SparkSession, root: str, name: str) -> list[str]:
+    """The files or folders of a table: those in the manifest if ``root`` has one."""
+    manifest = table_path(root, MANIFEST)
+    if path_exists(spark, manifest):
+        rows = spark.read.parquet(manifest).filter(F.col("table_name") == name).collect()
+        if rows:
+            return [row["path"] for row in rows]
+    return [table_path(root, name)]
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one shop table or request batch with its declared schema."""
     use_utc(spark)
@@ -32,7 +65,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
         schema = SHOP_TABLES[name].schema
     else:
         schema = REQUEST_TABLES[name]
-    return spark.read.schema(schema).parquet(table_path(root, name))
+    return spark.read.schema(schema).parquet(*table_files(spark, root, name))
 
 
 @dataclass(frozen=True)
@@ -80,7 +113,7 @@ class Shop:
         """
         return self.replace(**{n: getattr(self, n).filter(c) for n, c in conditions.items()})
 
-    def distinct(self) -> "Shop":
+    def distinct(self, notes: bool = False) -> "Shop":
         """Collapse identically repeated rows (customers, orders and payments may repeat).
 
         Each table is shuffled once by the key its consumers group or join on, and whole-row
@@ -89,11 +122,13 @@ class Shop:
         or join on the same key adds no exchange; payments are partitioned by ``order_id``
         because every payment total is per order. Whole-row ``distinct`` is a hash aggregate
         on the row (no sort), and filters on any column still reach the scan.
-        Products and order lines have unique keys and are returned as they are.
+        Products and order lines have unique keys and are returned as they are. Whole-row
+        comparison needs every column, so the orders' free text is left out unless ``notes``.
         """
+        orders = self.orders if notes else self.orders.drop("notes")
         return self.replace(
             customers=self.customers.repartition("customer_id").distinct(),
-            orders=self.orders.repartition("order_id").distinct(),
+            orders=orders.repartition("order_id").distinct(),
             payments=self.payments.repartition("order_id").distinct(),
         )
 
@@ -117,13 +152,15 @@ def read_requests(spark: SparkSession, root: str, name: str) -> DataFrame:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for intermediate and output tables.
 
-    This is ``spark.checkpoint.dir`` when the cluster names one. Otherwise a folder inside the
-    session's warehouse (itself shared storage on a cluster) is used and registered as the
-    checkpoint folder, so ``checkpoint()`` writes there too.
+    This is ``spark.checkpoint.dir`` when the cluster names one. A session on this machine alone
+    may leave it unset: then a folder inside its warehouse is used and registered as the
+    checkpoint folder, so ``checkpoint()`` writes there too. On a cluster that is an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     fallback = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_ledgerline"
     spark.sparkContext.setCheckpointDir(f"{fallback}/checkpoints")
     return fallback

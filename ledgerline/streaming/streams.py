@@ -27,21 +27,24 @@ from ledgerline.functions.columns import line_value, month_start
 from ledgerline.operators.totals import payment_state
 from ledgerline.plans.changes import apply_email_upserts, email_upsert_summary, mark_known_emails
 from ledgerline.sources.schema import MONEY_SUM, REQUEST_TABLES, SHOP_TABLES
-from ledgerline.sources.tables import use_utc
+from ledgerline.sources.tables import is_folder, table_path, use_utc
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, files: str | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the rows of table ``name`` from Parquet files in ``folder``.
 
-    ``files`` is a file-name glob within the folder, by default ``<name>.parquet``.
+    The table is the folder ``<name>.parquet`` with its part files, or the single file of that
+    name. ``files`` is a file-name glob within ``folder`` for tables kept in another way.
     """
     use_utc(spark)
     schema = SHOP_TABLES[name].schema if name in SHOP_TABLES else REQUEST_TABLES[name]
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", files or f"{name}.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    if files is None and is_folder(spark, table_path(folder, name)):
+        return reader.parquet(table_path(folder, name))
+    return reader.option("pathGlobFilter", files or f"{name}.parquet").parquet(folder)
 
 
 def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
@@ -265,26 +268,31 @@ def current_order_balances(spark: SparkSession, target: str) -> DataFrame:
 # --- customer upserts ---------------------------------------------------------------------
 
 
-def customer_upserts(spark: SparkSession, source: str, target: str, files: str | None = None,
-                     max_files_per_trigger: int | None = None,
+def customer_upserts(spark: SparkSession, source: str, customers: DataFrame, target: str,
+                     files: str | None = None, max_files_per_trigger: int | None = None,
                      trigger: dict | None = None) -> StreamingQuery:
-    """Keep the per-email upsert summary current while upsert requests stream in.
+    """Apply upsert requests to the customers table batch by batch while they stream in.
 
-    The summary (first request, last name and phone) uses only min and max, so requests may
-    arrive in any order and several per email may share a micro-batch.
+    ``customers`` is the table as it was before the first request. The state per email (first
+    request, last name and phone) uses only min and max, so requests may arrive in any order and
+    several per email may share a micro-batch. Each batch writes the customers that hold the
+    emails it touched. A new customer's id derives from the target folder and the email, so it
+    stays the same over later batches and restarts.
     """
     stream = table_stream(spark, source, "customer_upserts", files, max_files_per_trigger)
     valid = stream.filter(F.col("email").isNotNull() & F.col("name").isNotNull())
-    return _run(email_upsert_summary(valid), f"{target}/_checkpoints/upserts",
-                changelog_writer(f"{target}/upserts"), "update", trigger)
+    stored = customers.dropDuplicates(["customer_id"])
+    append = changelog_writer(f"{target}/customers")
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        holders = stored.join(batch.select("email"), "email", "left_semi")
+        append(apply_email_upserts(holders, mark_known_emails(batch, holders), target), batch_id)
 
+    return _run(email_upsert_summary(valid), f"{target}/_checkpoints/upserts", upsert, "update", trigger)
 
-def current_upserted_customers(spark: SparkSession, target: str, customers: DataFrame,
-                               nonce: str) -> DataFrame:
+
+def current_upserted_customers(spark: SparkSession, target: str) -> DataFrame:
     """Customers holding an email touched by an accepted request, as the batch upsert leaves them."""
-    summary = latest_rows(spark, f"{target}/upserts", ["email"])
-    stored = customers.dropDuplicates(["customer_id"])
-    table = apply_email_upserts(stored, mark_known_emails(summary, stored), nonce)
-    return table.join(summary.select("email"), "email", "left_semi").select(
+    return latest_rows(spark, f"{target}/customers", ["customer_id"]).select(
         "customer_id", "email", "name", "phone", "created_at"
     )

@@ -1,9 +1,11 @@
 """Identity clusters against a plain union-find over the same links."""
 
 import os
+import random
 import re
 
 from ledgerline import jobs
+from ledgerline.operators.components import connected_components, linked_components
 from ledgerline.sources.tables import read_shop
 
 
@@ -48,3 +50,17 @@ def test_clusters_match_union_find(spark, data_root):
         got = {r.customer_id: (r.cluster_id, r.cluster_size)
                for r in jobs.customer_identity_clusters(spark, root).collect()}
         assert got == want
+
+
+def test_long_shuffled_chain_is_one_component(spark):
+    order = list(range(1000))
+    random.Random(1).shuffle(order)
+    links = spark.createDataFrame(list(zip(order, order[1:])), "a long, b long")
+    rows = linked_components(links).collect()
+    assert len(rows) == 1000 and {r.component for r in rows} == {0}
+
+
+def test_components_without_groups_or_links(spark):
+    nodes = spark.createDataFrame([("x",), ("y",), ("x",)], "node string")
+    groups = spark.createDataFrame([], "group string, node string")
+    assert sorted(map(tuple, connected_components(nodes, groups).collect())) == [("x", "x"), ("y", "y")]

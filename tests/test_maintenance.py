@@ -68,13 +68,12 @@ def test_batches_resume_after_a_stop(spark, data_root, monkeypatch):
             raise RuntimeError("stopped")  # made-up failure for the test
         real_write(spark_, folder, tables)
 
-    monkeypatch.setattr(maintenance, "write_tables", failing_write)
+    monkeypatch.setattr(changes, "write_tables", failing_write)
     with pytest.raises(RuntimeError):
         maintenance.apply_change_batches(spark, root, out)
     done = [f for f in calls if snapshots.is_committed(spark, f)]
-    # The deduplicated base and the four stages before the stop.
-    assert len(done) == 5 and done[0].endswith("/base")
-    monkeypatch.setattr(maintenance, "write_tables", real_write)
+    assert len(done) == 4  # the stages before the stop
+    monkeypatch.setattr(changes, "write_tables", real_write)
     marker_times = {f: os.path.getmtime(os.path.join(f, snapshots.MARKER)) for f in done}
     resumed = {r.table_name: (r.rows_before, r.rows_after)
                for r in maintenance.apply_change_batches(spark, root, out).collect()}

@@ -98,3 +98,18 @@ def test_extreme_exponents(spark):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "seq bigint, amount string")
     for row in parse_payment_amounts(df).collect():
         assert (row.amount, row.verdict) == python_amount(row.amount_text), row
+
+
+def test_amounts_are_rounded_once(spark):
+    texts = {"1.00499999999999999999": "1.00", "99999999.99499999999999999999": "99999999.99",
+             "\u00a01.005\u2003": "1.01"}
+    rows = spark.createDataFrame(list(enumerate(texts)), "seq long, amount string")
+    got = {r.amount_text: str(r.amount) for r in parse_payment_amounts(rows).collect()}
+    assert got == texts
+
+
+def test_specs_are_exactly_one_object(spark):
+    texts = {'{"a":1}': True, ' {"a":1}\n': True, "{}": True, '{"a":1} {"b":2}': False, '{"a":1}}': False,
+             '{"a":1},{"b":2}': False, '{"a":1},"end"': False, '{"a":1}]': False, "[]": False, "": False}
+    rows = spark.createDataFrame([(t, t) for t in texts], "order_item_id string, specs string")
+    assert {r.order_item_id: r.specs_valid for r in parse_item_specs(rows).collect()} == texts

@@ -17,6 +17,7 @@ WRITERS = {
     "record_payments", "pay_latest_order", "update_order_status", "update_latest_order",
     "delete_customers", "delete_unused_products", "delete_orders_cascade", "load_shop_tables",
     "apply_change_batches", "cluster_shop_tables", "clustered_write",
+    "run_sql",  # takes a statement
 }
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython",
@@ -59,3 +60,29 @@ def test_filters_reach_the_scan(spark, data_root, name, pushed):
     formatted = text.getvalue()
     pushed_lines = [line for line in formatted.splitlines() if line.startswith("PushedFilters")]
     assert any(pushed in line for line in pushed_lines), formatted
+
+
+@pytest.mark.parametrize("name", ["status_counts_by_month", "open_order_backlog", "order_balances",
+                                  "customer_rfm", "latest_order_per_customer"])
+def test_reports_do_not_read_notes(spark, data_root, name):
+    assert "notes" not in executed_plan(getattr(jobs, name)(spark, os.path.join(data_root, "sf0.001")))
+
+
+def test_the_largest_customers_orders_are_split(spark, data_root):
+    """With low thresholds adaptive execution splits the skewed side of the join to customers."""
+    settings = {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.05",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false",
+                "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        df = jobs.open_order_totals(spark, os.path.join(data_root, "sf0.1"))
+        df.collect()
+        assert "skew=true" in executed_plan(df)
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)

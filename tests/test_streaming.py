@@ -104,13 +104,13 @@ def test_streamed_upserts_equal_batch_upserts(spark, data_root):
     folder, paths = staged_source(root, "customer_upserts", 4)
     target = tempfile.mkdtemp(prefix="stream-out-", dir="/tmp")
     release(folder, paths[2:])
-    streams.customer_upserts(spark, folder, target, files="*.parquet").awaitTermination()
+    shop = read_shop(spark, root)
+    streams.customer_upserts(spark, folder, shop.customers, target, files="*.parquet").awaitTermination()
     release(folder, paths[:2])
-    streams.customer_upserts(spark, folder, target, files="*.parquet",
+    streams.customer_upserts(spark, folder, shop.customers, target, files="*.parquet",
                              max_files_per_trigger=1).awaitTermination()
-    shop = read_shop(spark, root)
-    streamed = streams.current_upserted_customers(spark, target, shop.customers, "n").collect()
-    batch = changes.upsert_customers(shop, read_requests(spark, root, "customer_upserts"), "n")
+    streamed = streams.current_upserted_customers(spark, target).collect()
+    batch = changes.upsert_customers(shop, read_requests(spark, root, "customer_upserts"), target)
     touched = {r.email for r in streamed}
     want = [r for r in batch.shop.customers.select("customer_id", "email", "name", "phone",
                                                    "created_at").collect() if r.email in touched]
@@ -134,3 +134,26 @@ def test_compacted_changelog_reads_the_same(spark, data_root):
     assert as_bag(full) == as_bag(based)
     assert as_bag(streams.current_monthly_revenue(spark, target).collect()) == as_bag(
         duck_rows(root, reference_sql("stream_revenue_by_month")))
+
+
+def test_tables_stored_as_folders_stream_and_resume(spark, data_root):
+    """A table of several part files gives what its single file gives; a second run adds new files."""
+    root = os.path.join(data_root, "odd")
+    tables, out = tempfile.mkdtemp(prefix="folders-", dir="/tmp"), tempfile.mkdtemp(prefix="out-", dir="/tmp")
+    names = ("shop_payments", "shop_orders", "shop_order_items", "shop_customers", "shop_products",
+             "customer_upserts", "status_updates")
+    for name in names:
+        spark.read.parquet(f"{root}/{name}.parquet").repartition(3).write.parquet(f"{tables}/{name}.parquet")
+    for name in ("stream_payment_ingest", "stream_revenue_by_month", "stream_status_latest",
+                 "stream_product_units_hourly", "stream_order_balances"):
+        got = getattr(jobs, name)(spark, tables, out=f"{out}/{name}").collect()
+        assert as_bag(got) == as_bag(duck_rows(root, reference_sql(name))), name
+    before = jobs.stream_payment_ingest(spark, tables, out=f"{out}/stream_payment_ingest").count()
+    more = spark.read.parquet(f"{root}/shop_payments.parquet").limit(1).selectExpr(
+        "'made-up' as payment_id", "order_id", "amount", "method", "paid_at")
+    more.write.mode("append").parquet(f"{tables}/shop_payments.parquet")
+    after = jobs.stream_payment_ingest(spark, tables, out=f"{out}/stream_payment_ingest").count()
+    assert after == before + 1
+    upserted = jobs.stream_customer_upserts(spark, tables, out=f"{out}/upserts")
+    again = jobs.stream_customer_upserts(spark, tables, out=f"{out}/upserts")
+    assert upserted.count() and as_bag(again.collect()) == as_bag(upserted.collect())
