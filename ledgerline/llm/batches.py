@@ -19,6 +19,14 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def _values(column: pa.Array) -> list:
+    """The values as Python objects; lists of whole numbers go through numpy, which is far faster."""
+    kind = column.type
+    if pa.types.is_list(kind) and pa.types.is_integer(kind.value_type) and not column.flatten().null_count:
+        return [row.values.to_numpy().tolist() if row.is_valid else None for row in column]
+    return column.to_pylist()
+
+
 def add_columns(frame: DataFrame, schema: str, function: Callable[..., Iterable[tuple]],
                 *inputs: str, drop: tuple[str, ...] = ()) -> DataFrame:
     """``frame`` with the columns of ``schema`` (DDL), computed from the columns ``inputs``.
@@ -36,7 +44,7 @@ def add_columns(frame: DataFrame, schema: str, function: Callable[..., Iterable[
         for whole in batches:
             for start in range(0, whole.num_rows, ROWS):
                 batch = whole.slice(start, ROWS)
-                rows = list(function(*(batch[name].to_pylist() for name in inputs)))
+                rows = list(function(*(_values(batch[name]) for name in inputs)))
                 values = list(zip(*rows, strict=True))
                 yield pa.RecordBatch.from_arrays(
                     [batch[name] for name in names]
