@@ -1,6 +1,6 @@
 """Byte-pair encoding of whole texts, long ones in parallel by tree concatenation.
 
-A long text is halved until its parts are short, and Spark's tasks encode the parts side by side.
+A long text is halved until its parts are short, and threads encode the parts side by side.
 Neighbours are then joined pair by pair up the tree. Encoding text up to a cut can differ from
 encoding across it, so a window around each join is encoded again and widened until its tokens
 agree with those of both sides; the tokens beyond the window are kept. This gives exactly the
@@ -10,17 +10,14 @@ ids of the whole text, also where it has no white space for thousands of charact
 from __future__ import annotations
 
 import re
-from collections import Counter
-from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from ledgerline.llm.batches import ROWS, add_columns, tokenizer_file
+from ledgerline.llm.batches import add_columns, tokenizer_file
 from ledgerline.llm.vocabularies import ByteVocabulary, byte_vocabulary
 
 #: Where splitting into words goes on alike whether or not the text before is known.
@@ -77,62 +74,36 @@ def halves(text: str, size: int) -> list[str]:
     return halves(text[:found.start()], size) + halves(text[found.start():], size)
 
 
+@lru_cache(maxsize=1)
+def _threads() -> ThreadPoolExecutor:
+    return ThreadPoolExecutor(2)
+
+
 def encode_text(vocabulary: ByteVocabulary, text: str, size: int = 16_384) -> np.ndarray:
-    """The ids of ``text``, encoded in parts of ``size`` characters."""
-    parts = [Encoded(part.encode(), vocabulary.encode(part)) for part in halves(text, size)]
-    return join_all(vocabulary, parts).ids
+    """The ids of ``text``; parts of ``size`` characters are encoded in parallel."""
+    parts = halves(text, size)
+    if len(parts) == 1:
+        return vocabulary.encode(text)
+    encoded = _threads().map(vocabulary.encode, parts)
+    return join_all(vocabulary, [Encoded(p.encode(), ids) for p, ids in zip(parts, encoded, strict=True)]).ids
 
 
 def encode_documents(documents: DataFrame, vocabulary: str | None = None,
-                     size: int = 32_768) -> DataFrame:
+                     size: int = 16_384) -> DataFrame:
     """doc_id and ids (array of int) of every document's whole text.
 
     The ids are those of the ``tokenizers`` JSON file ``vocabulary`` without added special
     tokens; a special token written in a text keeps its id. Texts longer than ``size`` characters
-    are spread over tasks in parts. A null or empty text has no ids. Each row gives one row,
-    repeated rows too, and columns besides doc_id and text are ignored.
+    are encoded in parts. A null or empty text has no ids. Each row gives one row, repeated rows
+    too, and columns besides doc_id and text are ignored.
     """
     vocabulary = vocabulary or tokenizer_file("byte_bpe_50k.json")
-    documents = documents.select("doc_id", "text")
-    long = F.coalesce(F.length("text"), F.lit(0)) > size
 
     def encode(texts: list[str | None]):
         known = byte_vocabulary(vocabulary)
-        return ((known.encode(text or ""),) for text in texts)
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Copies of a text are told apart by their partition and their number there.
-        task, seen = TaskContext.get().partitionId(), Counter()
-        for batch in batches:
-            for i in range(batch.num_rows):
-                doc, text = batch["doc_id"][i].as_py(), batch["text"][i].as_py()
-                key = (doc, batch["hash"][i].as_py())
-                seen[key] += 1
-                parts = halves(text, size)
-                for start in range(0, len(parts), ROWS):
-                    some = parts[start:start + ROWS]
-                    yield pa.RecordBatch.from_pydict({
-                        "doc_id": pa.array([doc] * len(some), pa.int64()),
-                        "hash": [key[1]] * len(some),
-                        "copy": [f"{task}-{seen[key]}"] * len(some),
-                        "place": list(range(start, start + len(some))),
-                        "text": some,
-                    })
-
-    def joined(table: pa.Table) -> pa.Table:
-        known = byte_vocabulary(vocabulary)
-        table = table.sort_by("place")
-        parts = [Encoded(text.as_py().encode(), ids.values.to_numpy())
-                 for text, ids in zip(table["text"], table["ids"], strict=True)]
-        ids = pa.array([join_all(known, parts).ids], pa.list_(pa.int32()))
-        return pa.table({"doc_id": table["doc_id"][:1], "ids": ids})
-
-    row = ["doc_id", "hash", "copy"]
-    parts = documents.filter(long).withColumn("hash", F.xxhash64("text")).mapInArrow(
-        cut, "doc_id long, hash long, copy string, place long, text string")
-    encoded = add_columns(parts.repartition(*row, "place"), "ids array<int>", encode, "text")
-    return add_columns(documents.filter(~long), "ids array<int>", encode, "text", drop=("text",)).union(
-        encoded.groupBy(*row).applyInArrow(joined, "doc_id long, ids array<int>"))
+        return ((encode_text(known, text or "", size),) for text in texts)
+
+    return add_columns(documents.select("doc_id", "text"), "ids array<int>", encode, "text", drop=("text",))
 
 
 def decode_documents(encoded: DataFrame, vocabulary: str | None = None) -> DataFrame:
