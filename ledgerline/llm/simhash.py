@@ -84,6 +84,18 @@ def close_pairs(fingerprints: DataFrame, distance: int = 3) -> DataFrame:
     ).select(F.col("a.fingerprint").alias("a"), F.col("b.fingerprint").alias("b"))
 
 
+def _groups(documents: DataFrame, words: int, distance: int) -> DataFrame:
+    """doc_id, fingerprint, component_id and root, a fingerprint that names the group."""
+    shared_dir(documents.sparkSession)
+    marked = documents.select("doc_id", fingerprint("text", words).alias("fingerprint")).checkpoint()
+    distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first")).checkpoint()
+    linked = linked_components(close_pairs(distinct, distance))
+    rooted = distinct.join(linked, F.col("fingerprint") == F.col("node"), "left").select(
+        "fingerprint", "first", F.coalesce("component", "fingerprint").alias("root"))
+    least = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
+    return marked.join(rooted.join(least, "root").drop("first"), "fingerprint")
+
+
 def near_duplicate_groups(documents: DataFrame, words: int = 3, distance: int = 3) -> DataFrame:
     """doc_id, fingerprint and component_id, the least doc_id of its near duplicates.
 
@@ -92,24 +104,16 @@ def near_duplicate_groups(documents: DataFrame, words: int = 3, distance: int =
     documents without words have fingerprint 0 and are linked like any other. A group whose ids
     are all null has a null component_id. Columns besides doc_id and text are ignored.
     """
-    shared_dir(documents.sparkSession)
-    marked = documents.select("doc_id", fingerprint("text", words).alias("fingerprint")).checkpoint()
-    distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first")).checkpoint()
-    linked = linked_components(close_pairs(distinct, distance))
-    rooted = distinct.join(linked, F.col("fingerprint") == F.col("node"), "left").select(
-        "fingerprint", "first", F.coalesce("component", "fingerprint").alias("root"))
-    least = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = rooted.join(least, "root").select("fingerprint", "component_id")
-    return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return _groups(documents, words, distance).select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(documents: DataFrame, words: int = 3, distance: int = 3) -> DataFrame:
     """``documents`` with one row of each group of near duplicates, the one with the least doc_id.
 
-    If several rows hold that doc_id, one of those with the least fingerprint stays.
+    If several rows hold that doc_id, one of those with the least fingerprint stays. Documents
+    without doc_id are grouped by their texts like any other.
     """
-    groups = near_duplicate_groups(documents, words, distance)
-    kept = groups.groupBy("component_id").agg(
+    kept = _groups(documents, words, distance).groupBy("root").agg(
         F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "fingerprint")).alias("x")
     ).select(F.col("x.doc_id").alias("kept_id"), F.col("x.fingerprint").alias("kept_fingerprint"))
     marked = documents.withColumn("_fingerprint", fingerprint("text", words))
