@@ -4,7 +4,8 @@ In each of several tables a random projection takes a vector to a few groups of
 and each group is decoded to the nearest point of the E8 lattice, the densest packing in eight
 dimensions. The points name the vector's cell. Close vectors mostly share a cell or lie in
 neighbouring ones, so each vector also visits the nearest neighbouring cells. The cosine of
-vectors that meet is checked exactly.
+vectors that meet is checked exactly. Equal vectors go through this as one that counts for all of
+them, so work grows with the number of different vectors.
 """
 
 from __future__ import annotations
@@ -84,10 +85,12 @@ def _meet_earlier(a: np.ndarray, b: np.ndarray, table: int) -> np.ndarray:
 
 
 def link_cell(cell: int, table: int, rows: np.ndarray, units: np.ndarray, codes: np.ndarray,
-              left: np.ndarray, right: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+              copies: np.ndarray, left: np.ndarray, right: np.ndarray,
+              least: float) -> tuple[np.ndarray, np.ndarray]:
     """Links found first in this cell: how many each row has, and a root of its linked rows.
 
-    ``codes`` holds each row's cells by table, its own first. Pairs have one row of ``left`` and
+    A link to a row counts once for each of its ``copies``. ``codes`` holds each row's cells by
+    table, its own first. Pairs have one row of ``left`` and
     one of ``right`` (indices). A pair belongs to the first table where it meets; if each visits
     the other's cell there, to the cell of the smaller row.
     """
@@ -110,8 +113,8 @@ def link_cell(cell: int, table: int, rows: np.ndarray, units: np.ndarray, codes:
         mutual = (codes[host, table] == codes[guest, table, :1]).any(1) & ~(home[i] & home[j])
         first = ~(mutual & (rows[guest] < rows[host])) & ~_meet_earlier(codes[i], codes[j], table)
         i, j = i[first], j[first]
-        np.add.at(links, i, 1)
-        np.add.at(links, j, 1)
+        np.add.at(links, i, copies[j])
+        np.add.at(links, j, copies[i])
         for a, b in zip(i.tolist(), j.tolist(), strict=True):
             a, b = find(a), find(b)
             root[max(a, b)] = min(a, b)
@@ -140,9 +143,15 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame
                 results[i] = tuple(row)
         return results
 
+    # Two hashes of 64 bits name a vector; its size tells it from one that also holds nulls.
+    key = [F.xxhash64(F.size("embedding"), "embedding").alias("key"),
+           F.xxhash64("embedding", F.size("embedding")).alias("key2")]
+    different = vectors.groupBy("embedding").agg(
+        F.count("*").alias("copies"), F.min("vec_id").alias("first"))
     prepared = add_columns(
-        vectors.select("vec_id", "embedding", F.monotonically_increasing_id().alias("row")),
-        "unit array<double>, cells array<long>", prepare, "embedding", drop=("embedding",)).checkpoint()
+        different.select("embedding", "copies", "first", *key, F.monotonically_increasing_id().alias("row")),
+        "unit array<double>, cells array<long>", prepare, "embedding", drop=("embedding",),
+    ).filter("unit is not null").checkpoint()
     places = prepared.select("row", F.posexplode("cells").alias("place", "cell")).select(
         "row", "cell", F.floor(F.col("place") / (VISITS + 1)).cast("int").alias("table"),
         (F.col("place") % (VISITS + 1) == 0).cast("int").alias("home"))
@@ -163,18 +172,21 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame
         left = np.flatnonzero(block == low)
         right = left if low == high else np.flatnonzero(block == high)
         links, roots = link_cell(table["cell"][0].as_py(), table["table"][0].as_py(), rows, units,
-                                 codes, left, right, least)
+                                 codes, table["copies"].to_numpy(), left, right, least)
         linked = links > 0
         return pa.table({"row": rows[linked], "links": links[linked], "root": roots[linked]})
 
-    found = dealt.join(prepared.select("row", "unit", "cells"), "row").groupBy(
+    found = dealt.join(prepared.select("row", "copies", "unit", "cells"), "row").groupBy(
         "cell", "table", "low", "high").applyInArrow(compare, "row long, links long, root long").checkpoint()
-    counts = found.groupBy("row").agg(F.sum("links").alias("n_links"))
+    counts = found.groupBy("row").agg(F.sum("links").alias("links"))
     linked = linked_components(found.select(F.col("row").alias("a"), F.col("root").alias("b")))
-    named = prepared.select("row", "vec_id").join(linked, F.col("row") == F.col("node"))
-    least_id = named.groupBy("component").agg(F.min("vec_id").alias("component_id"))
-    named = named.join(least_id, "component").select("row", "component_id")
-    return prepared.select("row", "vec_id").join(counts, "row", "left").join(named, "row", "left").select(
+    groups = prepared.select("row", "key", "key2", "copies", "first").join(counts, "row", "left").join(
+        linked, F.col("row") == F.col("node"), "left").select(
+        "key", "key2", "first", F.coalesce("component", "row").alias("component"),
+        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+    least_id = groups.groupBy("component").agg(F.min("first").alias("component_id"))
+    named = groups.join(least_id, "component").select("key", "key2", "n_links", "component_id")
+    return vectors.select("vec_id", *key).join(named, ["key", "key2"], "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"),
         F.coalesce("component_id", "vec_id").alias("component_id"),
     ).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))

@@ -36,6 +36,8 @@ def test_one_document_of_each_group_stays(spark):
     kept = drop_near_duplicates(frame)
     assert kept.columns == frame.columns and sorted(r.doc_id for r in kept.collect()) == [1, 3, 4] + [9] * (not close)
     assert drop_near_duplicates(frame.limit(0)).count() == 0
+    nameless = spark.createDataFrame([(None, text), (None, "one two"), (None, text)], "doc_id long, text string")
+    assert sorted(r.text for r in drop_near_duplicates(nameless).collect()) == sorted([text, "one two"])
     assert text_fingerprint(None) == text_fingerprint(" \t") == 0
 
 
@@ -61,6 +63,14 @@ def vectors():
 
 def test_close_vectors_are_linked(spark, vectors):
     got = {r.vec_id: r for r in near_duplicate_vectors(spark.createDataFrame(vectors, VECTORS)).collect()}
+    copied = near_duplicate_vectors(spark.createDataFrame(
+        [(i + 5000 * n, v, 1) for i, v, _ in vectors for n in range(3)], VECTORS)).collect()
+    assert len(copied) == 3 * len(vectors)
+    for r in copied:  # three copies of each vector: each link counts three times, and two lead to copies
+        one = got[r.vec_id % 5000]
+        usable = one.vec_id < 1000 or one.vec_id == 1006
+        assert r.n_links == (3 * one.n_links + 2 if usable else 0)
+        assert r.component_id == (one.component_id if usable else r.vec_id)
     x = np.array([v for _, v, _ in vectors[:800]], float)
     x /= np.linalg.norm(x, axis=1, keepdims=True)
     links = (x @ x.T >= 0.95).sum(1) - 1
