@@ -16,7 +16,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import (
@@ -77,31 +77,38 @@ def order_nonpayment_risk(shop: Shop, as_of: Instant, horizon_days: int = 60,
     """Risk that recent orders are not fully paid within ``horizon_days`` of the order date.
 
     Let c = as_of - horizon_days and k = c - window_days. Scored orders are dated in [k, c).
-    The model learns from orders dated before k - horizon_days, whose labels are known by k;
-    each order's customer history (orders known by k) leaves the order itself out, so no
-    label reaches its own features.
+    The model learns from orders dated before k - horizon_days, whose labels are known by k.
+    An order's customer history holds the earlier orders whose labels were known on its day, in
+    training as in scoring. It is summed per customer and day, of which there are few.
     """
     s = shop.distinct()
     c = days_before(instant(as_of), horizon_days)
     k = days_before(c, window_days)
     known_by = days_before(k, horizon_days)
     labelled = _order_labels(s, horizon_days)
+    labelled = labelled.withColumn("_day", F.floor(F.unix_seconds("order_date") / 86_400))
+    # A day's last order has its label horizon_days + 1 days after that day began.
+    known = Window.partitionBy("customer_id").orderBy("_day").rangeBetween(
+        Window.unboundedPreceding, -(horizon_days + 1))
     history = (
-        labelled.filter(F.col("order_date") < known_by)
-        .groupBy("customer_id")
-        .agg(F.sum("label").alias("_hist_unpaid"), F.count(F.lit(1)).alias("_hist_orders"))
+        labelled.groupBy("customer_id", "_day")
+        .agg(F.sum("label").alias("_unpaid"), F.count(F.lit(1)).alias("_orders"))
+        .select(
+            "customer_id",
+            "_day",
+            F.sum("_unpaid").over(known).alias("_hist_unpaid"),
+            F.sum("_orders").over(known).alias("_hist_orders"),
+        )
     )
     phones = one_row_per_customer(s.customers).select(
         "customer_id", F.col("phone").isNull().cast("double").alias("_no_phone")
     )
     base_rate = 0.5
     prior = 2.0
-    own = F.when(F.col("order_date") < known_by, F.col("label")).otherwise(F.lit(0.0))
-    own_n = F.when(F.col("order_date") < known_by, F.lit(1.0)).otherwise(F.lit(0.0))
-    hist_unpaid = F.coalesce("_hist_unpaid", F.lit(0.0)) - own
-    hist_orders = F.coalesce("_hist_orders", F.lit(0)).cast("double") - own_n
+    hist_unpaid = F.coalesce("_hist_unpaid", F.lit(0.0))
+    hist_orders = F.coalesce("_hist_orders", F.lit(0)).cast("double")
     features = (
-        labelled.join(history, "customer_id", "left")
+        labelled.join(history, ["customer_id", "_day"], "left")
         .join(phones, "customer_id", "left")
         .select(
             "order_id",
@@ -282,7 +289,8 @@ def product_demand_forecast(shop: Shop, as_of: Instant, weeks: int = 4,
     Per product, a least-squares line is fitted to weekly units over the last
     ``history_weeks`` whole weeks before ``as_of`` (weeks with no sale count as 0). The fit
     is closed-form from five sums per product, so it is one partial aggregate, with no model
-    object or per-product Python. Forecasts are floored at zero.
+    object or per-product Python. Forecasts are floored at zero, and a product without a sale
+    in that time has a forecast of 0.
     """
     at = instant(as_of)
     this_week = F.date_trunc("week", at)
@@ -310,8 +318,9 @@ def product_demand_forecast(shop: Shop, as_of: Instant, weeks: int = 4,
     products = s.products.select("product_id", "name", "material")
     ahead = F.sequence(F.lit(0), F.lit(weeks - 1))
     return (
-        fit.select("product_id", slope.alias("_b"), intercept.alias("_a"))
-        .join(products, "product_id")
+        products.join(
+            fit.select("product_id", slope.alias("_b"), intercept.alias("_a")), "product_id", "left")
+        .na.fill(0.0, ["_a", "_b"])
         .select("product_id", "name", "material", "_a", "_b", F.explode(ahead).alias("_k"))
         .select(
             "product_id",

@@ -51,6 +51,25 @@ def test_nonpayment_risk_auc(spark, data_root):
         assert auc([scores[k] for k in keys], [labels[k] for k in keys]) >= 0.58
 
 
+def test_nonpayment_risk_ignores_later_facts(spark, data_root):
+    """Neither later payments nor customers' later orders change the risk of the orders scored."""
+    import dataclasses
+
+    from pyspark.sql import functions as F
+
+    from ledgerline.plans import models
+    from ledgerline.sources.tables import read_shop
+
+    as_of, cutoff = "2026-09-15 12:00:00", F.lit("2026-07-17 12:00:00").cast("timestamp")
+    shop = read_shop(spark, os.path.join(data_root, "sf0.01"))
+    earlier = dataclasses.replace(
+        shop, payments=shop.payments.filter(F.col("paid_at") < cutoff),
+        orders=shop.orders.filter(F.col("order_date") < cutoff))
+    want = dict(models.order_nonpayment_risk(shop, as_of).collect())
+    got = dict(models.order_nonpayment_risk(earlier, as_of).collect())
+    assert got.keys() == want.keys() and all(abs(got[k] - want[k]) < 1e-6 for k in want)
+
+
 def test_repeat_purchase_auc(spark, data_root):
     for scale in ("sf0.01", "sf0.1"):
         root = os.path.join(data_root, scale)
@@ -78,6 +97,7 @@ def test_forecasts_are_well_formed(spark, data_root):
     assert demand and all(r.forecast_units >= 0 for r in demand)
     per_product = pd.Series([r.product_id for r in demand]).value_counts()
     assert (per_product == 4).all()
+    assert set(per_product.index) == {r[0] for r in duck_rows(root, "SELECT DISTINCT product_id FROM shop_products")}
 
 
 def test_forecasts_hold_out(spark, data_root):
