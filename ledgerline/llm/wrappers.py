@@ -3,7 +3,7 @@
 Pages of one host come from few templates. Their element streams are aligned one after the other
 into a regular expression without alternatives: elements that some pages lack become optional,
 runs of like elements become repeated groups, and texts that differ become slots. A page is then
-read with its host's wrapper, and the texts of the slots that belong to the article are kept.
+read with its host's wrapper, and the texts of the slots that belong to its article are kept.
 """
 
 from __future__ import annotations
@@ -61,7 +61,8 @@ ENOUGH_PAGES = 5
 class Part:
     """An element of a page or wrapper; '#' is text, and '(' a group of elements that repeat together.
 
-    ``text`` is None for a slot, that is, where pages have different texts.
+    The key of a text also has its place (see ``place_in``). ``text`` is None for a slot, that is,
+    where pages have different texts.
     """
 
     key: str
@@ -69,16 +70,30 @@ class Part:
     text: str | None = None
     many: bool = False
     maybe: bool = False
-    kept: bool = False
+    fixed: bool = False
+
+
+@lru_cache(maxsize=10_000)
+def place_in(around: str, key: str) -> str:
+    """The place of an element's texts, given that of the element around it.
+
+    It is 'article' in an article or main element, 'aside' in what isn't part of an article, and
+    otherwise ''.
+    """
+    tag, *names = key.split(".")
+    if around == "aside" or tag in ASIDE_TAGS or (tag == "header" and not around) or (
+            tag not in ("html", "body") and not ASIDE_WORDS.isdisjoint(names)):
+        return "aside"
+    return "article" if tag in ("article", "main") else around
 
 
 def parse(html: str) -> Part:
     """The page's block elements and texts. White space in a text is one space; references are decoded."""
-    stack, pieces = [Part("page")], []
+    stack, places, pieces = [Part("page")], [""], []
 
     def end_text() -> None:
         if text := " ".join("".join(pieces).split()):
-            stack[-1].parts.append(Part("#", text=text))
+            stack[-1].parts.append(Part("#" + places[-1], text=text))
         pieces.clear()
 
     for m in TOKEN.finditer(html):
@@ -96,20 +111,20 @@ def parse(html: str) -> Part:
             end_text()
             depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].key.partition(".")[0] == tag), 0)
             if depth:
-                del stack[depth:]
+                del stack[depth:], places[depth:]
         else:
             end_text()
             if tag in VOID:
                 continue
-            if stack[-1].key.partition(".")[0] == "p":
-                stack.pop()
-            elif tag in SIBLINGS and SIBLINGS.get(stack[-1].key.partition(".")[0]) == SIBLINGS[tag]:
-                stack.pop()
+            last = stack[-1].key.partition(".")[0]
+            if last == "p" or (tag in SIBLINGS and SIBLINGS.get(last) == SIBLINGS[tag]):
+                del stack[-1], places[-1]
             names = " ".join(a or b or c for a, b, c in NAMES.findall(m[4])) if m[4] else ""
             part = Part(f"{tag}.{'.'.join(WORD.findall(names.lower()))}")
             if len(stack) < DEEPEST:
                 stack[-1].parts.append(part)
                 stack.append(part)
+                places.append(place_in(places[-1], part.key))
     end_text()
     return stack[0]
 
@@ -172,7 +187,7 @@ def wrapper_of(page: Part) -> Part:
 def expression(wrapper: Part) -> str:
     """The wrapper as text: <tag>...</> for elements, # for slots, + for repeated and ? for optional parts."""
     inner = "".join(map(expression, wrapper.parts))
-    if wrapper.key == "#":
+    if wrapper.key[0] == "#":
         body = wrapper.text or "#"
     else:
         body = inner if wrapper.key[0] == "(" else f"<{wrapper.key.rstrip('.')}>{inner}</>"
@@ -180,41 +195,29 @@ def expression(wrapper: Part) -> str:
     return f"({body}){sign}" if sign else body
 
 
-def _is_aside(key: str, in_article: bool) -> bool:
-    tag, *names = key.split(".")
-    return (tag in ASIDE_TAGS or (tag == "header" and not in_article)
-            or (tag not in ("html", "body") and not ASIDE_WORDS.isdisjoint(names)))
-
-
-def _texts(part: Part, article: bool = False, aside: bool = False) -> Iterator[tuple[Part, bool]]:
-    """The texts of a wrapper outside of what is beside the article, and whether each is inside it."""
+def _texts(part: Part) -> Iterator[Part]:
+    """The texts of a wrapper outside of any article or main element, without what is aside."""
     if part.key == "#":
-        if not aside:
-            yield part, article
-        return
-    if part.key[0] != "(":
-        aside = aside or _is_aside(part.key, article)
-        article = article or part.key.partition(".")[0] in ("article", "main")
+        yield part
     for p in part.parts:
-        yield from _texts(p, article, aside)
+        yield from _texts(p)
 
 
 def choose_slots(wrapper: Part, pages: int) -> Part:
-    """Mark the texts to keep: those of the article or main element, if there is one.
+    """Mark the texts that belong to the template, which are the same on every page.
 
-    Without such an element all texts are kept but those that are the same on every page, given
-    enough pages that differ.
+    They are only known given enough pages that differ. Texts in article and main elements are
+    never marked.
     """
     texts = list(_texts(wrapper))
-    marked = any(article for _, article in texts)
-    differ = pages >= ENOUGH_PAGES and any(part.text is None for part, _ in texts)
-    for part, article in texts:
-        part.kept = article if marked else not (differ and part.text is not None)
+    differ = pages >= ENOUGH_PAGES and any(part.text is None for part in texts)
+    for part in texts:
+        part.fixed = differ and part.text is not None
     return wrapper
 
 
-def _read(parts: list[Part], page: list[Part], at: int, found: list[str]) -> int:
-    """Match elements of a page from ``at`` on, add kept texts to ``found``, return where it ends."""
+def _read(parts: list[Part], page: list[Part], at: int, found: list[Part]) -> int:
+    """Match elements of a page from ``at`` on, add texts but the template's to ``found``, return where it ends."""
     for part in parts:
         while at < len(page):
             if part.key[0] == "(":
@@ -223,9 +226,9 @@ def _read(parts: list[Part], page: list[Part], at: int, found: list[str]) -> int
                     break
                 at = end
             elif part.key == page[at].key:
-                if part.key == "#":
-                    if part.kept:
-                        found.append(page[at].text)
+                if part.key[0] == "#":
+                    if not part.fixed or part.text != page[at].text:
+                        found.append(page[at])
                 elif _read(part.parts, page[at].parts, 0, found) < len(page[at].parts):
                     raise LookupError(part.key)
                 at += 1
@@ -237,16 +240,21 @@ def _read(parts: list[Part], page: list[Part], at: int, found: list[str]) -> int
 
 
 def main_text(page: Part, wrapper: Part | None) -> str:
-    """The page's article, one line per block. A page that the wrapper can't read gets its own."""
+    """The page's article, one line per block. A page that the wrapper can't read gets its own.
+
+    The article is what stands in article or main elements; on a page without text in one, it is
+    all that is neither aside nor part of the template.
+    """
     for known in (wrapper, None):
         known = known or choose_slots(wrapper_of(page), 1)
-        found: list[str] = []
+        found: list[Part] = []
         try:
             if _read(known.parts, page.parts, 0, found) == len(page.parts):
                 break
         except LookupError:
             continue
-    return "\n".join(found)
+    article = [part.text for part in found if part.key == "#article"]
+    return "\n".join(article or [part.text for part in found if part.key == "#"])
 
 
 @lru_cache(maxsize=64)

@@ -147,6 +147,7 @@ def test_articles_without_what_is_around_them(spark):
     got = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string, host string")).collect()}
     for i in range(12):
         assert got[i] == "\n".join([f"Page {i} & more", "First bold line", "second", "x", "y"] + ["More", "third"] * (i % 3))
+    assert got[23] == "no article"
     assert got[20] == got[21] == "" and got[22] == "plain < text" and got[25].count("x") == 3000 and 24 in got
     assert extract_main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
