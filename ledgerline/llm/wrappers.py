@@ -41,14 +41,24 @@ VOID = frozenset("area base col embed hr input link meta param source track".spl
 #: Elements that end when another of the same group starts beside them.
 SIBLINGS = {tag: group for group in ("li", "dt dd", "tr", "td th", "option", "thead tbody tfoot")
             for tag in group.split()}
-#: Elements, and words in class, id and role, that aren't part of an article.
+#: Elements that aren't part of an article, and names in class, id and role that say so. A name of
+#: several words counts if it is listed or all of its words are.
 ASIDE_TAGS = frozenset(
     "head nav footer aside form button select fieldset menu dialog label legend datalist".split())
-ASIDE_WORDS = frozenset(
+ASIDE_NAMES = frozenset(
     "ad ads adv advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary "
     "consent contentinfo cookie cookies disclaimer discussion disqus footer gdpr login masthead menu modal nav navbar "
     "navigation newsletter notice notification pager pagination popup promo promotion recommended related replies reply "
-    "search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+    "search share sharing sidebar side-bar signup social sponsor sponsored subscribe toolbar widget "
+    "comment-list comment-section comments-area comments-section main-menu main-nav main-navigation page-footer "
+    "related-articles related-posts share-buttons site-footer site-navigation social-links".split())
+#: Those that often hold articles of their own, such as readers' comments or teasers of other pages.
+LISTS = frozenset(
+    "nav footer aside menu comment comments discussion disqus navigation promo promotion recommended related replies "
+    "reply sidebar side-bar sponsored comment-list comment-section comments-area comments-section page-footer "
+    "related-articles related-posts site-footer".split())
+#: Keys of texts that are read on pages without an article of their own.
+BESIDE = ("#", "#other")
 #: Longest run of different elements that is folded when it repeats; longest fixed text of a template.
 LONGEST_GROUP, LONGEST_TEXT = 4, 100
 #: Deepest nesting that is kept; elements inside still part their texts.
@@ -77,14 +87,23 @@ class Part:
 def place_in(around: str, key: str) -> str:
     """The place of an element's texts, given that of the element around it.
 
-    It is 'article' in an article or main element, 'aside' in what isn't part of an article, and
-    otherwise ''.
+    It is 'article' in an article or main element, 'other' in an article among comments, teasers
+    and the like, 'aside' or 'list' (which may hold such articles) in what isn't part of an
+    article, and otherwise ''. What is around an article or main element doesn't make it aside.
     """
     tag, *names = key.split(".")
-    if around == "aside" or tag in ASIDE_TAGS or (tag == "header" and not around) or (
-            tag not in ("html", "body") and not ASIDE_WORDS.isdisjoint(names)):
+    if tag == "main":
+        return "article"
+    if tag == "article":
+        return "other" if around in ("list", "other") else "article"
+    if tag in ("html", "body"):
+        names = []
+    if around == "list" or tag in LISTS or not LISTS.isdisjoint(names):
+        return "list"
+    if around == "aside" or tag in ASIDE_TAGS or (tag == "header" and not around) or any(
+            name in ASIDE_NAMES or ASIDE_NAMES.issuperset(name.split("-")) for name in names):
         return "aside"
-    return "article" if tag in ("article", "main") else around
+    return around
 
 
 def parse(html: str) -> Part:
@@ -119,8 +138,8 @@ def parse(html: str) -> Part:
             last = stack[-1].key.partition(".")[0]
             if last == "p" or (tag in SIBLINGS and SIBLINGS.get(last) == SIBLINGS[tag]):
                 del stack[-1], places[-1]
-            names = " ".join(a or b or c for a, b, c in NAMES.findall(m[4])) if m[4] else ""
-            part = Part(f"{tag}.{'.'.join(WORD.findall(names.lower()))}")
+            names = " ".join(a or b or c for a, b, c in NAMES.findall(m[4])).lower().split() if m[4] else ()
+            part = Part(".".join([tag, *filter(None, ("-".join(WORD.findall(name)) for name in names))]))
             if len(stack) < DEEPEST:
                 stack[-1].parts.append(part)
                 stack.append(part)
@@ -196,8 +215,8 @@ def expression(wrapper: Part) -> str:
 
 
 def _texts(part: Part) -> Iterator[Part]:
-    """The texts of a wrapper outside of any article or main element, without what is aside."""
-    if part.key == "#":
+    """The texts of a wrapper that are read on pages without an article of their own."""
+    if part.key in BESIDE:
         yield part
     for p in part.parts:
         yield from _texts(p)
@@ -206,8 +225,8 @@ def _texts(part: Part) -> Iterator[Part]:
 def choose_slots(wrapper: Part, pages: int) -> Part:
     """Mark the texts that belong to the template, which are the same on every page.
 
-    They are only known given enough pages that differ. Texts in article and main elements are
-    never marked.
+    They are only known given enough pages that differ. Texts of a page's own article are never
+    marked.
     """
     texts = list(_texts(wrapper))
     differ = pages >= ENOUGH_PAGES and any(part.text is None for part in texts)
@@ -242,8 +261,8 @@ def _read(parts: list[Part], page: list[Part], at: int, found: list[Part]) -> in
 def main_text(page: Part, wrapper: Part | None) -> str:
     """The page's article, one line per block. A page that the wrapper can't read gets its own.
 
-    The article is what stands in article or main elements; on a page without text in one, it is
-    all that is neither aside nor part of the template.
+    The article is what stands in article or main elements, but for articles among comments and the
+    like; on a page without such text, it is all that is neither aside nor part of the template.
     """
     for known in (wrapper, None):
         known = known or choose_slots(wrapper_of(page), 1)
@@ -254,7 +273,7 @@ def main_text(page: Part, wrapper: Part | None) -> str:
         except LookupError:
             continue
     article = [part.text for part in found if part.key == "#article"]
-    return "\n".join(article or [part.text for part in found if part.key == "#"])
+    return "\n".join(article or [part.text for part in found if part.key in BESIDE])
 
 
 @lru_cache(maxsize=64)

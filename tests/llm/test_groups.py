@@ -152,5 +152,20 @@ def test_articles_without_what_is_around_them(spark):
     assert extract_main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+@pytest.mark.parametrize("html,text", [
+    ('<div class="content-sidebar-wrap"><p>story</div><div class="widget">w</div>', "story"),
+    ('<main class="has-sidebar"><p>story</main><p>slogan', "story"),
+    ('<article class="no-comments"><p>story</article>', "story"),
+    ('<article class="widget"><p>story</article>', "story"),
+    ('<form id="page"><p>menu<main><p>story</main></form>', "story"),
+    ('<main><p>intro<div class="widget"><article>story</article></div></main>', "intro\nstory"),
+    ('<div class="sidebar"><article>story</article></div>', "story"),
+    ('<main><article>story</article><ol class="comment-list"><li><article>reader</article></ol></main>', "story"),
+    ('<p>story<nav id="site-navigation">menu</nav><div class="cookie-notice-2">cookies</div>', "story"),
+])
+def test_only_whole_names_set_aside_and_never_the_article(html, text):
+    assert main_text(parse(html), None) == text
+
+
 def test_page_that_the_wrapper_cannot_read_gets_its_own():
     assert main_text(parse("<div><p>a</p></div>"), wrapper_of(parse("<ul><li>b</ul>"))) == "a"
