@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import pickle
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
 from functools import lru_cache
 from html import unescape
+from operator import add
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -63,8 +64,8 @@ BESIDE = ("#", "#other")
 LONGEST_GROUP, LONGEST_TEXT = 4, 100
 #: Deepest nesting that is kept; elements inside still part their texts.
 DEEPEST = 100
-#: Pages after which a text that never changed is part of the template.
-ENOUGH_PAGES = 5
+#: Pages of a host, and the share of them that must have the same text, for it to be part of the template.
+ENOUGH_PAGES, NEARLY_ALL = 5, 0.9
 
 
 @dataclass(slots=True)
@@ -72,7 +73,7 @@ class Part:
     """An element of a page or wrapper; '#' is text, and '(' a group of elements that repeat together.
 
     The key of a text also has its place (see ``place_in``). ``text`` is None for a slot, that is,
-    where pages have different texts.
+    where pages have different texts. ``pages`` is on how many pages the part was seen, at least.
     """
 
     key: str
@@ -81,6 +82,7 @@ class Part:
     many: bool = False
     maybe: bool = False
     fixed: bool = False
+    pages: int = 1
 
 
 @lru_cache(maxsize=10_000)
@@ -148,23 +150,27 @@ def parse(html: str) -> Part:
     return stack[0]
 
 
-def merge(a: Part, b: Part) -> Part:
-    """One part that stands for both; they have one key."""
+def merge(a: Part, b: Part, pages: Callable[[int, int], int] = add) -> Part:
+    """One part that stands for both; they have one key.
+
+    ``pages`` is ``add`` for parts of different pages, and ``max`` if they may be of the same ones.
+    """
     same = a.text is not None and a.text == b.text and len(a.text) <= LONGEST_TEXT
-    return Part(a.key, align(a.parts, b.parts), a.text if same else None, a.many or b.many, a.maybe or b.maybe)
+    return Part(a.key, align(a.parts, b.parts, pages), a.text if same else None, a.many or b.many,
+                a.maybe or b.maybe, pages=pages(a.pages, b.pages))
 
 
-def align(a: list[Part], b: list[Part]) -> list[Part]:
+def align(a: list[Part], b: list[Part], pages: Callable[[int, int], int]) -> list[Part]:
     """One sequence for both: parts that only one of them has become optional."""
     keys, others = [p.key for p in a], [p.key for p in b]
     if keys == others:
-        return [merge(x, y) for x, y in zip(a, b, strict=True)]
+        return [merge(x, y, pages) for x, y in zip(a, b, strict=True)]
     merged, i, j = [], 0, 0
     for m in SequenceMatcher(None, keys, others, autojunk=False).get_matching_blocks():
         for part in a[i:m.a] + b[j:m.b]:
             part.maybe = True
             merged.append(part)
-        merged += map(merge, a[m.a:m.a + m.size], b[m.b:m.b + m.size])
+        merged += [merge(x, y, pages) for x, y in zip(a[m.a:m.a + m.size], b[m.b:m.b + m.size], strict=True)]
         i, j = m.a + m.size, m.b + m.size
     return fold(merged)
 
@@ -181,15 +187,16 @@ def fold(parts: list[Part]) -> list[Part]:
                 last, before = folded[-n:], folded[-2 * n:-n]
                 group = folded[-n - 1] if len(folded) > n else None
                 if n > 1 and group and group.key == "(" + " ".join(p.key for p in last):
-                    group.parts = [merge(x, y) for x, y in zip(group.parts, last, strict=True)]
+                    group.parts = [merge(x, y, max) for x, y in zip(group.parts, last, strict=True)]
                     del folded[-n:]
                 elif [p.key for p in last] == [p.key for p in before]:
                     maybe = all(p.maybe for p in last + before)
-                    both = [merge(x, y) for x, y in zip(before, last, strict=True)]
+                    both = [merge(x, y, max) for x, y in zip(before, last, strict=True)]
                     if n == 1:
                         both[0].many, both[0].maybe = True, maybe
                     else:
-                        both = [Part("(" + " ".join(p.key for p in last), both, many=True, maybe=maybe)]
+                        both = [Part("(" + " ".join(p.key for p in last), both, many=True, maybe=maybe,
+                                     pages=max(p.pages for p in both))]
                     folded[-2 * n:] = both
                 else:
                     continue
@@ -223,15 +230,15 @@ def _texts(part: Part) -> Iterator[Part]:
 
 
 def choose_slots(wrapper: Part, pages: int) -> Part:
-    """Mark the texts that belong to the template, which are the same on every page.
+    """Mark the texts that belong to the template, which are the same on nearly all pages.
 
     They are only known given enough pages that differ. Texts of a page's own article are never
     marked.
     """
     texts = list(_texts(wrapper))
-    differ = pages >= ENOUGH_PAGES and any(part.text is None for part in texts)
-    for part in texts:
-        part.fixed = differ and part.text is not None
+    same = [part for part in texts if part.text is not None and part.pages >= NEARLY_ALL * pages]
+    for part in same:
+        part.fixed = pages >= ENOUGH_PAGES and len(same) < len(texts)
     return wrapper
 
 

@@ -152,6 +152,16 @@ def test_articles_without_what_is_around_them(spark):
     assert extract_main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+@pytest.mark.parametrize("count", [3, 12, 40])
+def test_blocks_of_single_pages_stay(spark, count):
+    alone = {1: "<blockquote>quoted</blockquote>", 2: "<table><tr><td>cell</table>"}
+    rows = [(i, f"http://plain.example/{i}", f"<div class='top'>Site</div><p>text {i}</p>{alone.get(i, '')}<hr><p>more {i}</p>")
+            for i in range(count)]
+    got = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    site = ["Site"] * (count < 5)  # too few pages to know the template
+    assert got == {i: "\n".join([*site, f"text {i}", *{1: ["quoted"], 2: ["cell"]}.get(i, []), f"more {i}"]) for i in range(count)}
+
+
 @pytest.mark.parametrize("html,text", [
     ('<div class="content-sidebar-wrap"><p>story</div><div class="widget">w</div>', "story"),
     ('<main class="has-sidebar"><p>story</main><p>slogan', "story"),
