@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import pickle
 import re
+from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
@@ -62,7 +63,7 @@ LISTS = frozenset(
 BESIDE = ("#", "#other")
 #: Longest run of different elements that is folded when it repeats; longest fixed text of a template.
 LONGEST_GROUP, LONGEST_TEXT = 4, 100
-#: Deepest nesting that is kept; elements inside still part their texts.
+#: Deepest nesting of a wrapper; texts of elements inside are read as parts of the deepest one, with their own place.
 DEEPEST = 100
 #: Pages of a host, and the share of them that must have the same text, for it to be part of the template.
 ENOUGH_PAGES, NEARLY_ALL = 5, 0.9
@@ -110,11 +111,13 @@ def place_in(around: str, key: str) -> str:
 
 def parse(html: str) -> Part:
     """The page's block elements and texts. White space in a text is one space; references are decoded."""
-    stack, places, pieces = [Part("page")], [""], []
+    page, pieces = Part("page"), []
+    # Each open element's tag, its part (or the deepest one around it) and place; how many are open by tag.
+    stack, opened = [("page", page, "")], Counter()
 
     def end_text() -> None:
         if text := " ".join("".join(pieces).split()):
-            stack[-1].parts.append(Part("#" + places[-1], text=text))
+            stack[-1][1].parts.append(Part("#" + stack[-1][2], text=text))
         pieces.clear()
 
     for m in TOKEN.finditer(html):
@@ -130,24 +133,28 @@ def parse(html: str) -> Part:
             continue
         elif m[2]:
             end_text()
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].key.partition(".")[0] == tag), 0)
-            if depth:
-                del stack[depth:], places[depth:]
+            last = "" if opened[tag] else tag
+            while last != tag:
+                last = stack.pop()[0]
+                opened[last] -= 1
         else:
             end_text()
             if tag in VOID:
                 continue
-            last = stack[-1].key.partition(".")[0]
+            last = stack[-1][0]
             if last == "p" or (tag in SIBLINGS and SIBLINGS.get(last) == SIBLINGS[tag]):
-                del stack[-1], places[-1]
+                opened[stack.pop()[0]] -= 1
             names = " ".join(a or b or c for a, b, c in NAMES.findall(m[4])).lower().split() if m[4] else ()
             part = Part(".".join([tag, *filter(None, ("-".join(WORD.findall(name)) for name in names))]))
+            _, around, place = stack[-1]
+            place = place_in(place, part.key)
             if len(stack) < DEEPEST:
-                stack[-1].parts.append(part)
-                stack.append(part)
-                places.append(place_in(places[-1], part.key))
+                around.parts.append(part)
+                around = part
+            stack.append((tag, around, place))
+            opened[tag] += 1
     end_text()
-    return stack[0]
+    return page
 
 
 def merge(a: Part, b: Part, pages: Callable[[int, int], int] = add) -> Part:

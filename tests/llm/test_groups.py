@@ -177,5 +177,12 @@ def test_only_whole_names_set_aside_and_never_the_article(html, text):
     assert main_text(parse(html), None) == text
 
 
+@pytest.mark.parametrize("depth", [5, 98, 99, 100, 500])
+def test_deep_elements_keep_their_place(depth):
+    deep = "<div>" * depth + "deep<nav>menu</nav><section class='comments'><p>reader</section>rest" + "</div>" * depth
+    assert main_text(parse(f"<div>site</div><article><div>{deep}</div>end</article>"), None).split() == ["deep", "rest", "end"]
+    assert main_text(parse(f"site{'<div>' * depth}<main>story</main>{'</div>' * depth}"), None) == "story"
+
+
 def test_page_that_the_wrapper_cannot_read_gets_its_own():
     assert main_text(parse("<div><p>a</p></div>"), wrapper_of(parse("<ul><li>b</ul>"))) == "a"
