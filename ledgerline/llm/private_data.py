@@ -33,6 +33,8 @@ SIGNS, MARGIN = re.compile(r"[0-9@]"), 20
 LEAST_DIGITS = {"email": 0, "ip": 4, "card": 12, "phone": 7}
 #: Characters of a window, and how far apart windows start.
 WINDOW, STRIDE = 64, 32
+#: Characters after which a longer region is parted for training, at the next place outside of a span.
+LONG_REGION = 400
 
 
 def _digits(text: str) -> str:
@@ -141,19 +143,52 @@ def _rewritten(kind: str, text: str, random: np.random.Generator) -> str:
     return "".join(next(left) if c.isdigit() and c.isascii() else c for c in text)
 
 
-def training_windows(text: str, random: np.random.Generator, most: int = 8) -> list[tuple[str, list[Span]]]:
+def _parted(places: list[tuple[int, int]], spans: list[Span]) -> list[tuple[int, int]]:
+    """``places`` with long ones cut in parts, none of them inside of a span."""
+    spans, parts, k, reach = sorted(spans, key=lambda s: s.start), [], 0, 0
+    for a, b in places:
+        while b - a > LONG_REGION:
+            cut = a + LONG_REGION
+            while k < len(spans) and spans[k].start < max(cut, reach):
+                reach, k = max(reach, spans[k].end), k + 1
+            cut = min(max(cut, reach), b)
+            parts.append((a, cut))
+            a = cut
+        if a < b:
+            parts.append((a, b))
+    return parts
+
+
+def _touched(places: list[tuple[int, int]], spans: list[Span]) -> np.ndarray:
+    """Which places overlap a span: more spans start before their end than end before their start."""
+    a, b = np.array(places, np.int64).reshape(-1, 2).T
+    starts, ends = np.sort([s.start for s in spans]), np.sort([s.end for s in spans])
+    return np.searchsorted(starts, b, "left") > np.searchsorted(ends, a, "right")
+
+
+def training_windows(text: str, random: np.random.Generator, most: int = 8,
+                     labelled: bool | None = None) -> list[tuple[str, list[Span]]]:
     """Up to ``most`` random regions of a text with their spans, each also with data written anew.
 
-    Regions with a number that failed its check are left out, as it may be mistyped.
+    Regions with a number that failed its check are left out, as it may be mistyped. If
+    ``labelled`` is given, only regions with or only those without spans are drawn.
     """
     good, failed = patterned(text)
-    places = [(a, b) for a, b in regions(text) if not any(s.start < b and a < s.end for s in failed)]
+    if labelled and not good:
+        return []
+    places = _parted(regions(text), good + failed)
+    wanted = ~_touched(places, failed)
+    if labelled is not None:
+        wanted &= _touched(places, good) == labelled
+    places = [places[k] for k in np.flatnonzero(wanted)]
     found = []
     for k in random.permutation(len(places))[:most]:
         a, b = places[k]
         inside = sorted((s for s in good if a <= s.start and s.end <= b), key=lambda s: s.start)
         inside = [s for n, s in enumerate(inside) if n == 0 or inside[n - 1].end <= s.start]
         found.append((text[a:b], [Span(s.kind, s.start - a, s.end - a) for s in inside]))
+        if not inside:
+            continue
         parts, spans, at, size = [], [], a, 0
         for s in inside:
             new = _rewritten(s.kind, text[s.start:s.end], random)
@@ -165,9 +200,9 @@ def training_windows(text: str, random: np.random.Generator, most: int = 8) -> l
     return found
 
 
-def fit_tagger(examples: list[tuple[str, list[Span]]], least: int = 50) -> Tagger | None:
-    """A tagger trained on texts with labelled spans; None with fewer than ``least`` spans."""
-    if sum(len(spans) for _, spans in examples) < least:
+def fit_tagger(examples: list[tuple[str, list[Span]]]) -> Tagger | None:
+    """A tagger trained on texts with labelled spans; None if there are no spans."""
+    if not any(spans for _, spans in examples):
         return None
     codes, tags = [], []
     for text, spans in examples:
@@ -180,26 +215,30 @@ def fit_tagger(examples: list[tuple[str, list[Span]]], least: int = 50) -> Tagge
     return model
 
 
-def fit_private_data(documents: DataFrame, sample: int = 8000, windows: int = 3000) -> Tagger | None:
-    """A tagger trained on the patterns' spans in about ``sample`` random documents.
+def fit_private_data(documents: DataFrame, windows: int = 3000) -> Tagger | None:
+    """A tagger trained on the patterns' spans in the documents; None if these have no such span.
 
-    Only regions around them reach the driver, about ``windows`` at most.
+    Regions with and without spans are drawn separately from all documents, about ``windows`` / 2 of
+    each at most, so that spans that are rare among other numbers are learned as well. Only these
+    regions reach the driver.
     """
-    total = documents.count()
-    if not total:
-        return None
-
-    def regions_of(texts: list[str | None]):
-        random = np.random.default_rng(len(texts))
-        for text in texts:
-            found = training_windows(text or "", random)
-            yield ([{"text": t, "spans": [s._asdict() for s in spans]} for t, spans in found],)
-
-    drawn = add_columns(
-        documents.select("text").filter(F.rand(23) < sample / total),
-        "examples array<struct<text: string, spans: array<struct<kind: string, start: int, end: int>>>>",
-        regions_of, "text", drop=("text",)).select(F.explode("examples").alias("e")).filter("length(e.text) < 1000")
-    rows = drawn.orderBy(F.xxhash64("e.text")).limit(windows).collect()
+    texts = documents.select("text").filter(F.col("text").rlike(SIGNS.pattern))
+
+    def draw(labelled: bool) -> DataFrame:
+        def regions_of(texts: list[str]):
+            random = np.random.default_rng(len(texts))
+            for text in texts:
+                found = training_windows(text, random, labelled=labelled)
+                yield ([{"text": t, "spans": [s._asdict() for s in spans]} for t, spans in found],)
+
+        drawn = add_columns(
+            texts, "examples array<struct<text: string, spans: array<struct<kind: string, start: int, end: int>>>>",
+            regions_of, "text", drop=("text",)).select(F.explode("examples").alias("e"))
+        if labelled:  # an address can begin outside of its region
+            drawn = drawn.filter("size(e.spans) > 0")
+        return drawn.filter("length(e.text) < 1000").orderBy(F.xxhash64("e.text")).limit(windows // 2)
+
+    rows = draw(True).union(draw(False)).collect()
     return fit_tagger([(r.e.text, [Span(*s) for s in r.e.spans]) for r in rows])
 
 
