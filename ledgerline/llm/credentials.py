@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import tiktoken
@@ -32,9 +33,12 @@ UNBROKEN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 DIGEST = re.compile(
     r"(?:[0-9A-Fa-f]{32}|[0-9A-Fa-f]{40}|[0-9A-Fa-f]{56}|[0-9A-Fa-f]{64}|[0-9A-Fa-f]{96}"
     r"|[0-9A-Fa-f]{128}|[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12})")
-#: Names and paths: words or numbers, joined by capitals or by signs.
+#: Numbers, also with signs between them, as in dates and order numbers.
+NUMBER = re.compile(r"[0-9_/+=-]+")
+#: What names and paths look like: words or numbers, joined by capitals or by signs. Random strings can, too.
 IDENTIFIER = re.compile(
     r"[_/+=-]*+(?:(?:[A-Z]?[a-z]{2,15}+|[A-Z]{2,15}+|[0-9]++)[_/+=-]*+)++")
+PART = re.compile(r"[A-Za-z0-9]+")
 #: GPT-2's split pattern, which the vocabulary expects.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -51,23 +55,61 @@ def characters_per_token(text: str, vocabulary: str) -> float:
     return len(text) / len(_encoding(vocabulary).encode_ordinary(text))
 
 
+def _is_random(text: str, vocabulary: str, most: float) -> bool:
+    """Whether a string needs many tokens and is no digest, number or name.
+
+    In what looks like a name, the signs between words are no sign of randomness: only the tokens
+    of its parts count, and parts of one token are words.
+    """
+    if DIGEST.fullmatch(text) or NUMBER.fullmatch(text) or characters_per_token(text, vocabulary) > most:
+        return False
+    if not IDENTIFIER.fullmatch(text):
+        return True
+    parts = PART.findall(text)
+    tokens = [len(_encoding(vocabulary).encode_ordinary(part)) for part in parts]
+    return max(tokens) > 1 and sum(map(len, parts)) <= most * sum(tokens)
+
+
+def _random_stretches(text: str, vocabulary: str, most: float) -> Iterator[tuple[int, int]]:
+    """Start and end of the longest stretches between signs that have no ordinary word in them.
+
+    Parts of up to three characters can be in a stretch, but not at its ends.
+    """
+    start = end = None
+    for m in PART.finditer(text):
+        tokens = len(_encoding(vocabulary).encode_ordinary(m[0]))
+        if tokens > 1 and len(m[0]) <= most * tokens and not m[0].isdigit():
+            start, end = m.start() if start is None else start, m.end()
+        elif len(m[0]) > 3 and start is not None:
+            yield start, end
+            start = None
+    if start is not None:
+        yield start, end
+
+
 def find_secrets(text: str, vocabulary: str, most: float = 2.0) -> list[Span]:
     """Secrets in ``text`` by start, then kind; spans of different kinds may overlap.
 
     An assigned value needs 8 characters. An unbroken string of 20 or more characters is
     ``random`` if its tokens have ``most`` characters or fewer on average, unless it is a digest,
-    an identifier or part of a span of another kind.
+    a number, a name or part of a span of another kind. If the whole string isn't, the same holds
+    for each stretch of it between signs, such as a key after a path.
     """
     found = [Span("assign", *m.span()) for m in ASSIGNED.finditer(text) if len(m[1]) >= 8]
     found += [Span("access", *m.span()) for m in ACCESS_KEY.finditer(text)]
     found += [Span("hex", *m.span()) for m in HEX.finditer(text)]
+    fixed = list(found)
+
+    def is_free(start: int, end: int) -> bool:
+        return not any(s.start < end and start < s.end for s in fixed)
+
     for m in UNBROKEN.finditer(text):
-        if DIGEST.fullmatch(m[0]) or IDENTIFIER.fullmatch(m[0]):
-            continue
-        if any(start < m.end() and m.start() < end for _, start, end in found):
-            continue
-        if characters_per_token(m[0], vocabulary) <= most:
+        if is_free(*m.span()) and _is_random(m[0], vocabulary, most):
             found.append(Span("random", *m.span()))
+        elif not DIGEST.fullmatch(m[0]):
+            for a, b in _random_stretches(m[0], vocabulary, most):
+                if b - a >= 20 and is_free(m.start() + a, m.start() + b) and _is_random(m[0][a:b], vocabulary, most):
+                    found.append(Span("random", m.start() + a, m.start() + b))
     return sorted(found, key=lambda s: (s.start, KINDS.index(s.kind)))
 
 
