@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.languages import UNDETERMINED, fit_languages, predict_languages
+from ledgerline.llm.languages import fit_languages, predict_languages
 from ledgerline.llm.packing import pack_documents
 from ledgerline.llm.private_data import fit_private_data, mask_private_data
 from ledgerline.llm.simhash import drop_near_duplicates
@@ -17,10 +17,14 @@ from ledgerline.sources.tables import new_run_dir, table_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Set ``lang`` to the language of the text; documents without a letter have none and go."""
-    predicted = predict_languages(docs, fit_languages(docs))
-    return predicted.filter(F.col("lang_pred") != UNDETERMINED).withColumn(
-        "lang", F.col("lang_pred")).select(docs.columns)
+    """Set ``lang`` to the language of the text; documents without a letter have none and go.
+
+    If no document with text has a ``lang`` to learn from, all keep theirs as it is.
+    """
+    model, lettered = fit_languages(docs), docs.filter(F.col("text").rlike(r"\p{L}"))
+    if model is None:
+        return lettered
+    return predict_languages(lettered, model).withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
