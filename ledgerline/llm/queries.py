@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.llm.alignment import align_tokens, digest_groups, score_links
 from ledgerline.llm.archives import read_archives, write_archives
 from ledgerline.llm.credentials import scan_secrets
 from ledgerline.llm.encoding import decode_documents, encode_documents
@@ -84,3 +85,10 @@ def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest vectors to each one whose vec_id is divisible by 100."""
     vectors = _table(spark, folder, "embeddings")
     return nearest_vectors(vectors, vectors.filter("vec_id % 100 = 0"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers' tokens line up in every document, and how usual their links are."""
+    aligned = align_tokens(_table(spark, folder, "documents"))
+    return digest_groups(aligned).join(score_links(aligned), "row").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -15,6 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 import regex
+import sentencepiece
 import tiktoken
 
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -59,6 +60,10 @@ class ByteVocabulary:
             return np.array(self._encoding.encode(text, allowed_special="all"), np.int32)
         return np.array(self._encoding.encode_ordinary(text), np.int32)
 
+    def encode_plain(self, text: str) -> np.ndarray:
+        """The ids of ``text``, in which written special tokens are text like any other."""
+        return self._encoding.encode_to_numpy(text, disallowed_special=()).astype(np.int32)
+
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.tokens.__getitem__, ids)).decode("utf-8", "replace")
 
@@ -108,6 +113,40 @@ class WordVocabulary(dict):
         return b"".join(map(self.__getitem__, words))
 
 
+class PieceVocabulary:
+    """A ``sentencepiece`` vocabulary of pieces, which writes a space before each text."""
+
+    SPACE = "\u2581"
+
+    def __init__(self, path: str):
+        self._model = model = sentencepiece.SentencePieceProcessor(model_file=path)
+        pieces = [model.id_to_piece(i) for i in range(model.vocab_size())]
+        self.tokens = [
+            bytes([int(piece[1:-1], 16)]) if model.is_byte(i) else piece.replace(self.SPACE, " ").encode()
+            for i, piece in enumerate(pieces)]
+        self.sizes = np.array([len(token) for token in self.tokens])
+        #: Neighbouring characters that some piece holds; only between these can tokens be merged.
+        self._inside = {piece[i:i + 2] for piece in pieces for i in range(len(piece) - 1)}
+
+    def encode(self, text: str) -> np.ndarray:
+        """The ids of a space and ``text``."""
+        return np.array(self._model.encode(text, num_threads=1), np.int32)
+
+    def encode_rest(self, text: str) -> np.ndarray:
+        """The ids of a text from a place on where ``may_part`` holds, without a space before it."""
+        # A line break is written as a byte and never merged; it and the space before it go again.
+        return self.encode("\n" + text)[2:]
+
+    def may_part(self, before: str, after: str) -> bool:
+        """Whether text between these two characters can be parted without changing its tokens."""
+        return (before + after).replace(" ", self.SPACE) not in self._inside
+
+
+@lru_cache(maxsize=2)
+def piece_vocabulary(path: str) -> PieceVocabulary:
+    return PieceVocabulary(path)
+
+
 @lru_cache(maxsize=2)
 def byte_vocabulary(path: str) -> ByteVocabulary:
     return ByteVocabulary(path)
