@@ -16,6 +16,8 @@ from ledgerline.llm.credentials import scan_secrets
 from ledgerline.llm.encoding import decode_documents, encode_documents
 from ledgerline.llm.languages import identify_languages
 from ledgerline.llm.lattice import near_duplicate_vectors
+from ledgerline.llm.lines import drop_repeated_lines
+from ledgerline.llm.middles import move_middles, restore_texts
 from ledgerline.llm.neighbours import nearest_vectors
 from ledgerline.llm.packing import pack_documents
 from ledgerline.llm.private_data import find_private_data, fit_private_data
@@ -92,3 +94,16 @@ def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
     aligned = align_tokens(_table(spark, folder, "documents"))
     return digest_groups(aligned).join(score_links(aligned), "row").select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def unrepeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that it shares with others, as a digest."""
+    return drop_repeated_lines(_table(spark, folder, "documents")).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def moved_middles(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document arranged for fill-in-the-middle training, and put back in order."""
+    return restore_texts(move_middles(_table(spark, folder, "documents"))).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2("text", 256).alias("restored_sha256"))
