@@ -9,11 +9,11 @@ variant and meets in an equality join, where its whole distance is checked.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.batches import add_columns
 from ledgerline.operators.components import linked_components
 from ledgerline.sources.tables import shared_dir
 
@@ -43,14 +43,9 @@ def text_fingerprint(text: str | None, words: int = 3) -> int:
     return int(np.packbits(2 * counts > len(hashes), bitorder="little").view("<i8")[0])
 
 
-def fingerprint(text: str, words: int = 3) -> Column:
-    """A column with the fingerprint of the text column ``text``."""
-
-    @F.pandas_udf("long")
-    def of(texts: pd.Series) -> pd.Series:
-        return pd.Series([text_fingerprint(t, words) for t in texts], dtype="int64")
-
-    return of(F.col(text))
+def with_fingerprint(documents: DataFrame, name: str, words: int = 3) -> DataFrame:
+    """``documents`` with the fingerprint of the column ``text`` as the column ``name``."""
+    return add_columns(documents, f"`{name}` long", lambda texts: ((text_fingerprint(t, words),) for t in texts), "text")
 
 
 def close_pairs(fingerprints: DataFrame, distance: int = 3) -> DataFrame:
@@ -87,7 +82,7 @@ def close_pairs(fingerprints: DataFrame, distance: int = 3) -> DataFrame:
 def _groups(documents: DataFrame, words: int, distance: int) -> DataFrame:
     """doc_id, fingerprint, component_id and root, a fingerprint that names the group."""
     shared_dir(documents.sparkSession)
-    marked = documents.select("doc_id", fingerprint("text", words).alias("fingerprint")).checkpoint()
+    marked = with_fingerprint(documents.select("doc_id", "text"), "fingerprint", words).drop("text").checkpoint()
     distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first")).checkpoint()
     linked = linked_components(close_pairs(distinct, distance))
     rooted = distinct.join(linked, F.col("fingerprint") == F.col("node"), "left").select(
@@ -113,12 +108,23 @@ def drop_near_duplicates(documents: DataFrame, words: int = 3, distance: int = 3
     If several rows hold that doc_id, one of those with the least fingerprint stays. Documents
     without doc_id are grouped by their texts like any other.
     """
-    kept = _groups(documents, words, distance).groupBy("root").agg(
+    groups = _groups(documents, words, distance).checkpoint()
+    kept = groups.groupBy("root").agg(
         F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "fingerprint")).alias("x")
     ).select(F.col("x.doc_id").alias("kept_id"), F.col("x.fingerprint").alias("kept_fingerprint"))
-    marked = documents.withColumn("_fingerprint", fingerprint("text", words))
-    return marked.join(
-        kept,
-        F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("_fingerprint") == F.col("kept_fingerprint")),
-        "left_semi",
-    ).dropDuplicates(["doc_id", "_fingerprint"]).drop("_fingerprint")
+    shared = groups.groupBy(F.col("doc_id").alias("shared_id")).count().filter(
+        "count > 1 or shared_id is null").select("shared_id").checkpoint()
+    # Only the ids are kept in memory; the texts stream past them, unsorted.
+    alone = kept.join(shared, kept["kept_id"] == shared["shared_id"], "left_anti").hint("shuffle_hash")
+    single = documents.join(alone, documents["doc_id"] == alone["kept_id"], "left_semi")
+    if shared.isEmpty():
+        return single
+    # An id of several rows doesn't say which one stays, so their texts are looked at again.
+    name = "fingerprint"
+    while name in documents.columns:
+        name += "_"
+    several = with_fingerprint(
+        documents.join(shared, documents["doc_id"].eqNullSafe(shared["shared_id"]), "left_semi"), name, words)
+    return single.unionByName(several.join(
+        kept, several["doc_id"].eqNullSafe(kept["kept_id"]) & (several[name] == kept["kept_fingerprint"]), "left_semi",
+    ).dropDuplicates(["doc_id", name]).drop(name))

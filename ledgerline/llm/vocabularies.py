@@ -80,7 +80,7 @@ class WordVocabulary(dict):
     #: Python parts words at these control characters too, the vocabulary doesn't.
     CONTROLS = re.compile("[\x1c-\x1f]")
 
-    def __init__(self, path: str, most: int = 500_000):
+    def __init__(self, path: str, most: int = 50_000):
         super().__init__()
         ranks, self.special = _load(path, "</w>")
         self.most = most

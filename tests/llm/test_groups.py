@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline.llm.archives import parse_record, read_archives, read_frames, record, write_archive, write_archives
 from ledgerline.llm.lattice import near_duplicate_vectors, nearest_point
@@ -29,7 +30,7 @@ def test_fingerprints_pair_up_to_the_distance(spark):
 def test_one_document_of_each_group_stays(spark):
     text = " ".join(random.Random(2).choices("red green blue black white grey pink".split(), k=300))
     rows = [(5, text, 1), (3, text.upper(), 1), (9, text + " end", 1), (1, None, 1), (2, "\n ", 1), (4, "one two", 1), (4, "one two", 1)]
-    frame = spark.createDataFrame(rows, "doc_id long, text string, fingerprint int")
+    frame = spark.createDataFrame(rows, "doc_id long, text string, kept_id int").withColumn("fingerprint", F.lit(1))
     close = (text_fingerprint(text) ^ text_fingerprint(text + " end")).bit_count() <= 3
     got = {(r.doc_id, r.component_id) for r in near_duplicate_groups(frame).collect()}
     assert got == {(5, 3), (3, 3), (9, 3 if close else 9), (1, 1), (2, 1), (4, 4)}
