@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache, reduce
+from hashlib import sha256
 from typing import NamedTuple
 
 import numpy as np
@@ -22,8 +23,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.batches import ROWS, tokenizer_file
-from ledgerline.llm.spans import sha256
+from ledgerline.llm.batches import ROWS, small_batches, tokenizer_file
 from ledgerline.llm.vocabularies import byte_vocabulary, piece_vocabulary
 from ledgerline.sources.tables import new_run_dir
 
@@ -55,6 +55,9 @@ class Fragment(NamedTuple):
     exact: bool  # whether the tokens spell the text
 
 
+NO_TOKENS = Fragment(*[NOTHING] * 5, True)
+
+
 def compose(left: Fragment, right: Fragment) -> Fragment:
     """The fragment of both stretches; ``right`` follows ``left``."""
     after = left.shared[-1] if len(left.shared) else -1
@@ -76,20 +79,18 @@ class Aligner:
     def fragment(self, a_text: str, a_start: int, b_text: str, b_start: int) -> Fragment:
         """The fragment of a stretch; each vocabulary has its own part of the text to read."""
         a_ids = self.a.encode_plain(a_text if a_start else " " + a_text)
-        b_ids = self.b.encode_rest(b_text) if b_start else self.b.encode(b_text)
+        b_ids = self.b.encode(b_text if b_start else " " + b_text)
+        if b_ids is None:
+            return NO_TOKENS._replace(exact=False)
         a_ends = a_start + np.cumsum(self.a.sizes[a_ids])
         b_ends = b_start + np.cumsum(self.b.sizes[b_ids])
-        spelt = b"".join(map(self.b.tokens.__getitem__, b_ids.tolist()))
-        exact = spelt == (b_text if b_start else " " + b_text).encode()
         first = min(a_start, b_start)
         marks = np.zeros(max([first, *a_ends[-1:], *b_ends[-1:]]) - first + 1, bool)
         marks[a_ends - first] = True
-        return Fragment(a_ids, a_ends, b_ids, b_ends, b_ends[marks[b_ends - first]], exact)
+        return Fragment(a_ids, a_ends, b_ids, b_ends, b_ends[marks[b_ends - first]], True)
 
     def text(self, text: str | None) -> Fragment:
-        if not text:
-            return Fragment(NOTHING, NOTHING, NOTHING, NOTHING, NOTHING, True)
-        return self.fragment(text, 0, text, 0)
+        return self.fragment(text, 0, text, 0) if text else NO_TOKENS
 
     def ranges(self, text: str, size: int) -> Iterator[tuple[int, str, int, str, int]]:
         """number, a_text, a_start, b_text and b_start of each range of about ``size`` characters.
@@ -156,13 +157,20 @@ def _slices(batches: Iterator[pa.RecordBatch], names: str) -> Iterator[list[tupl
                              for n in names.split())))
 
 
+def _lists(rows: tuple[np.ndarray, ...], kind: pa.DataType) -> pa.Array:
+    """Numpy arrays as one column of lists."""
+    ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
+    return pa.ListArray.from_arrays(ends, pa.array(np.concatenate([NOTHING, *rows]), kind, safe=False))
+
+
 def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
     """Rows as an Arrow batch of the columns in ``schema``."""
     kinds = {"long": pa.int64(), "int": pa.int32(), "string": pa.string(), "boolean": pa.bool_()}
     names, types = zip(*(field.split() for field in schema.split(", ")))
-    types = [pa.list_(kinds[t[6:-1]]) if t.startswith("array<") else kinds[t] for t in types]
     columns = list(zip(*rows)) or [()] * len(names)
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=list(names))
+    return pa.RecordBatch.from_arrays(
+        [_lists(c, kinds[t[6:-1]]) if t.startswith("array<") else pa.array(c, kinds[t]) for c, t in zip(columns, types)],
+        names=list(names))
 
 
 def _compose_long(texts: DataFrame, files: tuple[str, str], size: int) -> DataFrame:
@@ -212,7 +220,7 @@ def align_tokens(documents: DataFrame, a: str | None = None, b: str | None = Non
     files = a or tokenizer_file("byte_bpe_50k.json"), b or tokenizer_file("piece_bpe_32k.model")
     number = F.monotonically_increasing_id() * 2
     long = F.coalesce(F.length("text") > size, F.lit(False))
-    texts = documents.select(F.col("doc_id").cast("long"), "text")
+    texts = small_batches(documents).select(F.col("doc_id").cast("long"), "text")
 
     def align(batches):
         for rows in _slices(batches, "row doc_id text"):
@@ -313,25 +321,24 @@ def score_links(aligned: DataFrame, a: str | None = None, b: str | None = None,
         F.max("n_links").alias("n_links"), F.sum("n_best").alias("n_best"), F.sum("count_sum").alias("count_sum"))
 
 
-class _Written(dict):
-    """An id and the sign after it, by three times the id plus the sign's place."""
-
-    def __missing__(self, code: int) -> str:
-        self[code] = written = f"{code // 3}{',|;'[code % 3]}"
-        return written
-
-
-def written_groups(a_ids: np.ndarray, b_ids: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarray,
-                   written: _Written) -> str:
+def written_groups(a_ids: np.ndarray, b_ids: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarray) -> bytes:
     """The groups as ``a1,a2|b1;a3|b2,b3``: the ids in each vocabulary, in order."""
     a_last, b_last = np.cumsum(a_sizes), np.cumsum(b_sizes)
-    codes = np.empty(len(a_ids) + len(b_ids), np.int64)
-    a_codes, b_codes = 3 * a_ids.astype(np.int64), 3 * b_ids.astype(np.int64)
-    a_codes[a_last - 1] += 1
-    b_codes[b_last - 1] += 2
-    codes[np.arange(len(a_ids)) + np.repeat(b_last - b_sizes, a_sizes)] = a_codes
-    codes[np.arange(len(b_ids)) + np.repeat(a_last, b_sizes)] = b_codes
-    return "".join(map(written.__getitem__, codes.tolist()))[:-1]
+    a_at = np.arange(len(a_ids)) + np.repeat(b_last - b_sizes, a_sizes)
+    b_at = np.arange(len(b_ids)) + np.repeat(a_last, b_sizes)
+    ids, signs = np.empty(len(a_ids) + len(b_ids), np.int32), np.full(len(a_ids) + len(b_ids), ord(","), np.uint8)
+    ids[a_at], ids[b_at] = a_ids, b_ids
+    signs[a_at[a_last - 1]], signs[b_at[b_last - 1]] = ord("|"), ord(";")
+    digits = np.searchsorted(10 ** np.arange(1, 10), ids, "right") + 1
+    ends = np.cumsum(digits + 1)
+    text = np.empty(ends[-1], np.uint8)
+    text[ends - 1] = signs
+    place = 2  # from the end of each id and the sign after it
+    while len(ids):
+        text[ends - place] = ord("0") + ids % 10
+        more = digits >= place
+        ids, digits, ends, place = ids[more] // 10, digits[more], ends[more], place + 1
+    return text[:-1].tobytes()
 
 
 def digest_groups(aligned: DataFrame) -> DataFrame:
@@ -342,10 +349,9 @@ def digest_groups(aligned: DataFrame) -> DataFrame:
     schema = "row long, doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string"
 
     def digest(batches):
-        written = _Written()
         for rows in _slices(batches, "row doc_id a_ids b_ids a_sizes b_sizes"):
             yield _batch([(row, doc_id, len(ids[0]), len(ids[1]), len(ids[2]),
-                           sha256(written_groups(*ids, written)) if len(ids[0]) else "")
+                           sha256(written_groups(*ids)).hexdigest() if len(ids[0]) else "")
                           for row, doc_id, *ids in rows], schema)
 
     return aligned.mapInArrow(digest, schema)

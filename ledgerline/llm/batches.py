@@ -19,6 +19,17 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def small_batches(frame: DataFrame) -> DataFrame:
+    """``frame``, of which Spark hands at most 1,000 rows to Python at a time in this session.
+
+    Texts and their tokens are long; Spark's usual 10,000 rows of them take hundreds of megabytes.
+    """
+    setting, most = "spark.sql.execution.arrow.maxRecordsPerBatch", 1000
+    if not 0 < int(frame.sparkSession.conf.get(setting)) <= most:
+        frame.sparkSession.conf.set(setting, str(most))
+    return frame
+
+
 def _values(column: pa.Array) -> list:
     """The values as Python objects; lists of whole numbers go through numpy, which is far faster."""
     kind = column.type
@@ -52,4 +63,4 @@ def add_columns(frame: DataFrame, schema: str, function: Callable[..., Iterable[
                     names=names + new.names,
                 )
 
-    return frame.mapInArrow(run, T.StructType(kept + new.fields))
+    return small_batches(frame).mapInArrow(run, T.StructType(kept + new.fields))

@@ -71,8 +71,8 @@ class ByteVocabulary:
 class WordVocabulary(dict):
     """A vocabulary of lower-case words without white space; ids of words seen are kept.
 
-    The dictionary holds the ids of words as little-endian 32-bit numbers. It is emptied when it
-    has ``most`` words, which bounds its memory and changes no result.
+    The dictionary holds the ids of the first ``most`` words as little-endian 32-bit numbers; what
+    it holds changes no result.
     """
 
     #: A letter run, a digit, or a run of other signs; English endings stand alone.
@@ -80,7 +80,7 @@ class WordVocabulary(dict):
     #: Python parts words at these control characters too, the vocabulary doesn't.
     CONTROLS = re.compile("[\x1c-\x1f]")
 
-    def __init__(self, path: str, most: int = 50_000):
+    def __init__(self, path: str, most: int = 100_000):
         super().__init__()
         ranks, self.special = _load(path, "</w>")
         self.most = most
@@ -101,9 +101,7 @@ class WordVocabulary(dict):
         else:
             ids = self._ids(word)
         found = array("I", ids).tobytes()
-        if len(word) <= 40:
-            if len(self) >= self.most:
-                self.clear()
+        if len(word) <= 40 and len(self) < self.most:
             self[word] = found
         return found
 
@@ -114,7 +112,7 @@ class WordVocabulary(dict):
 
 
 class PieceVocabulary:
-    """A ``sentencepiece`` vocabulary of pieces, which writes a space before each text."""
+    """A ``sentencepiece`` vocabulary of pieces, of which some stand for single bytes."""
 
     SPACE = "\u2581"
 
@@ -126,20 +124,19 @@ class PieceVocabulary:
             for i, piece in enumerate(pieces)]
         self.sizes = np.array([len(token) for token in self.tokens])
         #: Neighbouring characters that some piece holds; only between these can tokens be merged.
-        self._inside = {piece[i:i + 2] for piece in pieces for i in range(len(piece) - 1)}
+        self._inside = {piece[i:i + 2].replace(self.SPACE, " ") for piece in pieces for i in range(len(piece) - 1)}
 
-    def encode(self, text: str) -> np.ndarray:
-        """The ids of a space and ``text``."""
-        return np.array(self._model.encode(text, num_threads=1), np.int32)
-
-    def encode_rest(self, text: str) -> np.ndarray:
-        """The ids of a text from a place on where ``may_part`` holds, without a space before it."""
-        # A line break is written as a byte and never merged; it and the space before it go again.
-        return self.encode("\n" + text)[2:]
+    def encode(self, text: str) -> np.ndarray | None:
+        """The ids of ``text``, or None if they would stand for another text."""
+        # The model writes a space before each text. A line break after it is a byte of its own, so
+        # both can be taken away again.
+        ids = self._model.encode("\n" + text, num_threads=1)[2:]
+        exact = b"".join(map(self.tokens.__getitem__, ids)) == text.encode()
+        return np.array(ids, np.int32) if exact else None
 
     def may_part(self, before: str, after: str) -> bool:
         """Whether text between these two characters can be parted without changing its tokens."""
-        return (before + after).replace(" ", self.SPACE) not in self._inside
+        return before + after not in self._inside
 
 
 @lru_cache(maxsize=2)
