@@ -33,7 +33,7 @@ WORD_END = regex.compile(r"(?<=[\p{L}\p{N}])(?=[^\p{L}\p{N}])")
 FAN, LONGEST = 64, 2**31
 NOTHING = np.zeros(0, np.int64)
 
-ALIGNED = "row long, doc_id long, a_ids array<int>, b_ids array<int>, a_sizes array<int>, b_sizes array<int>"
+ALIGNED = "row long, doc_id long, a_tokens array<int>, b_tokens array<int>"
 PIECES = "row long, doc_id long, part int, a_text string, a_start long, b_text string, b_start long"
 FRAGMENTS = ("row long, doc_id long, part int, a_ids array<int>, a_ends array<long>, b_ids array<int>, "
              "b_ends array<long>, shared array<long>, exact boolean")
@@ -114,11 +114,12 @@ class Aligner:
             b_bytes += len(b_text.encode()) + (number == 0)
             a_from, b_from, number = a_to, b_to, number + 1
 
-    def linked(self, a_ids: np.ndarray, b_ids: np.ndarray) -> np.ndarray:
+    def linked(self, a_tokens: np.ndarray, b_tokens: np.ndarray) -> np.ndarray:
         """Every link as one number: the id in ``a`` times 2**32 plus the id in ``b``.
 
         Two tokens overlap in exactly one of the stretches between neighbouring ends of either.
         """
+        a_ids, b_ids = np.maximum(a_tokens, ~a_tokens), np.maximum(b_tokens, ~b_tokens)
         a_ends, b_ends = np.cumsum(self.a.sizes[a_ids]), np.cumsum(self.b.sizes[b_ids])
         marks = np.zeros(int(a_ends[-1]) + 1 if len(a_ends) else 0, np.int8)
         marks[a_ends] = 1
@@ -133,13 +134,14 @@ def aligner(a: str, b: str) -> Aligner:
     return Aligner(a, b)
 
 
-def _grouped(found: Fragment) -> tuple[np.ndarray, ...]:
-    """a_ids, b_ids, a_sizes and b_sizes of a whole text."""
+def _grouped(found: Fragment) -> tuple[np.ndarray, np.ndarray]:
+    """a_tokens and b_tokens of a whole text: its ids, with ``~id`` for the last of each group."""
     if not found.exact:
-        return (NOTHING,) * 4
-    sizes = (np.diff(np.searchsorted(ends, found.shared, "right"), prepend=0)
-             for ends in (found.a_ends, found.b_ends))
-    return found.a_ids, found.b_ids, *sizes
+        return NOTHING, NOTHING
+    tokens = found.a_ids.copy(), found.b_ids.copy()
+    for ids, ends in zip(tokens, (found.a_ends, found.b_ends)):
+        ids[np.searchsorted(ends, found.shared)] ^= -1
+    return tokens
 
 
 def _arrays(column: pa.Array) -> list[np.ndarray]:
@@ -211,8 +213,8 @@ def align_tokens(documents: DataFrame, a: str | None = None, b: str | None = Non
     """The tokens of every text in two vocabularies, in groups that spell the same bytes.
 
     ``a`` is a ``tokenizers`` JSON file of bytes, ``b`` a ``sentencepiece`` model. Returns row (a
-    number of its own for each row), doc_id, the ids a_ids and b_ids, and a_sizes and b_sizes, the
-    tokens in each group. A text that is null or empty, or that ``b`` can't spell exactly, has
+    number of its own for each row), doc_id, and the ids a_tokens and b_tokens; the last token of
+    each group stands there as ``~id``, which is negative. A text that is null or empty, or that ``b`` can't spell exactly, has
     empty lists. Repeated rows give a row each; columns besides doc_id and text are ignored.
     Texts longer than ``size`` characters are read in ranges of that size. The result is written
     to the shared folder once, because counts and texts are both taken from it.
@@ -235,7 +237,7 @@ def align_tokens(documents: DataFrame, a: str | None = None, b: str | None = Non
 
 
 def count_links(aligned: DataFrame, a: str | None = None, b: str | None = None,
-                held: int = 2_000_000) -> DataFrame:
+                held: int = 500_000) -> DataFrame:
     """link and documents: in how many texts tokens with these two ids are linked.
 
     ``link`` is the id in ``a`` times 2**32 plus the id in ``b``. Each task adds up its texts'
@@ -249,7 +251,7 @@ def count_links(aligned: DataFrame, a: str | None = None, b: str | None = None,
 
     def count(batches):
         links, counts, waiting = [NOTHING], [NOTHING], 0
-        for rows in _slices(batches, "a_ids b_ids"):
+        for rows in _slices(batches, "a_tokens b_tokens"):
             for ids in rows:
                 links.append(np.unique(aligner(*files).linked(*ids)))
                 counts.append(np.ones(len(links[-1]), np.int64))
@@ -262,7 +264,7 @@ def count_links(aligned: DataFrame, a: str | None = None, b: str | None = None,
                 links, counts, waiting = [known[0]], [known[1]], 0
         yield pa.RecordBatch.from_arrays(list(map(pa.array, total(links, counts))), ["link", "documents"])
 
-    return aligned.select("a_ids", "b_ids").mapInArrow(count, "link long, documents long").groupBy("link").agg(
+    return aligned.select("a_tokens", "b_tokens").mapInArrow(count, "link long, documents long").groupBy("link").agg(
         F.sum("documents").alias("documents"))
 
 
@@ -301,7 +303,7 @@ def score_links(aligned: DataFrame, a: str | None = None, b: str | None = None,
 
         def score(batches):
             links, documents, best = known.value
-            for rows in _slices(batches, "row a_ids b_ids"):
+            for rows in _slices(batches, "row a_tokens b_tokens"):
                 each = [aligner(*files).linked(*ids) for _, *ids in rows]
                 every, ends = np.concatenate([NOTHING, *each]), np.cumsum([len(x) for x in each], dtype=np.int64)
                 at = np.searchsorted(links, every)
@@ -311,7 +313,7 @@ def score_links(aligned: DataFrame, a: str | None = None, b: str | None = None,
                     [pa.array([row for row, *_ in rows], pa.int64()), pa.array(np.diff(ends, prepend=0)), *map(pa.array, sums)],
                     ["row", "n_links", "n_best", "count_sum"])
 
-        return aligned.select("row", "a_ids", "b_ids").mapInArrow(
+        return aligned.select("row", "a_tokens", "b_tokens").mapInArrow(
             score, "row long, n_links long, n_best long, count_sum long")
 
     passes = [look_up(low, high) for low, high in zip(cuts, [*cuts[1:], 2**31])]
@@ -321,14 +323,16 @@ def score_links(aligned: DataFrame, a: str | None = None, b: str | None = None,
         F.max("n_links").alias("n_links"), F.sum("n_best").alias("n_best"), F.sum("count_sum").alias("count_sum"))
 
 
-def written_groups(a_ids: np.ndarray, b_ids: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarray) -> bytes:
+def written_groups(a_tokens: np.ndarray, b_tokens: np.ndarray) -> bytes:
     """The groups as ``a1,a2|b1;a3|b2,b3``: the ids in each vocabulary, in order."""
-    a_last, b_last = np.cumsum(a_sizes), np.cumsum(b_sizes)
-    a_at = np.arange(len(a_ids)) + np.repeat(b_last - b_sizes, a_sizes)
-    b_at = np.arange(len(b_ids)) + np.repeat(a_last, b_sizes)
-    ids, signs = np.empty(len(a_ids) + len(b_ids), np.int32), np.full(len(a_ids) + len(b_ids), ord(","), np.uint8)
-    ids[a_at], ids[b_at] = a_ids, b_ids
-    signs[a_at[a_last - 1]], signs[b_at[b_last - 1]] = ord("|"), ord(";")
+    a_last, b_last = np.flatnonzero(a_tokens < 0), np.flatnonzero(b_tokens < 0)
+    # In front of a token stand those of its own vocabulary and, of the other one, whole groups.
+    a_at = np.arange(len(a_tokens)) + np.repeat(np.append(0, b_last[:-1] + 1), np.diff(a_last, prepend=-1))
+    b_at = np.arange(len(b_tokens)) + np.repeat(a_last + 1, np.diff(b_last, prepend=-1))
+    ids, signs = np.empty(len(a_at) + len(b_at), np.int32), np.full(len(a_at) + len(b_at), ord(","), np.uint8)
+    ids[a_at], ids[b_at] = a_tokens, b_tokens
+    ids = np.maximum(ids, ~ids)
+    signs[a_at[a_last]], signs[b_at[b_last]] = ord("|"), ord(";")
     digits = np.searchsorted(10 ** np.arange(1, 10), ids, "right") + 1
     ends = np.cumsum(digits + 1)
     text = np.empty(ends[-1], np.uint8)
@@ -349,9 +353,9 @@ def digest_groups(aligned: DataFrame) -> DataFrame:
     schema = "row long, doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string"
 
     def digest(batches):
-        for rows in _slices(batches, "row doc_id a_ids b_ids a_sizes b_sizes"):
-            yield _batch([(row, doc_id, len(ids[0]), len(ids[1]), len(ids[2]),
-                           sha256(written_groups(*ids)).hexdigest() if len(ids[0]) else "")
-                          for row, doc_id, *ids in rows], schema)
+        for rows in _slices(batches, "row doc_id a_tokens b_tokens"):
+            yield _batch([(row, doc_id, len(a), len(b), int((a < 0).sum()),
+                           sha256(written_groups(a, b)).hexdigest() if len(a) else "")
+                          for row, doc_id, a, b in rows], schema)
 
     return aligned.mapInArrow(digest, schema)
