@@ -27,6 +27,8 @@ from ledgerline.plans import (
     models,
     parsing,
     reports,
+    settlement,
+    workshop,
 )
 from ledgerline.sources.tables import new_run_dir, read_requests, read_shop, table_path
 from ledgerline.streaming import streams
@@ -443,3 +445,19 @@ def customer_statement(spark: SparkSession, root: str) -> DataFrame:
 def material_demand_forecast(spark: SparkSession, root: str, as_of: str = REPORT_INSTANT,
                              weeks: int = 4) -> DataFrame:
     return models.material_demand_forecast(read_shop(spark, root), as_of, weeks)
+
+
+# --- the workshop, settlement and exports -------------------------------------------------
+
+
+def production_queue(spark: SparkSession, root: str) -> DataFrame:
+    return workshop.production_queue(read_shop(spark, root))
+
+
+def allocate_customer_credits(spark: SparkSession, root: str) -> DataFrame:
+    return settlement.allocate_customer_credits(read_shop(spark, root))
+
+
+def export_order_documents(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    folder = out or new_run_dir(spark, "export_order_documents")
+    return workshop.export_order_documents(read_shop(spark, root), folder)

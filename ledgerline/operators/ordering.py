@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.sources.tables import shared_dir
+
 
 def newest_per_key(df: DataFrame, key: str, order_cols: list[str], keep: list[str]) -> DataFrame:
     """The row with the greatest ``order_cols`` tuple per ``key``, columns ``[key] + keep``.
@@ -107,3 +109,49 @@ def count_strictly_worse(df: DataFrame, specs: list[tuple[str, str, bool]],
         )
         df = df.join(per_value, value, "left")
     return df
+
+
+def running(df: DataFrame, key: list[str], order: list[Column], sums: dict[str, str] | None = None,
+            latest: tuple[str, ...] = (), ranges: int | None = None) -> DataFrame:
+    """Running totals and last known values per ``key``, also where one key holds half of all rows.
+
+    For each ``name: value`` in ``sums``, adds ``name``, the sum of ``value`` over the key's
+    earlier rows (0 for its first). In each column of ``latest``, a NULL becomes the last value
+    before it that isn't NULL, if there is one. ``order`` must leave no ties.
+
+    Rows are dealt to tasks by ranges of (key, order), so a large key spans several of them. Each
+    range is summed on its own, and what earlier ranges of the same key hold is added. Only the
+    first key of a range can have begun before it, so these amounts are at most one row per range
+    and go to every task. ``ranges`` is their number; by default Spark chooses it.
+    """
+    sums = sums or {}
+    by = [*[F.col(k).asc() for k in key], *order]
+    laid = df.repartitionByRange(ranges, *by) if ranges else df.repartitionByRange(*by)
+    # Stored, because every later step relies on the same ranges.
+    shared_dir(df.sparkSession)
+    laid = laid.withColumn("_range", F.spark_partition_id()).checkpoint()
+
+    inside = Window.partitionBy(*key, "_range").orderBy(*order)
+    earlier = inside.rowsBetween(Window.unboundedPreceding, -1)
+    known = inside.rowsBetween(Window.unboundedPreceding, 0)
+    found = laid.withColumns(
+        {name: F.coalesce(F.sum(value).over(earlier), F.lit(0)) for name, value in sums.items()}
+        | {name: F.last(name, ignorenulls=True).over(known) for name in latest}
+        | {"_place": F.row_number().over(inside)})
+    whole = found.groupBy(*key, "_range").agg(
+        F.max("_place").alias("_rows"),
+        *[F.sum(value).alias(f"_sum_{name}") for name, value in sums.items()],
+        *[F.max_by(name, "_place").alias(f"_last_{name}") for name in latest])
+    before = Window.partitionBy(*key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = whole.select(
+        *[F.col(k).alias(f"_key_{k}") for k in key], F.col("_range").alias("_into"),
+        F.sum("_rows").over(before).alias("_earlier"),
+        *[F.sum(f"_sum_{name}").over(before).alias(f"_sum_{name}") for name in sums],
+        *[F.last(f"_last_{name}", ignorenulls=True).over(before).alias(f"_last_{name}") for name in latest],
+    ).filter("_earlier > 0")
+    same = F.col("_range") == F.col("_into")
+    for k in key:
+        same &= F.col(k).eqNullSafe(F.col(f"_key_{k}"))
+    return found.join(F.broadcast(carried), same, "left").select(
+        *[F.coalesce(c, f"_last_{c}").alias(c) if c in latest else c for c in df.columns],
+        *[(F.col(name) + F.coalesce(f"_sum_{name}", F.lit(0))).alias(name) for name in sums])

@@ -113,7 +113,7 @@ class Shop:
         """
         return self.replace(**{n: getattr(self, n).filter(c) for n, c in conditions.items()})
 
-    def distinct(self, notes: bool = False) -> "Shop":
+    def distinct(self, notes: bool = False, lines: bool = False) -> "Shop":
         """Collapse identically repeated rows (customers, orders and payments may repeat).
 
         Each table is shuffled once by the key its consumers group or join on, and whole-row
@@ -122,14 +122,16 @@ class Shop:
         or join on the same key adds no exchange; payments are partitioned by ``order_id``
         because every payment total is per order. Whole-row ``distinct`` is a hash aggregate
         on the row (no sort), and filters on any column still reach the scan.
-        Products and order lines have unique keys and are returned as they are. Whole-row
-        comparison needs every column, so the orders' free text is left out unless ``notes``.
+        Products and order lines have unique keys and are returned as they are unless ``lines``.
+        Whole-row comparison needs every column, so the orders' free text is left out unless ``notes``.
         """
         orders = self.orders if notes else self.orders.drop("notes")
         return self.replace(
             customers=self.customers.repartition("customer_id").distinct(),
             orders=orders.repartition("order_id").distinct(),
             payments=self.payments.repartition("order_id").distinct(),
+            order_items=self.order_items.repartition("order_id").distinct() if lines else self.order_items,
+            products=self.products.distinct() if lines else self.products,
         )
 
 
