@@ -16,7 +16,9 @@ reproduces the same keys and an order and its line always agree.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,7 +28,37 @@ from ledgerline.operators.ordering import newest_overall, newest_per_key
 from ledgerline.operators.totals import one_row_per_customer
 from ledgerline.sources.schema import MONEY, REQUEST_TABLES, SHOP_TABLES
 from ledgerline.sources.snapshots import write_tables
-from ledgerline.sources.tables import Shop, shared_dir, table_files, table_path, write_manifest
+from ledgerline.sources.tables import (
+    Shop,
+    data_files,
+    read_files,
+    read_table,
+    shared_dir,
+    stored_path,
+    table_files,
+    table_path,
+    write_manifest,
+)
+
+
+class Edit(NamedTuple):
+    """Stored rows that a job updates or deletes: those whose ``column`` is among ``values``."""
+
+    column: str
+    values: DataFrame
+    #: Gives the rows as they are afterwards, from any part of the table that holds all of them.
+    apply: Callable[[DataFrame], DataFrame]
+
+
+def _without(column: str, gone: DataFrame) -> Edit:
+    """Delete the rows whose ``column`` is in ``gone``."""
+    return Edit(column, gone, lambda rows: rows.join(gone, column, "left_anti"))
+
+
+def _edited(shop: Shop, **edits: Edit) -> tuple[Shop, dict[str, Edit]]:
+    """The shop after some tables' edits, and those edits by stored table name."""
+    changed = {n: _conform(e.apply(getattr(shop, n)), Shop.TABLE_NAMES[n]) for n, e in edits.items()}
+    return shop.replace(**changed), {Shop.TABLE_NAMES[n]: e for n, e in edits.items()}
 
 
 @dataclass(frozen=True)
@@ -37,8 +69,12 @@ class Change:
     result: DataFrame
     rejected: DataFrame | None = None
     changed: tuple[str, ...] = field(default_factory=tuple)
-    #: New rows of the changed tables that only grow, by stored name.
+    #: New rows of the changed tables, by stored name.
     added: dict[str, DataFrame] = field(default_factory=dict)
+    #: What happens to stored rows, by stored name; all other rows stay.
+    edits: dict[str, Edit] = field(default_factory=dict)
+    #: Further tables to write beside the result.
+    records: dict[str, DataFrame] = field(default_factory=dict)
 
 
 def _append(shop: Shop, **rows: DataFrame) -> tuple[Shop, dict[str, DataFrame]]:
@@ -75,6 +111,12 @@ def _rejected(requests: DataFrame, reasons: DataFrame) -> DataFrame:
     return requests.join(reasons.select("seq", "reason"), "seq")
 
 
+def _by_match_key(rows: DataFrame, key: str, *columns: str) -> DataFrame:
+    """Stored rows by ``_k``, the key that ids in requests match; of ids that differ only in case, the least."""
+    least = F.min(F.struct(key, *columns)).alias("_row")
+    return rows.groupBy(id_match_key(key).alias("_k")).agg(least).select("_k", "_row.*")
+
+
 # --- customers ----------------------------------------------------------------------------
 
 
@@ -108,29 +150,38 @@ def mark_known_emails(per_email: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def apply_email_upserts(customers: DataFrame, per_email: DataFrame, nonce: str) -> DataFrame:
-    """The customers table after the summarized upserts: holders of a known email take the
-    last request's name and phone; each unknown email becomes one new customer."""
+def customers_of_new_emails(per_email: DataFrame, nonce: str) -> DataFrame:
+    """One new customer for each summarized email that nobody holds."""
     new_id = derived_uuid(nonce, F.lit("customer"), F.col("email"))
-    inserted = per_email.filter(~F.col("matched")).select(
+    return per_email.filter(~F.col("matched")).select(
         new_id.alias("customer_id"),
         F.col("last.name").alias("name"),
         "email",
         F.col("last.phone").alias("phone"),
         F.col("first_at").alias("created_at"),
     )
+
+
+def update_known_emails(customers: DataFrame, per_email: DataFrame) -> DataFrame:
+    """``customers`` with the last request's name and phone for all holders of its email."""
     updates = per_email.filter(F.col("matched")).select(
         "email", F.lit(True).alias("_hit"), F.col("last.name").alias("_name"),
         F.col("last.phone").alias("_phone"),
     )
-    kept = customers.join(updates, "email", "left").select(
+    return customers.join(updates, "email", "left").select(
         "customer_id",
         F.when(F.col("_hit"), F.col("_name")).otherwise(F.col("name")).alias("name"),
         "email",
         F.when(F.col("_hit"), F.col("_phone")).otherwise(F.col("phone")).alias("phone"),
         "created_at",
     )
-    return _conform(kept.unionByName(inserted), "shop_customers")
+
+
+def apply_email_upserts(customers: DataFrame, per_email: DataFrame, nonce: str) -> DataFrame:
+    """The customers table after the summarized upserts: holders of a known email take the
+    last request's name and phone; each unknown email becomes one new customer."""
+    kept = update_known_emails(customers, per_email)
+    return _conform(kept.unionByName(customers_of_new_emails(per_email, nonce)), "shop_customers")
 
 
 def upsert_customers(shop: Shop, requests: DataFrame, nonce: str | None = None) -> Change:
@@ -148,7 +199,9 @@ def upsert_customers(shop: Shop, requests: DataFrame, nonce: str | None = None)
     holders = s.customers.filter(F.col("email").isNotNull()).select("email", "customer_id")
     per_email = _settled(mark_known_emails(per_email, s.customers))
     new_id = derived_uuid(nonce, F.lit("customer"), F.col("email"))
-    customers = apply_email_upserts(s.customers, per_email, nonce)
+    updates = Edit("email", per_email.filter("matched").select("email"), lambda rows: update_known_emails(rows, per_email))
+    updated, edits = _edited(shop.replace(customers=s.customers), customers=updates)
+    grown, rows = _append(updated, customers=customers_of_new_emails(per_email, nonce))
 
     targets = per_email.select("email", "first_seq", "matched")
     stored_targets = holders.join(targets.filter("matched").select("email"), "email")
@@ -182,7 +235,9 @@ def upsert_customers(shop: Shop, requests: DataFrame, nonce: str | None = None)
         F.when(F.col("email").isNull(), "missing_email").otherwise("missing_name").alias("reason"),
     )
     return Change(
-        shop=shop.replace(customers=customers),
+        shop=grown,
+        added=rows,
+        edits=edits,
         result=accepted.unionByName(rejected_rows),
         rejected=_rejected(requests, reasons),
         changed=("shop_customers",),
@@ -198,8 +253,7 @@ def delete_customers(shop: Shop, requests: DataFrame) -> Change:
     """
     s = shop.distinct()
     taken = requests.filter(F.col("target") == "customer").select("seq", "ref")
-    customers = one_row_per_customer(s.customers).select("customer_id", "name")
-    keyed = customers.withColumn("_k", id_match_key("customer_id"))
+    keyed = _by_match_key(one_row_per_customer(s.customers), "customer_id", "name")
     with_orders = s.orders.select("customer_id").distinct().withColumn("_has_orders", F.lit(True))
     matched = (
         taken.withColumn("_k", id_match_key("ref"))
@@ -223,12 +277,13 @@ def delete_customers(shop: Shop, requests: DataFrame) -> Change:
         F.when(F.col("outcome") != "no_match", F.col("name")).alias("name"),
     )
     gone = decided.filter(F.col("outcome") == "deleted").select("customer_id")
-    remaining = s.customers.join(gone, "customer_id", "left_anti")
+    remaining, edits = _edited(shop.replace(customers=s.customers), customers=_without("customer_id", gone))
     reasons = decided.filter(F.col("outcome") == "rejected").select(
         "seq", F.lit("has_orders").alias("reason")
     )
     return Change(
-        shop=shop.replace(customers=remaining),
+        shop=remaining,
+        edits=edits,
         result=result,
         rejected=_rejected(requests, reasons),
         changed=("shop_customers",),
@@ -287,14 +342,15 @@ def delete_unused_products(shop: Shop, requests: DataFrame) -> Change:
         .agg(F.min("seq").alias("seq"))
     )
     referenced = shop.order_items.select("product_id")
-    doomed = (
+    doomed = _settled(
         shop.products.join(names, "name")
         .join(referenced, "product_id", "left_anti")
         .select("seq", "product_id", "name", "base_price", "material")
     )
-    remaining = shop.products.join(doomed.select("product_id"), "product_id", "left_anti")
+    remaining, edits = _edited(shop, products=_without("product_id", doomed.select("product_id")))
     return Change(
-        shop=shop.replace(products=remaining),
+        shop=remaining,
+        edits=edits,
         result=doomed,
         changed=("shop_products",),
     )
@@ -462,9 +518,8 @@ def add_items_to_latest_order(shop: Shop, requests: DataFrame, nonce: str | None
 
 def _status_requests(s: Shop, requests: DataFrame) -> DataFrame:
     """Status requests matched to stored orders, with each order's status before each request."""
-    stored = s.orders.select(
-        F.col("order_id").alias("stored_id"), F.col("status").alias("stored_status"), "order_date"
-    ).withColumn("_k", id_match_key("stored_id"))
+    stored = _by_match_key(s.orders, "order_id", "status", "order_date").withColumnsRenamed(
+        {"order_id": "stored_id", "status": "stored_status"})
     matched = requests.withColumn("_k", id_match_key("order_id")).join(stored, "_k", "left")
     applied = matched.filter(F.col("new_status").isNotNull() & F.col("stored_id").isNotNull())
     w = Window.partitionBy("stored_id").orderBy("seq")
@@ -498,12 +553,18 @@ def applied_status_updates(shop: Shop, requests: DataFrame) -> DataFrame:
     )
 
 
+def _new_statuses(final: DataFrame) -> Edit:
+    """Give orders the status that ``final`` (order_id, _final) has for them."""
+    return Edit("order_id", final.select("order_id"), lambda rows: rows.join(final, "order_id", "left").withColumn(
+        "status", F.coalesce("_final", "status")))
+
+
 def update_order_status(shop: Shop, requests: DataFrame) -> Change:
     """Apply status requests in ``seq`` order; unknown orders and NULL statuses change nothing.
 
     Requests are grouped by the order they match, so each order's history is one small window.
     """
-    s = shop.distinct(notes=True)
+    s = shop.distinct()
     decided = _settled(_status_requests(s, requests)).withColumn(
         "outcome",
         F.when(F.col("new_status").isNull(), "rejected")
@@ -522,14 +583,13 @@ def update_order_status(shop: Shop, requests: DataFrame) -> Change:
         .groupBy(F.col("stored_id").alias("order_id"))
         .agg(F.max_by("new_status", "seq").alias("_final"))
     )
-    orders = s.orders.join(final, "order_id", "left").withColumn(
-        "status", F.when(F.col("_final").isNotNull(), F.col("_final")).otherwise(F.col("status"))
-    )
+    updated, edits = _edited(shop.distinct(notes=True), orders=_new_statuses(final))
     reasons = decided.filter(F.col("outcome") == "rejected").select(
         "seq", F.lit("missing_status").alias("reason")
     )
     return Change(
-        shop=shop.replace(orders=_conform(orders, "shop_orders")),
+        shop=updated,
+        edits=edits,
         result=result,
         rejected=_rejected(requests, reasons),
         changed=("shop_orders",),
@@ -538,18 +598,15 @@ def update_order_status(shop: Shop, requests: DataFrame) -> Change:
 
 def update_latest_order(shop: Shop) -> Change:
     """Set the newest order overall (ties: greatest id) to IN_PRODUCTION, whatever its status."""
-    s = shop.distinct(notes=True)
-    newest = newest_overall(s.orders, ["order_date", "order_id"]).select(
+    newest = _settled(newest_overall(shop.distinct().orders, ["order_date", "order_id"]).select(
         "order_id", "order_date", F.col("status").alias("old_status")
-    )
-    result = newest.withColumn("new_status", F.lit("IN_PRODUCTION"))
-    flag = newest.select("order_id", F.lit(True).alias("_newest"))
-    orders = s.orders.join(F.broadcast(flag), "order_id", "left").withColumn(
-        "status", F.when(F.col("_newest"), F.lit("IN_PRODUCTION")).otherwise(F.col("status"))
-    )
+    ))
+    updated, edits = _edited(
+        shop.distinct(notes=True), orders=_new_statuses(newest.select("order_id", F.lit("IN_PRODUCTION").alias("_final"))))
     return Change(
-        shop=shop.replace(orders=_conform(orders, "shop_orders")),
-        result=result,
+        shop=updated,
+        edits=edits,
+        result=newest.withColumn("new_status", F.lit("IN_PRODUCTION")),
         changed=("shop_orders",),
     )
 
@@ -563,7 +620,7 @@ def delete_orders_cascade(shop: Shop, requests: DataFrame) -> Change:
     """
     s = shop.distinct()
     taken = requests.filter(F.col("target") == "order").select("seq", "ref")
-    keyed = s.orders.select("order_id").withColumn("_k", id_match_key("order_id"))
+    keyed = _by_match_key(s.orders, "order_id")
     matched = _settled(taken.withColumn("_k", id_match_key("ref")).join(keyed, "_k", "left"))
     first = Window.partitionBy("order_id", F.when(F.col("order_id").isNull(), F.col("seq"))).orderBy("seq")
     decided = matched.withColumn(
@@ -598,12 +655,11 @@ def delete_orders_cascade(shop: Shop, requests: DataFrame) -> Change:
             .alias("payments_deleted"),
         )
     )
+    delete = _without("order_id", gone)
+    remaining, edits = _edited(shop, orders=delete, order_items=delete, payments=delete)
     return Change(
-        shop=shop.replace(
-            orders=shop.orders.join(gone, "order_id", "left_anti"),
-            order_items=shop.order_items.join(gone, "order_id", "left_anti"),
-            payments=shop.payments.join(gone, "order_id", "left_anti"),
-        ),
+        shop=remaining,
+        edits=edits,
         result=result,
         changed=("shop_orders", "shop_order_items", "shop_payments"),
     )
@@ -644,12 +700,7 @@ def record_payments(shop: Shop, requests: DataFrame, nonce: str | None = None) -
     """
     nonce = nonce or new_nonce()
     s = shop.distinct()
-    stored = (
-        s.orders.select(F.col("order_id").alias("_stored"))
-        .withColumn("_k", id_match_key("_stored"))
-        .groupBy("_k")
-        .agg(F.min("_stored").alias("_stored"))
-    )
+    stored = _by_match_key(s.orders, "order_id").withColumnRenamed("order_id", "_stored")
     taken = requests.filter(F.col("order_id").isNotNull())
     matched = with_parsed_amount(
         taken.withColumn("_k", id_match_key("order_id")).join(stored, "_k", "left"),
@@ -693,27 +744,46 @@ def pay_latest_order(shop: Shop, requests: DataFrame, nonce: str | None = None)
     return _payment_change(shop, requests, _settled(decided), nonce)
 
 
+def _rewritten(spark, base: str, name: str, edit: Edit) -> tuple[DataFrame | None, list[str]]:
+    """The edited rows of those files that hold rows to edit (None if there are none), and all other files.
+
+    Only the edited column is read to find the files.
+    """
+    table = read_table(spark, base, name)
+    found = table.select(edit.column, F.col("_metadata.file_path").alias("_file")).join(
+        edit.values.distinct(), edit.column, "left_semi").select("_file").distinct().collect()
+    touched = {stored_path(row["_file"]) for row in found}
+    if not touched:
+        return None, data_files(table)
+    rows = edit.apply(read_files(spark, name, sorted(touched)))
+    return _conform(rows, name), [path for path in data_files(table) if path not in touched]
+
+
 def save_change(spark, change: Change, folder: str, keep_valid: bool = True,
                 base: str | None = None) -> None:
     """Write a change's tables, result and rejected requests under a new ``folder``.
 
-    With ``base``, the folder that the change was made from, ``folder`` reads as a whole shop:
-    tables that only grew are their old files and the new rows, and unchanged ones are the old
-    files, so what is written follows the size of the change. Without it only the changed tables
-    are there, each in full. With ``keep_valid=False`` a batch holding any rejected request is
-    refused as a whole, as a database statement failing a constraint would be; by default the
-    valid requests are kept and the rejected ones are written beside them with their reason.
+    With ``base``, the folder that the change was made from, ``folder`` reads as a whole shop: new
+    rows are written, files that hold updated or deleted rows are written anew, and all other files
+    are listed as they are. So what is written follows the size of the change, the more so if the
+    tables are laid out by key. Without ``base`` only the changed tables are there, each in full. With
+    ``keep_valid=False`` a batch holding any rejected request is refused as a whole, as a database
+    statement failing a constraint would be; by default the valid requests are kept and the rejected
+    ones are written beside them with their reason.
     """
     if not keep_valid and change.rejected is not None and not change.rejected.isEmpty():
         raise ValueError("the batch holds rejected requests")
     tables = {name: change.shop.table(name) for name in change.changed}
     if base is not None:
-        tables |= change.added
         files = {name: table_files(spark, base, name) for name in (*SHOP_TABLES, *REQUEST_TABLES)}
         for name in change.changed:
-            old = files[name] if name in change.added else []
-            files[name] = [*old, table_path(folder, name)]
+            rows = change.added.get(name)
+            if name in change.edits:
+                edited, files[name] = _rewritten(spark, base, name, change.edits[name])
+                if edited is not None:
+                    rows = edited if rows is None else edited.unionByName(rows)
+            tables[name] = rows
+            if rows is not None:
+                files[name] = [*files[name], table_path(folder, name)]
         write_manifest(spark, folder, files)
-    tables["result"] = change.result
-    tables["rejected"] = change.rejected
-    write_tables(spark, folder, tables)
+    write_tables(spark, folder, tables | change.records | {"result": change.result, "rejected": change.rejected})

@@ -64,7 +64,7 @@ def insert_values(spark: SparkSession, root: str) -> DataFrame:
     """Append literal rows to the catalogue (the product the shop adds by hand)."""
     products = read_table(spark, root, "shop_products")
     literal = spark.createDataFrame(
-        [("Glass Champagne Flute (Engraved)", "18.00", "glass", True)],
+        [("Slate Door Sign with House Number", "34.50", "slate", True)],
         "name string, price string, material string, is_customizable boolean",
     ).select(
         derived_uuid("insert_values", F.col("name")).alias("product_id"),
@@ -91,8 +91,7 @@ def write_returning(spark: SparkSession, root: str) -> DataFrame:
     shop = read_shop(spark, root)
     change = changes.add_products(shop, read_requests(spark, root, "product_additions"),
                                   nonce="write_returning")
-    added = change.result.filter(F.col("outcome") == "added").select("product_id")
-    return change.shop.products.join(added, "product_id", "left_semi")
+    return change.added["shop_products"]
 
 
 def insert_parent_child(spark: SparkSession, root: str) -> DataFrame:
@@ -101,9 +100,7 @@ def insert_parent_child(spark: SparkSession, root: str) -> DataFrame:
     shop = read_shop(spark, root)
     change = changes.place_orders(shop, read_requests(spark, root, "order_requests"),
                                   nonce="insert_parent_child")
-    placed = change.result.filter(F.col("outcome") == "placed").select("order_id")
-    orders = change.shop.orders.join(placed, "order_id", "left_semi")
-    items = change.shop.order_items.join(placed, "order_id", "left_semi")
+    orders, items = change.added["shop_orders"], change.added["shop_order_items"]
     return orders.select("order_id", "customer_id").join(
         items.select("order_id", "order_item_id", "product_id"), "order_id"
     )
@@ -116,8 +113,8 @@ def column_defaults(spark: SparkSession, root: str) -> DataFrame:
     change = changes.place_orders(shop, read_requests(spark, root, "order_requests"),
                                   nonce="column_defaults")
     placed = change.result.filter(F.col("outcome") == "placed").select("seq", "order_id")
-    orders = change.shop.orders.join(placed, "order_id").select("seq", "order_id", "status")
-    items = change.shop.order_items.select("order_id", "specs")
+    orders = change.added["shop_orders"].join(placed, "order_id").select("seq", "order_id", "status")
+    items = change.added["shop_order_items"].select("order_id", "specs")
     return orders.join(items, "order_id").select("seq", "status", "specs")
 
 

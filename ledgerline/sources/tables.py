@@ -7,8 +7,10 @@ changing a report's arithmetic.
 
 from __future__ import annotations
 
+import json
 import uuid
 from dataclasses import dataclass, fields
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from ledgerline.sources.schema import REQUEST_TABLES, SHOP_TABLES
 
 
 #: Lists the files of each table in a folder whose tables lie in several folders.
-MANIFEST = "manifest"
+MANIFEST = "manifest.json"
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -42,30 +44,51 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 
 
 def write_manifest(spark: SparkSession, root: str, files: dict[str, list[str]]) -> None:
-    """State which files or folders make up each table read from ``root``."""
-    rows = [(name, path) for name, paths in sorted(files.items()) for path in paths]
-    spark.createDataFrame(rows, "table_name string, path string").coalesce(1).write.mode(
-        "overwrite").parquet(table_path(root, MANIFEST))
+    """State which files or folders make up each table read from ``root``, as one plain file."""
+    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{MANIFEST}")
+    stream = at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(at, True)
+    try:
+        stream.write(bytearray(json.dumps(files, indent=1).encode()))
+    finally:
+        stream.close()
 
 
 def table_files(spark: SparkSession, root: str, name: str) -> list[str]:
     """The files or folders of a table: those in the manifest if ``root`` has one."""
-    manifest = table_path(root, MANIFEST)
+    manifest = f"{root.rstrip('/')}/{MANIFEST}"
     if path_exists(spark, manifest):
-        rows = spark.read.parquet(manifest).filter(F.col("table_name") == name).collect()
-        if rows:
-            return [row["path"] for row in rows]
+        jvm = spark.sparkContext._jvm
+        at = jvm.org.apache.hadoop.fs.Path(manifest)
+        stream = at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(at)
+        try:
+            files = json.loads(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+        if name in files:
+            return files[name]
     return [table_path(root, name)]
 
 
+def stored_path(uri: str) -> str:
+    """A file's path from its URI. Spark writes those of local files with one slash or with three."""
+    return unquote(uri).replace("file:///", "file:/", 1)
+
+
+def data_files(table: DataFrame) -> list[str]:
+    """The single files that a stored table consists of."""
+    return [stored_path(uri) for uri in table.inputFiles()]
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one shop table or request batch with its declared schema."""
+    return read_files(spark, name, table_files(spark, root, name))
+
+
+def read_files(spark: SparkSession, name: str, files: list[str]) -> DataFrame:
+    """Some files of a shop table or request batch, with its declared schema."""
     use_utc(spark)
-    if name in SHOP_TABLES:
-        schema = SHOP_TABLES[name].schema
-    else:
-        schema = REQUEST_TABLES[name]
-    return spark.read.schema(schema).parquet(*table_files(spark, root, name))
+    schema = SHOP_TABLES[name].schema if name in SHOP_TABLES else REQUEST_TABLES[name]
+    return spark.read.schema(schema).parquet(*files)
 
 
 @dataclass(frozen=True)

@@ -19,7 +19,7 @@ def test_insert_values_appends_the_literal_row(spark, data_root):
     assert out.count() == products.count() + 1
     added = out.join(products, "product_id", "left_anti").collect()
     assert [(r.name, str(r.base_price), r.material) for r in added] == [
-        ("Glass Champagne Flute (Engraved)", "18.00", "glass")
+        ("Slate Door Sign with House Number", "34.50", "slate")
     ]
 
 

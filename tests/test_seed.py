@@ -296,11 +296,11 @@ def test_unused_product_delete_returns_rows(spark, seed):
     reqs = requests(spark, "delete_requests", [(1, "product_name", "Logo Keychain", NOW)])
     assert changes.delete_unused_products(seed, reqs).result.count() == 0
     added = changes.add_products(seed, requests(spark, "product_additions", [
-        (1, "Glass Champagne Flute (Engraved)", "18.00", "glass", True, NOW)])).shop
-    reqs = requests(spark, "delete_requests", [(1, "product_name", "Glass Champagne Flute (Engraved)", NOW)])
+        (1, "Slate Door Sign with House Number", "34.50", "slate", True, NOW)])).shop
+    reqs = requests(spark, "delete_requests", [(1, "product_name", "Slate Door Sign with House Number", NOW)])
     deleted = changes.delete_unused_products(added, reqs)
     assert [(r.name, r.base_price) for r in deleted.result.collect()] == [
-        ("Glass Champagne Flute (Engraved)", D("18.00"))]
+        ("Slate Door Sign with House Number", D("34.50"))]
     assert deleted.shop.products.count() == 4
 
 
