@@ -308,6 +308,10 @@ def delete_orders_cascade(spark: SparkSession, root: str, out: str | None = None
     )
 
 
+def merge_duplicate_customers(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _run_change(spark, root, out, "merge_duplicate_customers", identity.merge_duplicate_customers(read_shop(spark, root)))
+
+
 # --- history, estimates, samples and identity ---------------------------------------------
 
 
@@ -386,6 +390,18 @@ def cluster_shop_tables(spark: SparkSession, root: str, out: str | None = None)
     return maintenance.cluster_shop_tables(spark, root, out or new_run_dir(spark, "cluster_shop_tables"))
 
 
+def order_to_cash_flow(spark: SparkSession, root: str, out: str | None = None, amount: str = "30.00",
+                       method: str = "cash") -> DataFrame:
+    return maintenance.order_to_cash_flow(spark, root, out or new_run_dir(spark, "order_to_cash_flow"), amount, method)
+
+
+def compact_shop_tables(spark: SparkSession, root: str, out: str | None = None, target_mb: float = 128) -> DataFrame:
+    """Record payments month by month, then merge the files that this leaves behind."""
+    folder = out or new_run_dir(spark, "compact_shop_tables")
+    last = maintenance.record_monthly_payments(spark, root, f"{folder}/months")
+    return maintenance.compact_shop(spark, last, folder, target_mb)
+
+
 # --- streaming: each runs over the files present now, then returns its current table. ------
 # ``out`` keeps tables and progress: a job given the same folder again goes on where it stopped.
 

@@ -55,7 +55,7 @@ def _without(column: str, gone: DataFrame) -> Edit:
     return Edit(column, gone, lambda rows: rows.join(gone, column, "left_anti"))
 
 
-def _edited(shop: Shop, **edits: Edit) -> tuple[Shop, dict[str, Edit]]:
+def edited(shop: Shop, **edits: Edit) -> tuple[Shop, dict[str, Edit]]:
     """The shop after some tables' edits, and those edits by stored table name."""
     changed = {n: _conform(e.apply(getattr(shop, n)), Shop.TABLE_NAMES[n]) for n, e in edits.items()}
     return shop.replace(**changed), {Shop.TABLE_NAMES[n]: e for n, e in edits.items()}
@@ -95,7 +95,7 @@ def _conform(df: DataFrame, table: str) -> DataFrame:
     )
 
 
-def _settled(decisions: DataFrame) -> DataFrame:
+def settled(decisions: DataFrame) -> DataFrame:
     """Materialize per-request decisions once in the shared checkpoint folder.
 
     Decisions are as large as the request batch, not the tables; the result, the new tables
@@ -197,10 +197,10 @@ def upsert_customers(shop: Shop, requests: DataFrame, nonce: str | None = None)
     valid = requests.filter(F.col("email").isNotNull() & F.col("name").isNotNull())
     per_email = email_upsert_summary(valid)
     holders = s.customers.filter(F.col("email").isNotNull()).select("email", "customer_id")
-    per_email = _settled(mark_known_emails(per_email, s.customers))
+    per_email = settled(mark_known_emails(per_email, s.customers))
     new_id = derived_uuid(nonce, F.lit("customer"), F.col("email"))
     updates = Edit("email", per_email.filter("matched").select("email"), lambda rows: update_known_emails(rows, per_email))
-    updated, edits = _edited(shop.replace(customers=s.customers), customers=updates)
+    updated, edits = edited(shop.replace(customers=s.customers), customers=updates)
     grown, rows = _append(updated, customers=customers_of_new_emails(per_email, nonce))
 
     targets = per_email.select("email", "first_seq", "matched")
@@ -262,7 +262,7 @@ def delete_customers(shop: Shop, requests: DataFrame) -> Change:
     )
     # An unmatched request has no id; its seq keeps it in a window of its own.
     first = Window.partitionBy("customer_id", F.when(F.col("customer_id").isNull(), F.col("seq"))).orderBy("seq")
-    decided = _settled(matched).withColumn("_nth", F.row_number().over(first)).withColumn(
+    decided = settled(matched).withColumn("_nth", F.row_number().over(first)).withColumn(
         "outcome",
         F.when(F.col("customer_id").isNull(), "no_match")
         .when(F.col("_has_orders"), "rejected")
@@ -277,7 +277,7 @@ def delete_customers(shop: Shop, requests: DataFrame) -> Change:
         F.when(F.col("outcome") != "no_match", F.col("name")).alias("name"),
     )
     gone = decided.filter(F.col("outcome") == "deleted").select("customer_id")
-    remaining, edits = _edited(shop.replace(customers=s.customers), customers=_without("customer_id", gone))
+    remaining, edits = edited(shop.replace(customers=s.customers), customers=_without("customer_id", gone))
     reasons = decided.filter(F.col("outcome") == "rejected").select(
         "seq", F.lit("has_orders").alias("reason")
     )
@@ -306,7 +306,7 @@ def add_products(shop: Shop, requests: DataFrame, nonce: str | None = None) -> C
         .when(F.col("_verdict").isin("missing", "unparseable", "overflow"), F.col("_verdict"))
         .when(F.col("_price") < 0, "negative_price")
     )
-    decided = _settled(parsed.withColumn("reason", reason))
+    decided = settled(parsed.withColumn("reason", reason))
     ok = F.col("reason").isNull()
     result = decided.select(
         "seq",
@@ -342,12 +342,12 @@ def delete_unused_products(shop: Shop, requests: DataFrame) -> Change:
         .agg(F.min("seq").alias("seq"))
     )
     referenced = shop.order_items.select("product_id")
-    doomed = _settled(
+    doomed = settled(
         shop.products.join(names, "name")
         .join(referenced, "product_id", "left_anti")
         .select("seq", "product_id", "name", "base_price", "material")
     )
-    remaining, edits = _edited(shop, products=_without("product_id", doomed.select("product_id")))
+    remaining, edits = edited(shop, products=_without("product_id", doomed.select("product_id")))
     return Change(
         shop=remaining,
         edits=edits,
@@ -393,7 +393,7 @@ def place_orders(shop: Shop, requests: DataFrame, nonce: str | None = None) -> C
         .when(F.col("quantity").isNull() | (F.col("quantity") <= 0), "bad_quantity")
         .when(F.col("base_price") < 0, "bad_price")
     )
-    decided = _settled(looked_up.withColumn("reason", reason))
+    decided = settled(looked_up.withColumn("reason", reason))
     ok = F.col("reason").isNull()
     placed = decided.filter(ok).select(
         "seq",
@@ -492,7 +492,7 @@ def add_items_to_latest_order(shop: Shop, requests: DataFrame, nonce: str | None
     products = s.products.select(
         F.col("name").alias("product_name"), "product_id", F.col("base_price").alias("unit_price")
     )
-    lines = _settled(usable.join(target, "email").join(products, "product_name")).select(
+    lines = settled(usable.join(target, "email").join(products, "product_name")).select(
         "seq",
         derived_uuid(nonce, F.lit("order_item"), F.col("seq"), F.col("product_id")).alias(
             "order_item_id"
@@ -565,7 +565,7 @@ def update_order_status(shop: Shop, requests: DataFrame) -> Change:
     Requests are grouped by the order they match, so each order's history is one small window.
     """
     s = shop.distinct()
-    decided = _settled(_status_requests(s, requests)).withColumn(
+    decided = settled(_status_requests(s, requests)).withColumn(
         "outcome",
         F.when(F.col("new_status").isNull(), "rejected")
         .when(F.col("stored_id").isNull(), "no_match")
@@ -583,7 +583,7 @@ def update_order_status(shop: Shop, requests: DataFrame) -> Change:
         .groupBy(F.col("stored_id").alias("order_id"))
         .agg(F.max_by("new_status", "seq").alias("_final"))
     )
-    updated, edits = _edited(shop.distinct(notes=True), orders=_new_statuses(final))
+    updated, edits = edited(shop.distinct(notes=True), orders=_new_statuses(final))
     reasons = decided.filter(F.col("outcome") == "rejected").select(
         "seq", F.lit("missing_status").alias("reason")
     )
@@ -598,10 +598,10 @@ def update_order_status(shop: Shop, requests: DataFrame) -> Change:
 
 def update_latest_order(shop: Shop) -> Change:
     """Set the newest order overall (ties: greatest id) to IN_PRODUCTION, whatever its status."""
-    newest = _settled(newest_overall(shop.distinct().orders, ["order_date", "order_id"]).select(
+    newest = settled(newest_overall(shop.distinct().orders, ["order_date", "order_id"]).select(
         "order_id", "order_date", F.col("status").alias("old_status")
     ))
-    updated, edits = _edited(
+    updated, edits = edited(
         shop.distinct(notes=True), orders=_new_statuses(newest.select("order_id", F.lit("IN_PRODUCTION").alias("_final"))))
     return Change(
         shop=updated,
@@ -621,7 +621,7 @@ def delete_orders_cascade(shop: Shop, requests: DataFrame) -> Change:
     s = shop.distinct()
     taken = requests.filter(F.col("target") == "order").select("seq", "ref")
     keyed = _by_match_key(s.orders, "order_id")
-    matched = _settled(taken.withColumn("_k", id_match_key("ref")).join(keyed, "_k", "left"))
+    matched = settled(taken.withColumn("_k", id_match_key("ref")).join(keyed, "_k", "left"))
     first = Window.partitionBy("order_id", F.when(F.col("order_id").isNull(), F.col("seq"))).orderBy("seq")
     decided = matched.withColumn(
         "outcome",
@@ -656,7 +656,7 @@ def delete_orders_cascade(shop: Shop, requests: DataFrame) -> Change:
         )
     )
     delete = _without("order_id", gone)
-    remaining, edits = _edited(shop, orders=delete, order_items=delete, payments=delete)
+    remaining, edits = edited(shop, orders=delete, order_items=delete, payments=delete)
     return Change(
         shop=remaining,
         edits=edits,
@@ -717,7 +717,7 @@ def record_payments(shop: Shop, requests: DataFrame, nonce: str | None = None) -
         .drop("order_id")
         .withColumnRenamed("_stored", "order_id")
     )
-    return _payment_change(shop, requests, _settled(decided), nonce)
+    return _payment_change(shop, requests, settled(decided), nonce)
 
 
 def pay_latest_order(shop: Shop, requests: DataFrame, nonce: str | None = None) -> Change:
@@ -741,7 +741,7 @@ def pay_latest_order(shop: Shop, requests: DataFrame, nonce: str | None = None)
         )
         .withColumn("reason", F.when(F.col("outcome") == "rejected", F.col("_verdict")))
     )
-    return _payment_change(shop, requests, _settled(decided), nonce)
+    return _payment_change(shop, requests, settled(decided), nonce)
 
 
 def _rewritten(spark, base: str, name: str, edit: Edit) -> tuple[DataFrame | None, list[str]]:

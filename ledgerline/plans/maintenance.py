@@ -8,15 +8,27 @@ rewritten from scratch.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.operators.totals import one_row_per_customer, order_balance_rows
 from ledgerline.plans import changes
-from ledgerline.sources.schema import SHOP_TABLES
+from ledgerline.sources.schema import MONEY_SUM, REQUEST_TABLES, SHOP_TABLES
 from ledgerline.sources.snapshots import commit, is_committed, write_tables
-from ledgerline.sources.tables import Shop, read_requests, read_shop, read_table, table_path
+from ledgerline.sources.tables import (
+    Shop,
+    data_files,
+    read_requests,
+    read_shop,
+    read_table,
+    table_files,
+    table_path,
+    write_manifest,
+)
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -176,6 +188,53 @@ def apply_change_batches(spark: SparkSession, root: str, out_root: str) -> DataF
     return spark.read.parquet(summary_path)
 
 
+# --- the whole flow from customer to payment ----------------------------------------------
+
+
+def order_to_cash_flow(spark: SparkSession, root: str, out_root: str, amount: str = "30.00",
+                       method: str = "cash") -> DataFrame:
+    """Upsert customers, place orders, start their production and book a first payment on each.
+
+    Each of the four steps reads the shop that the one before left and commits its own folder in
+    ``out_root/stages``, with its rejected requests. A stopped flow goes on after the last committed
+    step, with the same new keys, so no request is applied twice. In the end ``out_root`` reads as
+    the whole shop. Returns one row per placed request with what the order owes.
+    """
+    if is_committed(spark, out_root):
+        return spark.read.parquet(table_path(out_root, "result"))
+    nonce = _run_nonce(spark, out_root)
+
+    def step(name: str, base: str, job: Callable[[Shop], changes.Change]) -> str:
+        folder = f"{out_root.rstrip('/')}/stages/{name}"
+        if not is_committed(spark, folder):
+            changes.save_change(spark, job(read_shop(spark, base)), folder, base=base)
+        return folder
+
+    requests = read_requests(spark, root, "order_requests")
+    upserted = step("1_upsert_customers", root, lambda shop: changes.upsert_customers(
+        shop, read_requests(spark, root, "customer_upserts"), nonce=f"{nonce}:upsert_customers"))
+    ordered = step("2_place_orders", upserted, lambda shop: changes.place_orders(
+        shop, requests, nonce=f"{nonce}:place_orders"))
+    placed = spark.read.parquet(table_path(ordered, "result")).filter("outcome = 'placed'").select(
+        "seq", "order_id").join(requests.select("seq", "requested_at"), "seq")
+    started = step("3_start_production", ordered, lambda shop: changes.update_order_status(
+        shop, placed.withColumn("new_status", F.lit("IN_PRODUCTION"))))
+    payments = placed.withColumns({"amount": F.lit(amount), "method": F.lit(method), "paid_at": F.col("requested_at")})
+    paid = step("4_first_payment", started, lambda shop: changes.record_payments(
+        shop, payments, nonce=f"{nonce}:record_payments"))
+
+    shop = read_shop(spark, paid).distinct()
+    orders = shop.orders.join(placed.select("seq", "order_id"), "order_id")
+    balances = order_balance_rows(shop.replace(orders=orders.drop("seq")), restrict=True)
+    customers = one_row_per_customer(shop.customers).select("customer_id", "email", "name")
+    result = balances.join(placed.select("seq", "order_id"), "order_id").join(customers, "customer_id", "left").select(
+        "seq", "order_id", "email", "name", "status", "order_total", "paid_total",
+        (F.col("order_total") - F.col("paid_total")).cast(MONEY_SUM).alias("balance"))
+    write_manifest(spark, out_root, {name: table_files(spark, paid, name) for name in (*SHOP_TABLES, *REQUEST_TABLES)})
+    write_tables(spark, out_root, {"result": result})
+    return spark.read.parquet(table_path(out_root, "result"))
+
+
 # --- clustered layout ---------------------------------------------------------------------
 
 LAYOUT = {
@@ -204,3 +263,91 @@ def cluster_shop_tables(spark: SparkSession, root: str, out_root: str,
         write_tables(spark, out_root, tables)
     rows = [(name, read_table(spark, out_root, name).count()) for name in LAYOUT]
     return spark.createDataFrame(rows, "table_name string, rows bigint")
+
+
+# --- fewer files --------------------------------------------------------------------------
+
+
+def _sizes(spark: SparkSession, files: list[str]) -> list[int]:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    configuration = spark.sparkContext._jsc.hadoopConfiguration()
+    return [path(f).getFileSystem(configuration).getFileStatus(path(f)).getLen() for f in files]
+
+
+def compact_shop(spark: SparkSession, root: str, out_root: str, target_mb: float = 128) -> DataFrame:
+    """Rewrite the shop in ``root`` as few files of about ``target_mb``, with equal content.
+
+    Every change job adds files, and a long chain of them makes reading slow. Rows are laid out by
+    access key, as in :func:`cluster_shop_tables`. ``root`` and the request batches stay where they
+    are. Returns per table its distinct rows and its number of files before and after.
+    """
+    target = target_mb * 2**20
+    before = dict(read_shop(spark, root).items())
+    if not is_committed(spark, out_root):
+        files = {name: table_files(spark, root, name) for name in REQUEST_TABLES}
+        for name, table in before.items():
+            size = sum(_sizes(spark, data_files(table)))
+            # Rows can take more or less room in their new order. Then the real size decides.
+            for attempt in range(2):
+                parts = max(1, round(size / target))
+                path = f"{out_root.rstrip('/')}/{name}-{attempt}"
+                by = [*LAYOUT[name], SHOP_TABLES[name].key]
+                table.repartitionByRange(parts, *by).sortWithinPartitions(*by).write.mode("overwrite").parquet(path)
+                found = _sizes(spark, data_files(spark.read.parquet(path)))
+                size = sum(found)
+                if max(found) <= 2 * target and sum(x < target / 2 for x in found) <= 1:
+                    break
+            files[name] = [path]
+        write_manifest(spark, out_root, files)
+        commit(spark, out_root)
+    after = dict(read_shop(spark, out_root).items())
+    rows = [(name, table.distinct().count(), len(data_files(before[name])), len(data_files(table)))
+            for name, table in after.items()]
+    return spark.createDataFrame(rows, "table_name string, rows bigint, files_before bigint, files_after bigint")
+
+
+def record_monthly_payments(spark: SparkSession, root: str, out_root: str) -> str:
+    """Record the payment requests month by month, each on the shop that the month before left.
+
+    Returns the folder of the last shop. A stopped run goes on after the last month recorded.
+    """
+    requests = read_requests(spark, root, "payment_requests")
+    month = F.date_format("requested_at", "yyyy-MM")
+    nonce, current = _run_nonce(spark, out_root), root
+    for (name,) in sorted(requests.select(month).distinct().collect()):
+        folder = f"{out_root.rstrip('/')}/{name}"
+        if not is_committed(spark, folder):
+            change = changes.record_payments(read_shop(spark, current), requests.filter(month == name), nonce=f"{nonce}:{name}")
+            changes.save_change(spark, change, folder, base=current)
+        current = folder
+    return current
+
+
+# --- tables that join without moving rows -------------------------------------------------
+
+BY_ORDER = ("shop_orders", "shop_order_items", "shop_payments")
+
+
+def bucket_by_order(spark: SparkSession, root: str, out_root: str, buckets: int) -> None:
+    """Write orders, lines and payments in equal buckets of order_id, each sorted by it.
+
+    Joins and totals per order then read matching buckets together, without a shuffle; see
+    :func:`read_buckets`. At scale, choose as many buckets as the largest table has blocks.
+    """
+    for name in BY_ORDER:
+        # The same hash that the tables are declared with, so each bucket is one file.
+        read_table(spark, root, name).repartition(buckets, "order_id").write.bucketBy(buckets, "order_id").sortBy(
+            "order_id").option("path", table_path(out_root, name)).saveAsTable(f"written_{uuid.uuid4().hex}")
+    commit(spark, out_root)
+
+
+def read_buckets(spark: SparkSession, root: str, buckets: int) -> dict[str, DataFrame]:
+    """The tables that :func:`bucket_by_order` wrote to ``root`` with this number of buckets."""
+    found = {}
+    for name in BY_ORDER:
+        table = f"{name}_{uuid.uuid4().hex}"
+        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SHOP_TABLES[name].schema)
+        spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet CLUSTERED BY (order_id) SORTED BY (order_id) "
+                  f"INTO {int(buckets)} BUCKETS LOCATION :path", args={"path": table_path(root, name)})
+        found[name] = spark.table(table)
+    return found
