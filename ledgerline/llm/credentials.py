@@ -17,7 +17,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 
 from ledgerline.llm.batches import add_columns, tokenizer_file
-from ledgerline.llm.spans import Span, printed, sha256
+from ledgerline.llm.spans import Span, outside, printed, sha256
 
 #: Kinds in the order in which spans with one start are listed.
 KINDS = ("assign", "access", "hex", "random")
@@ -98,11 +98,7 @@ def find_secrets(text: str, vocabulary: str, most: float = 2.0) -> list[Span]:
     found = [Span("assign", *m.span()) for m in ASSIGNED.finditer(text) if len(m[1]) >= 8]
     found += [Span("access", *m.span()) for m in ACCESS_KEY.finditer(text)]
     found += [Span("hex", *m.span()) for m in HEX.finditer(text)]
-    fixed = list(found)
-
-    def is_free(start: int, end: int) -> bool:
-        return not any(s.start < end and start < s.end for s in fixed)
-
+    is_free = outside(found)
     for m in UNBROKEN.finditer(text):
         if is_free(*m.span()) and _is_random(m[0], vocabulary, most):
             found.append(Span("random", *m.span()))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.batches import add_columns
-from ledgerline.llm.spans import Span, printed, sha256
+from ledgerline.llm.spans import Span, outside, printed, sha256
 from ledgerline.llm.tagging import Tagger, encode
 
 KINDS = ("email", "ip", "card", "phone")
@@ -249,9 +249,10 @@ def private_spans(texts: list[str | None], model: Tagger | None) -> list[tuple[l
     results = []
     for text, learned in zip(plain, tagged, strict=True):
         good = patterned(text)[0]
+        is_free = outside(good)
         added = [s for s in learned if len(_digits(text[s.start:s.end])) >= LEAST_DIGITS[s.kind]
                  and (s.kind != "email" or "@" in text[s.start:s.end])
-                 and not any(s.start < g.end and g.start < s.end for g in good)]
+                 and is_free(s.start, s.end)]
         results.append((good, added))
     return results
 
