@@ -34,6 +34,7 @@ TOKEN = re.compile(
     re.DOTALL | re.IGNORECASE)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 WORD = re.compile(r"[a-z]+")
+HEADING = re.compile(r"h[1-6](\.|$)")
 
 #: Markup inside a line of text, and elements without content.
 INLINE = frozenset(
@@ -75,6 +76,7 @@ class Part:
 
     The key of a text also has its place (see ``place_in``). ``text`` is None for a slot, that is,
     where pages have different texts. ``pages`` is on how many pages the part was seen, at least.
+    ``length`` and ``linked`` count the characters of its texts on all pages, and those in links.
     """
 
     key: str
@@ -84,6 +86,8 @@ class Part:
     maybe: bool = False
     fixed: bool = False
     pages: int = 1
+    length: int = 0
+    linked: int = 0
 
 
 @lru_cache(maxsize=10_000)
@@ -114,23 +118,30 @@ def parse(html: str) -> Part:
     page, pieces = Part("page"), []
     # Each open element's tag, its part (or the deepest one around it) and place; how many are open by tag.
     stack, opened = [("page", page, "")], Counter()
+    # The link that is open: how many elements are around it, or 0. It ends with the innermost of them.
+    link = linked = 0
 
     def end_text() -> None:
+        nonlocal linked
         if text := " ".join("".join(pieces).split()):
-            stack[-1][1].parts.append(Part("#" + stack[-1][2], text=text))
+            stack[-1][1].parts.append(Part("#" + stack[-1][2], text=text, length=len(text), linked=linked))
         pieces.clear()
+        linked = 0
 
     for m in TOKEN.finditer(html):
         tag = m[3]
         if tag is None:
             if m[0][0] != "<" or m[0] == "<":
                 pieces.append(unescape(m[0]) if "&" in m[0] else m[0])
+                link = link if link <= len(stack) else 0
+                linked += len(pieces[-1].strip()) if link else 0
             continue
         tag = tag.lower()
         if tag == "br":
             pieces.append(" ")
         elif tag in INLINE:
-            continue
+            if tag == "a":
+                link = 0 if m[2] else len(stack)
         elif m[2]:
             end_text()
             last = "" if opened[tag] else tag
@@ -164,7 +175,7 @@ def merge(a: Part, b: Part, pages: Callable[[int, int], int] = add) -> Part:
     """
     same = a.text is not None and a.text == b.text and len(a.text) <= LONGEST_TEXT
     return Part(a.key, align(a.parts, b.parts, pages), a.text if same else None, a.many or b.many,
-                a.maybe or b.maybe, pages=pages(a.pages, b.pages))
+                a.maybe or b.maybe, pages=pages(a.pages, b.pages), length=a.length + b.length, linked=a.linked + b.linked)
 
 
 def align(a: list[Part], b: list[Part], pages: Callable[[int, int], int]) -> list[Part]:
@@ -214,7 +225,7 @@ def fold(parts: list[Part]) -> list[Part]:
 
 def wrapper_of(page: Part) -> Part:
     """A page as a wrapper that reads it: like elements in a row are one repeated part."""
-    return Part(page.key, fold([wrapper_of(p) for p in page.parts]), page.text)
+    return Part(page.key, fold([wrapper_of(p) for p in page.parts]), page.text, length=page.length, linked=page.linked)
 
 
 def expression(wrapper: Part) -> str:
@@ -228,24 +239,31 @@ def expression(wrapper: Part) -> str:
     return f"({body}){sign}" if sign else body
 
 
-def _texts(part: Part) -> Iterator[Part]:
-    """The texts of a wrapper that are read on pages without an article of their own."""
+def _texts(part: Part, around: str = "") -> Iterator[tuple[Part, bool]]:
+    """The texts of a wrapper that are read on pages without an article of their own, and whether each is a menu.
+
+    In a menu, over half of what all pages have there is linked. Headings are often links as a whole.
+    """
     if part.key in BESIDE:
-        yield part
+        yield part, 2 * part.linked > part.length and not HEADING.match(around)
     for p in part.parts:
-        yield from _texts(p)
+        yield from _texts(p, around if part.key[0] == "(" else part.key)
 
 
 def choose_slots(wrapper: Part, pages: int) -> Part:
-    """Mark the texts that belong to the template, which are the same on nearly all pages.
+    """Mark the texts that belong to the template: menus, and texts that are the same on nearly all pages.
 
-    They are only known given enough pages that differ. Texts of a page's own article are never
-    marked.
+    Equal texts show a template only on a host of ``ENOUGH_PAGES`` pages that differ elsewhere, and
+    only up to ``LONGEST_TEXT`` characters: longer ones are equal where pages are copies. Texts of a
+    page's own article are never marked.
     """
     texts = list(_texts(wrapper))
-    same = [part for part in texts if part.text is not None and part.pages >= NEARLY_ALL * pages]
+    same = [part for part, _ in texts if part.text is not None and part.pages >= NEARLY_ALL * pages]
     for part in same:
         part.fixed = pages >= ENOUGH_PAGES and len(same) < len(texts)
+    for part, menu in texts:
+        if menu:
+            part.fixed, part.text = True, None
     return wrapper
 
 
@@ -260,7 +278,7 @@ def _read(parts: list[Part], page: list[Part], at: int, found: list[Part]) -> in
                 at = end
             elif part.key == page[at].key:
                 if part.key[0] == "#":
-                    if not part.fixed or part.text != page[at].text:
+                    if not part.fixed or part.text not in (None, page[at].text):
                         found.append(page[at])
                 elif _read(part.parts, page[at].parts, 0, found) < len(page[at].parts):
                     raise LookupError(part.key)

@@ -187,3 +187,15 @@ def test_deep_elements_keep_their_place(depth):
 
 def test_page_that_the_wrapper_cannot_read_gets_its_own():
     assert main_text(parse("<div><p>a</p></div>"), wrapper_of(parse("<ul><li>b</ul>"))) == "a"
+
+
+@pytest.mark.parametrize("count", [1, 3, 30])
+def test_menus_go_by_their_links_and_articles_keep_theirs(spark, count):
+    """Made-up pages without an article element; what their menus say differs from page to page."""
+    page = ("<body><div class='x'><a href='/a'>Top story {i}</a> <a href='/b'>More on {i}</a></div><div class='y'>"
+            "<h1><a href='/self'>Title {i}</a></h1><p>Words about {i}, see <a href='/z'>that</a>.</p>"
+            "<p><a href='/only'>A link {i}</a></p><p>The end of a longer text number {i}.<a href='/open'></p><p>Last {i}</p></div></body>")
+    rows = [(i, "https://plain.example/", page.format(i=i)) for i in range(count)]
+    got = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {
+        i: f"Title {i}\nWords about {i}, see that.\nA link {i}\nThe end of a longer text number {i}.\nLast {i}" for i in range(count)}
