@@ -1,7 +1,6 @@
 """Alignment of two tokenizers, compared with libraries that read whole texts."""
 
 import hashlib
-import os
 from collections import Counter, defaultdict
 from functools import reduce
 
