@@ -474,6 +474,10 @@ def allocate_customer_credits(spark: SparkSession, root: str) -> DataFrame:
     return settlement.allocate_customer_credits(read_shop(spark, root))
 
 
+def cash_revenue_by_product(spark: SparkSession, root: str) -> DataFrame:
+    return settlement.cash_revenue_by_product(read_shop(spark, root))
+
+
 def export_order_documents(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     folder = out or new_run_dir(spark, "export_order_documents")
     return workshop.export_order_documents(read_shop(spark, root), folder)

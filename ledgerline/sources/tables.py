@@ -13,7 +13,6 @@ from dataclasses import dataclass, fields
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerline.sources.schema import REQUEST_TABLES, SHOP_TABLES
 

@@ -5,12 +5,13 @@ import os
 import random
 from collections import defaultdict
 from decimal import Decimal
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.operators.ordering import running
-from ledgerline.plans.settlement import allocate_customer_credits
+from ledgerline.plans.settlement import allocate_customer_credits, cash_revenue_by_product
 from ledgerline.plans.workshop import export_order_documents, production_queue
 from ledgerline.sources.schema import SHOP_TABLES
 from ledgerline.sources.tables import Shop, read_shop
@@ -114,3 +115,23 @@ def test_documents_hold_every_line_and_payment_once(shop, tmp_path):
         assert d.customer == (c and (c.name, c.email, c.phone))
         assert list(map(tuple, d.lines)) == lines[o.order_id]
         assert list(map(tuple, d.payments)) == payments[o.order_id]
+
+
+def test_payments_are_shared_to_the_cent(shop):
+    lines, want, names = defaultdict(list), defaultdict(Decimal), {p.product_id: p.name for p in shop.products.collect()}
+    for i in sorted(unique(shop.order_items), key=lambda i: i.order_item_id.encode()):
+        if i.quantity * i.unit_price > 0:
+            lines[i.order_id].append((i.product_id, i.quantity * i.unit_price))
+    for p in unique(shop.payments):
+        month, own = p.paid_at.replace(day=1, hour=0, minute=0, second=0, microsecond=0), lines[p.order_id]
+        whole, upto, given = sum(v for _, v in own), Decimal(0), Decimal(0)
+        for product, value in own:
+            upto += value
+            exact = abs(Fraction(p.amount) * Fraction(upto) / Fraction(whole)) * 100
+            part = Decimal(int(exact + Fraction(1, 2))).copy_sign(p.amount) / 100
+            want[month, product] += part - given
+            given = part
+        if not own:
+            want[month, None] += p.amount
+    got = {(r.month, r.product_id): (r.name, r.revenue) for r in cash_revenue_by_product(shop).collect()}
+    assert got == {key: (names.get(key[1]), revenue) for key, revenue in want.items()}
