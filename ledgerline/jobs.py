@@ -20,12 +20,14 @@ from ledgerline.plans import (
     analytics,
     changes,
     estimates,
+    exports,
     history,
     identity,
     integrity,
     maintenance,
     models,
     parsing,
+    privacy,
     reports,
     settlement,
     workshop,
@@ -312,6 +314,11 @@ def merge_duplicate_customers(spark: SparkSession, root: str, out: str | None =
     return _run_change(spark, root, out, "merge_duplicate_customers", identity.merge_duplicate_customers(read_shop(spark, root)))
 
 
+def erase_customer_data(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    shop, requests = read_shop(spark, root), read_requests(spark, root, "delete_requests")
+    return _run_change(spark, root, out, "erase_customer_data", privacy.erase_customer_data(shop, requests))
+
+
 # --- history, estimates, samples and identity ---------------------------------------------
 
 
@@ -481,3 +488,11 @@ def cash_revenue_by_product(spark: SparkSession, root: str) -> DataFrame:
 def export_order_documents(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     folder = out or new_run_dir(spark, "export_order_documents")
     return workshop.export_order_documents(read_shop(spark, root), folder)
+
+
+def export_database_load(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return exports.export_database_load(spark, root, out or new_run_dir(spark, "export_database_load"))
+
+
+def shop_change_feed(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return exports.shop_change_feed(spark, root, out or new_run_dir(spark, "shop_change_feed"))

@@ -111,7 +111,7 @@ def _rejected(requests: DataFrame, reasons: DataFrame) -> DataFrame:
     return requests.join(reasons.select("seq", "reason"), "seq")
 
 
-def _by_match_key(rows: DataFrame, key: str, *columns: str) -> DataFrame:
+def by_match_key(rows: DataFrame, key: str, *columns: str) -> DataFrame:
     """Stored rows by ``_k``, the key that ids in requests match; of ids that differ only in case, the least."""
     least = F.min(F.struct(key, *columns)).alias("_row")
     return rows.groupBy(id_match_key(key).alias("_k")).agg(least).select("_k", "_row.*")
@@ -253,7 +253,7 @@ def delete_customers(shop: Shop, requests: DataFrame) -> Change:
     """
     s = shop.distinct()
     taken = requests.filter(F.col("target") == "customer").select("seq", "ref")
-    keyed = _by_match_key(one_row_per_customer(s.customers), "customer_id", "name")
+    keyed = by_match_key(one_row_per_customer(s.customers), "customer_id", "name")
     with_orders = s.orders.select("customer_id").distinct().withColumn("_has_orders", F.lit(True))
     matched = (
         taken.withColumn("_k", id_match_key("ref"))
@@ -518,7 +518,7 @@ def add_items_to_latest_order(shop: Shop, requests: DataFrame, nonce: str | None
 
 def _status_requests(s: Shop, requests: DataFrame) -> DataFrame:
     """Status requests matched to stored orders, with each order's status before each request."""
-    stored = _by_match_key(s.orders, "order_id", "status", "order_date").withColumnsRenamed(
+    stored = by_match_key(s.orders, "order_id", "status", "order_date").withColumnsRenamed(
         {"order_id": "stored_id", "status": "stored_status"})
     matched = requests.withColumn("_k", id_match_key("order_id")).join(stored, "_k", "left")
     applied = matched.filter(F.col("new_status").isNotNull() & F.col("stored_id").isNotNull())
@@ -620,7 +620,7 @@ def delete_orders_cascade(shop: Shop, requests: DataFrame) -> Change:
     """
     s = shop.distinct()
     taken = requests.filter(F.col("target") == "order").select("seq", "ref")
-    keyed = _by_match_key(s.orders, "order_id")
+    keyed = by_match_key(s.orders, "order_id")
     matched = settled(taken.withColumn("_k", id_match_key("ref")).join(keyed, "_k", "left"))
     first = Window.partitionBy("order_id", F.when(F.col("order_id").isNull(), F.col("seq"))).orderBy("seq")
     decided = matched.withColumn(
@@ -700,7 +700,7 @@ def record_payments(shop: Shop, requests: DataFrame, nonce: str | None = None) -
     """
     nonce = nonce or new_nonce()
     s = shop.distinct()
-    stored = _by_match_key(s.orders, "order_id").withColumnRenamed("order_id", "_stored")
+    stored = by_match_key(s.orders, "order_id").withColumnRenamed("order_id", "_stored")
     taken = requests.filter(F.col("order_id").isNotNull())
     matched = with_parsed_amount(
         taken.withColumn("_k", id_match_key("order_id")).join(stored, "_k", "left"),

@@ -154,6 +154,18 @@ def _stage_change(stage: str, shop: Shop, requests: DataFrame, nonce: str) -> ch
     return job(shop, requests)
 
 
+def _stage_folder(out_root: str, number: int) -> str:
+    return f"{out_root.rstrip('/')}/stages/{number:02d}_{STAGES[number][0]}"
+
+
+def batch_states(out_root: str) -> tuple[str, str]:
+    """The folders of the shop before and after the batches applied in ``out_root``.
+
+    Files that no stage changed are listed by both.
+    """
+    return f"{out_root.rstrip('/')}/stages/base", _stage_folder(out_root, len(STAGES) - 1)
+
+
 def apply_change_batches(spark: SparkSession, root: str, out_root: str) -> DataFrame:
     """Apply the six request batches in a fixed order and write a new consistent snapshot.
 
@@ -167,12 +179,11 @@ def apply_change_batches(spark: SparkSession, root: str, out_root: str) -> DataF
     if is_committed(spark, out_root):
         return spark.read.parquet(summary_path)
     nonce = _run_nonce(spark, out_root)
-    stages_root = f"{out_root.rstrip('/')}/stages"
-    base = current = f"{stages_root}/base"
+    base = current = batch_states(out_root)[0]
     if not is_committed(spark, base):
         write_tables(spark, base, dict(read_shop(spark, root).distinct(notes=True).items()))
     for i, (stage, batch) in enumerate(STAGES):
-        folder = f"{stages_root}/{i:02d}_{stage}"
+        folder = _stage_folder(out_root, i)
         if not is_committed(spark, folder):
             change = _stage_change(stage, read_shop(spark, current), read_requests(spark, root, batch), nonce)
             changes.save_change(spark, change, folder, base=current)
