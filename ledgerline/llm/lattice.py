@@ -3,8 +3,9 @@
 In each of several tables a random projection takes a vector to a few groups of eight numbers,
 and each group is decoded to the nearest point of the E8 lattice, the densest packing in eight
 dimensions. The points name the vector's cell. Close vectors mostly share a cell or lie in
-neighbouring ones, so each vector also visits the nearest neighbouring cells. The cosine of
-vectors that meet is checked exactly. Equal vectors go through this as one that counts for all of
+neighbouring ones, so each vector also visits the nearest neighbouring cells. The more vectors there
+are, the smaller the cells and the more tables: a vector then meets few unrelated ones however many
+there are, and close ones as surely as before. The cosine of vectors that meet is checked exactly. Equal vectors go through this as one that counts for all of
 them, so work grows with the number of different vectors.
 """
 
@@ -22,7 +23,9 @@ from ledgerline.llm.vectors import matrix, usable
 from ledgerline.operators.components import linked_components
 from ledgerline.sources.tables import shared_dir
 
-TABLES, GROUPS, SCALE, VISITS = 3, 2, 2.0, 8
+GROUPS, VISITS = 2, 8
+#: The share of pairs right at the least cosine that must meet in some table, and the most tables for it.
+RECALL, MOST_TABLES = 0.975, 48
 #: Vectors of one cell that a task compares at once; larger cells are dealt out in blocks.
 BLOCK = 2000
 
@@ -54,11 +57,14 @@ def nearest_point(x: np.ndarray) -> np.ndarray:
     return np.where(nearer[:, None], whole, half)
 
 
-def cells(units: np.ndarray, table: int) -> np.ndarray:
-    """Each unit vector's own cell in a table, then the nearest neighbouring ones, as numbers."""
+def cells(units: np.ndarray, table: int, scale: float) -> np.ndarray:
+    """Each unit vector's own cell in a table, then the nearest neighbouring ones, as numbers.
+
+    The greater the scale, the smaller the cells.
+    """
     count, size = units.shape
     random = np.random.default_rng([table, size])
-    directions = random.normal(size=(size, 8 * GROUPS)) * SCALE / np.sqrt(8 * GROUPS)
+    directions = random.normal(size=(size, 8 * GROUPS)) * scale / np.sqrt(8 * GROUPS)
     x = (units @ directions).reshape(count, GROUPS, 8)
     points = np.stack([nearest_point(x[:, g]) for g in range(GROUPS)], 1)
     nearness = np.concatenate([(x[:, g] - points[:, g]) @ NEIGHBOURS.T for g in range(GROUPS)], 1)
@@ -66,7 +72,7 @@ def cells(units: np.ndarray, table: int) -> np.ndarray:
     mixing = np.random.default_rng(size + 1).integers(1, 2**62, (GROUPS, 8), np.int64) | 1
 
     def number(at: np.ndarray) -> np.ndarray:
-        return ((2 * at).astype(np.int64) * mixing).sum((1, 2)) * np.int64(2 * TABLES + 1) + table
+        return ((2 * at).astype(np.int64) * mixing).sum((1, 2))
 
     found = [number(points)]
     for step in visited.T:
@@ -76,6 +82,29 @@ def cells(units: np.ndarray, table: int) -> np.ndarray:
     return np.stack(found, 1)
 
 
+def choose_tables(count: int, least: float) -> tuple[int, float]:
+    """How many tables, and of which scale, link ``count`` vectors of this cosine or more.
+
+    A step of 0.4 in scale makes chance meetings about ten times rarer. Tables are added until enough
+    of 2,000 random pairs at the least cosine meet; where too many would be needed, cells get larger.
+    """
+    random = np.random.default_rng(0)
+    one, other = random.normal(size=(2, 2000, 64))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other -= (one * other).sum(1, keepdims=True) * one
+    other *= np.sqrt(max(0.0, 1 - least**2)) / np.linalg.norm(other, axis=1, keepdims=True)
+    other += least * one
+    scale = 2 + 0.4 * np.log10(max(count, 2000) / 2000)
+    while True:
+        met = np.zeros(len(one), bool)
+        for table in range(MOST_TABLES):
+            a, b = cells(one, table, scale), cells(other, table, scale)
+            met |= (a[:, :1] == b).any(1) | (b[:, :1] == a).any(1)
+            if met.mean() >= RECALL:
+                return table + 1, scale
+        scale *= 0.9
+
+
 def _meet_earlier(a: np.ndarray, b: np.ndarray, table: int) -> np.ndarray:
     """Which pairs of rows (their cells in all tables) meet in a table before this one."""
     met = np.zeros(len(a), bool)
@@ -130,6 +159,8 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame
     never linked. Repeated rows count as vectors of their own. Other columns are ignored.
     """
     shared_dir(vectors.sparkSession)
+    different = vectors.agg(F.approx_count_distinct(F.xxhash64("embedding"))).first()[0]
+    tables, scale = choose_tables(different, least)
 
     def prepare(embeddings: list):
         results: list[tuple] = [(None, None)] * len(embeddings)
@@ -139,7 +170,7 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame
             units = np.array([embeddings[i] for i in rows], np.float64)
             units /= np.abs(units).max(1, keepdims=True)  # so that squares stay in range
             units /= np.linalg.norm(units, axis=1, keepdims=True)
-            for i, *row in zip(rows, units, np.hstack([cells(units, t) for t in range(TABLES)]), strict=True):
+            for i, *row in zip(rows, units, np.hstack([cells(units, t, scale) for t in range(tables)]), strict=True):
                 results[i] = tuple(row)
         return results
 
@@ -167,7 +198,7 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.95) -> DataFrame
 
     def compare(table: pa.Table) -> pa.Table:
         rows, units = table["row"].to_numpy(), matrix(table["unit"])
-        codes = matrix(table["cells"], np.int64).reshape(len(rows), TABLES, -1)
+        codes = matrix(table["cells"], np.int64).reshape(len(rows), tables, -1)
         block, low, high = table["block"].to_numpy(), table["low"][0].as_py(), table["high"][0].as_py()
         left = np.flatnonzero(block == low)
         right = left if low == high else np.flatnonzero(block == high)

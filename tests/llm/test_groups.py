@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.llm.archives import parse_record, read_archives, read_frames, record, write_archive, write_archives
-from ledgerline.llm.lattice import near_duplicate_vectors, nearest_point
+from ledgerline.llm.lattice import cells, choose_tables, near_duplicate_vectors, nearest_point
 from ledgerline.llm.neighbours import nearest_vectors
 from ledgerline.llm.simhash import close_pairs, drop_near_duplicates, near_duplicate_groups, text_fingerprint
 from ledgerline.llm.wrappers import expression, extract_main_text, main_text, merge, parse, wrapper_of
@@ -49,6 +49,27 @@ def test_nearest_lattice_points():
     assert np.sqrt(((x - points) ** 2).sum(1)).max() <= 1 + 1e-9  # no point of space is farther from E8
 
 
+def test_more_vectors_meet_fewer_strangers_and_no_fewer_pairs():
+    draw, chance = np.random.default_rng(8), []
+    one, other = draw.normal(size=(2, 4000, 128))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other -= (one * other).sum(1, keepdims=True) * one
+    close = 0.955 * one + np.sqrt(1 - 0.955**2) * other / np.linalg.norm(other, axis=1, keepdims=True)
+    for count in (1000, 100_000):
+        tables, scale = choose_tables(count, 0.95)
+        met, strangers = np.zeros(len(one), bool), 0
+        for table in range(tables):
+            a, b = cells(one, table, scale), cells(close, table, scale)
+            met |= (a[:, :1] == b).any(1) | (b[:, :1] == a).any(1)
+            homes, sizes = np.unique(a[:, 0], return_counts=True)
+            at = np.searchsorted(homes, a.ravel()).clip(0, len(homes) - 1)
+            strangers += np.where(homes[at] == a.ravel(), sizes[at], 0).sum() - len(a)
+        assert met.mean() >= 0.97
+        chance.append(strangers)
+    assert chance[1] < chance[0] / 20
+    assert choose_tables(10, 1.0)[0] == 1
+
+
 VECTORS = "vec_id long, embedding array<float>, row int"
 
 
