@@ -15,6 +15,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
 from functools import lru_cache
+from hashlib import blake2b
 from html import unescape
 from operator import add
 
@@ -62,12 +63,15 @@ LISTS = frozenset(
     "related-articles related-posts site-footer".split())
 #: Keys of texts that are read on pages without an article of their own.
 BESIDE = ("#", "#other")
-#: Longest run of different elements that is folded when it repeats; longest fixed text of a template.
-LONGEST_GROUP, LONGEST_TEXT = 4, 100
+#: Longest run of different elements that is folded into a group when it repeats. Longer ones are read as
+#: optional parts, so that wrappers get longer but texts stay the same.
+LONGEST_GROUP = 4
 #: Deepest nesting of a wrapper; texts of elements inside are read as parts of the deepest one, with their own place.
 DEEPEST = 100
-#: Pages of a host, and the share of them that must have the same text, for it to be part of the template.
-ENOUGH_PAGES, NEARLY_ALL = 5, 0.9
+#: The share of a host's different pages that must have the same text for it to be part of the template.
+NEARLY_ALL = 0.9
+#: Wrappers of up to this many bytes are sent to all tasks; beyond, pages move to their host's wrapper.
+MOST_SENT = 64 * 2**20
 
 
 @dataclass(slots=True)
@@ -75,7 +79,8 @@ class Part:
     """An element of a page or wrapper; '#' is text, and '(' a group of elements that repeat together.
 
     The key of a text also has its place (see ``place_in``). ``text`` is None for a slot, that is,
-    where pages have different texts. ``pages`` is on how many pages the part was seen, at least.
+    The key of a text also has its place (see ``place_in``). A wrapper's ``text`` is a digest if it is
+    long (see ``brief``), and None for a slot, that is, where pages have different texts. is on how many pages the part was seen, at least.
     ``length`` and ``linked`` count the characters of its texts on all pages, and those in links.
     """
 
@@ -168,12 +173,17 @@ def parse(html: str) -> Part:
     return page
 
 
+def brief(text: str) -> str:
+    """What tells a text from others: itself, or its digest if that is shorter."""
+    return text if len(text) <= 64 else blake2b(text.encode("utf-8", "replace"), digest_size=32).hexdigest()
+
+
 def merge(a: Part, b: Part, pages: Callable[[int, int], int] = add) -> Part:
     """One part that stands for both; they have one key.
 
     ``pages`` is ``add`` for parts of different pages, and ``max`` if they may be of the same ones.
     """
-    same = a.text is not None and a.text == b.text and len(a.text) <= LONGEST_TEXT
+    same = a.text is not None and a.text == b.text
     return Part(a.key, align(a.parts, b.parts, pages), a.text if same else None, a.many or b.many,
                 a.maybe or b.maybe, pages=pages(a.pages, b.pages), length=a.length + b.length, linked=a.linked + b.linked)
 
@@ -225,7 +235,8 @@ def fold(parts: list[Part]) -> list[Part]:
 
 def wrapper_of(page: Part) -> Part:
     """A page as a wrapper that reads it: like elements in a row are one repeated part."""
-    return Part(page.key, fold([wrapper_of(p) for p in page.parts]), page.text, length=page.length, linked=page.linked)
+    text = None if page.text is None else brief(page.text)
+    return Part(page.key, fold([wrapper_of(p) for p in page.parts]), text, length=page.length, linked=page.linked)
 
 
 def expression(wrapper: Part) -> str:
@@ -253,14 +264,14 @@ def _texts(part: Part, around: str = "") -> Iterator[tuple[Part, bool]]:
 def choose_slots(wrapper: Part, pages: int) -> Part:
     """Mark the texts that belong to the template: menus, and texts that are the same on nearly all pages.
 
-    Equal texts show a template only on a host of ``ENOUGH_PAGES`` pages that differ elsewhere, and
-    only up to ``LONGEST_TEXT`` characters: longer ones are equal where pages are copies. Texts of a
-    page's own article are never marked.
+    ``pages`` is the number of the host's different pages. Two show a template as well as two thousand
+    do, if they differ elsewhere; a single page shows none. Where all pages of a host are nearly the same
+    article, what they share can't be told from a template. Texts of a page's own article are never marked.
     """
     texts = list(_texts(wrapper))
     same = [part for part, _ in texts if part.text is not None and part.pages >= NEARLY_ALL * pages]
     for part in same:
-        part.fixed = pages >= ENOUGH_PAGES and len(same) < len(texts)
+        part.fixed = pages > 1 and len(same) < len(texts)
     for part, menu in texts:
         if menu:
             part.fixed, part.text = True, None
@@ -278,7 +289,7 @@ def _read(parts: list[Part], page: list[Part], at: int, found: list[Part]) -> in
                 at = end
             elif part.key == page[at].key:
                 if part.key[0] == "#":
-                    if not part.fixed or part.text not in (None, page[at].text):
+                    if not part.fixed or part.text not in (None, brief(page[at].text)):
                         found.append(page[at])
                 elif _read(part.parts, page[at].parts, 0, found) < len(page[at].parts):
                     raise LookupError(part.key)
@@ -314,8 +325,9 @@ def _load(data: bytes) -> Part:
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """host, pages and wrapper for each host of (host, html), from all of its pages.
+    """host, pages and wrapper for each host of (host, html), from all of its different pages.
 
+    Copies of a page say nothing about what its site's pages share, so they count once.
     Each task aligns its own pages first; a host's partial wrappers are then aligned in two
     steps, so that no task gets more of them than a share of the tasks made.
     """
@@ -349,7 +361,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
         count = sum(table["pages"].to_pylist())
         return pa.Table.from_batches([rows({table["host"][0].as_py(): (count, known)}, 0)])
 
-    partial = pages.select("host", "html").mapInArrow(infer, schema)
+    partial = pages.select("host", "html").distinct().mapInArrow(infer, schema)
     return partial.groupBy("host", "share").applyInArrow(combine, schema).groupBy("host").applyInArrow(
         combine, schema).select("host", "pages", "wrapper")
 
@@ -374,5 +386,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         return ((main_text(parse(html or ""), _load(w)),) for html, w in zip(htmls, wrappers, strict=True))
 
     chosen = add_columns(wrappers, "wrapper binary", choose, "pages", "wrapper", drop=("pages",)).checkpoint()
+    if (chosen.agg(F.sum(F.length("wrapper"))).first()[0] or 0) <= MOST_SENT:
+        chosen = F.broadcast(chosen)
     return add_columns(pages.join(chosen, "host"), "text string", extract, "html", "wrapper",
                        drop=("html", "wrapper", "host"))

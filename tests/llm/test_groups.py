@@ -4,16 +4,18 @@ import base64
 import hashlib
 import io
 import random
+from functools import reduce
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerline.llm import wrappers
 from ledgerline.llm.archives import parse_record, read_archives, read_frames, record, write_archive, write_archives
 from ledgerline.llm.lattice import cells, choose_tables, near_duplicate_vectors, nearest_point
 from ledgerline.llm.neighbours import nearest_vectors
 from ledgerline.llm.simhash import close_pairs, drop_near_duplicates, near_duplicate_groups, text_fingerprint
-from ledgerline.llm.wrappers import expression, extract_main_text, main_text, merge, parse, wrapper_of
+from ledgerline.llm.wrappers import choose_slots, expression, extract_main_text, main_text, merge, parse, wrapper_of
 
 
 def test_fingerprints_pair_up_to_the_distance(spark):
@@ -174,14 +176,13 @@ def test_articles_without_what_is_around_them(spark):
     assert extract_main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
-@pytest.mark.parametrize("count", [3, 12, 40])
+@pytest.mark.parametrize("count", [2, 3, 12, 40])
 def test_blocks_of_single_pages_stay(spark, count):
     alone = {1: "<blockquote>quoted</blockquote>", 2: "<table><tr><td>cell</table>"}
     rows = [(i, f"http://plain.example/{i}", f"<div class='top'>Site</div><p>text {i}</p>{alone.get(i, '')}<hr><p>more {i}</p>")
             for i in range(count)]
     got = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
-    site = ["Site"] * (count < 5)  # too few pages to know the template
-    assert got == {i: "\n".join([*site, f"text {i}", *{1: ["quoted"], 2: ["cell"]}.get(i, []), f"more {i}"]) for i in range(count)}
+    assert got == {i: "\n".join([f"text {i}", *{1: ["quoted"], 2: ["cell"]}.get(i, []), f"more {i}"]) for i in range(count)}
 
 
 @pytest.mark.parametrize("html,text", [
@@ -220,3 +221,31 @@ def test_menus_go_by_their_links_and_articles_keep_theirs(spark, count):
     got = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert {r.page_id: r.text for r in got} == {
         i: f"Title {i}\nWords about {i}, see that.\nA link {i}\nThe end of a longer text number {i}.\nLast {i}" for i in range(count)}
+
+
+@pytest.mark.parametrize("count", [1, 2, 5, 30])
+@pytest.mark.parametrize("length", [20, 100, 101, 5000])
+def test_notices_of_any_length_go_where_pages_show_them(count, length):
+    """Made-up pages without an article element; copies are left out before."""
+    notice = ("made-up notice " * length)[:length].strip()
+    pages = [parse(f"<div class='x'>{notice}</div><p>words {i}</p><hr><h2>end {i}</h2>") for i in range(count)]
+    wrapper = choose_slots(reduce(merge, map(wrapper_of, pages)), count)
+    for i, page in enumerate(pages):
+        assert main_text(page, wrapper) == "\n".join([notice] * (count == 1) + [f"words {i}", f"end {i}"])
+
+
+def test_copies_of_a_page_show_no_template(spark):
+    rows = [(i, "https://copied.example/", "<h1>Title</h1><p>story</p>" if i else "<h1>Other</h1><p>words</p>") for i in range(40)]
+    got = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {i: "Title\nstory" if i else "Other\nwords" for i in range(40)}
+
+
+@pytest.mark.parametrize("longest", [1, 4, 9])
+def test_texts_do_not_depend_on_the_longest_group(monkeypatch, longest):
+    monkeypatch.setattr(wrappers, "LONGEST_GROUP", longest)
+    tags = ["h2", "p", "pre", "blockquote", "table", "ul", "h3"]
+    pages = [parse("<div class='x'>site</div>" + "".join(f"<{tag}>{tag} {i} {n}</{tag}>" for n in range(1 + i % 4) for tag in tags))
+             for i in range(12)]
+    wrapper = choose_slots(reduce(merge, map(wrapper_of, pages)), len(pages))
+    for i, page in enumerate(pages):
+        assert main_text(page, wrapper).split("\n") == [f"{tag} {i} {n}" for n in range(1 + i % 4) for tag in tags]
