@@ -85,8 +85,9 @@ def cells(units: np.ndarray, table: int, scale: float) -> np.ndarray:
 def choose_tables(count: int, least: float) -> tuple[int, float]:
     """How many tables, and of which scale, link ``count`` vectors of this cosine or more.
 
-    A step of 0.4 in scale makes chance meetings about ten times rarer. Tables are added until enough
-    of 2,000 random pairs at the least cosine meet; where too many would be needed, cells get larger.
+    A step of 0.4 in scale makes chance meetings in a table about ten times rarer. A step of 0.6 for ten
+    times the vectors also makes up for the further tables, which are added until enough of 2,000 random
+    pairs at the least cosine meet. Where too many would be needed, cells get larger.
     """
     random = np.random.default_rng(0)
     one, other = random.normal(size=(2, 2000, 64))
@@ -94,7 +95,7 @@ def choose_tables(count: int, least: float) -> tuple[int, float]:
     other -= (one * other).sum(1, keepdims=True) * one
     other *= np.sqrt(max(0.0, 1 - least**2)) / np.linalg.norm(other, axis=1, keepdims=True)
     other += least * one
-    scale = 2 + 0.4 * np.log10(max(count, 2000) / 2000)
+    scale = 2 + 0.6 * np.log10(max(count, 2000) / 2000)
     while True:
         met = np.zeros(len(one), bool)
         for table in range(MOST_TABLES):
