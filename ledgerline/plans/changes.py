@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import derived_uuid, id_match_key, with_parsed_amount
+from ledgerline.operators.narrowing import key_hashes, split
 from ledgerline.operators.ordering import newest_overall, newest_per_key
 from ledgerline.operators.totals import one_row_per_customer
 from ledgerline.sources.schema import MONEY, REQUEST_TABLES, SHOP_TABLES
@@ -48,11 +49,19 @@ class Edit(NamedTuple):
     values: DataFrame
     #: Gives the rows as they are afterwards, from any part of the table that holds all of them.
     apply: Callable[[DataFrame], DataFrame]
+    #: Hashes of ``values``, if known; see :func:`ledgerline.operators.narrowing.key_hashes`.
+    hashes: DataFrame | None = None
 
 
 def _without(column: str, gone: DataFrame) -> Edit:
-    """Delete the rows whose ``column`` is in ``gone``."""
-    return Edit(column, gone, lambda rows: rows.join(gone, column, "left_anti"))
+    """Delete the rows whose ``column`` is in ``gone``. Only rows that may be deleted are moved."""
+    hashes = key_hashes(gone, column)
+
+    def apply(rows: DataFrame) -> DataFrame:
+        near, others = split(rows, column, hashes)
+        return others.unionByName(near.join(gone, column, "left_anti"))
+
+    return Edit(column, gone, apply, hashes)
 
 
 def edited(shop: Shop, **edits: Edit) -> tuple[Shop, dict[str, Edit]]:
@@ -111,8 +120,12 @@ def _rejected(requests: DataFrame, reasons: DataFrame) -> DataFrame:
     return requests.join(reasons.select("seq", "reason"), "seq")
 
 
-def by_match_key(rows: DataFrame, key: str, *columns: str) -> DataFrame:
-    """Stored rows by ``_k``, the key that ids in requests match; of ids that differ only in case, the least."""
+def by_match_key(rows: DataFrame, key: str, *columns: str, asked: DataFrame) -> DataFrame:
+    """Stored rows by ``_k``, the key that ids in requests match; of ids that differ only in case, the least.
+
+    Only rows whose ``_k`` may be in ``asked`` are looked at. Repeated rows do no harm.
+    """
+    rows, _ = split(rows, id_match_key(key), key_hashes(asked, "_k"))
     least = F.min(F.struct(key, *columns)).alias("_row")
     return rows.groupBy(id_match_key(key).alias("_k")).agg(least).select("_k", "_row.*")
 
@@ -253,10 +266,11 @@ def delete_customers(shop: Shop, requests: DataFrame) -> Change:
     """
     s = shop.distinct()
     taken = requests.filter(F.col("target") == "customer").select("seq", "ref")
-    keyed = by_match_key(one_row_per_customer(s.customers), "customer_id", "name")
-    with_orders = s.orders.select("customer_id").distinct().withColumn("_has_orders", F.lit(True))
+    taken = taken.withColumn("_k", id_match_key("ref"))
+    keyed = by_match_key(one_row_per_customer(shop.customers), "customer_id", "name", asked=taken)
+    with_orders = shop.orders.select("customer_id").distinct().withColumn("_has_orders", F.lit(True))
     matched = (
-        taken.withColumn("_k", id_match_key("ref"))
+        taken
         .join(keyed, "_k", "left")
         .join(with_orders, "customer_id", "left")
     )
@@ -341,7 +355,7 @@ def delete_unused_products(shop: Shop, requests: DataFrame) -> Change:
         .groupBy(F.col("ref").alias("name"))
         .agg(F.min("seq").alias("seq"))
     )
-    referenced = shop.order_items.select("product_id")
+    referenced = shop.order_items.select("product_id").distinct()
     doomed = settled(
         shop.products.join(names, "name")
         .join(referenced, "product_id", "left_anti")
@@ -383,9 +397,8 @@ def place_orders(shop: Shop, requests: DataFrame, nonce: str | None = None) -> C
     carrying the exact name. Both rows of a request are written or neither.
     """
     nonce = nonce or new_nonce()
-    s = shop.distinct()
-    looked_up = requests.join(_lowest_customer_per_email(s), "email", "left").join(
-        _lowest_product_per_name(s), "product_name", "left"
+    looked_up = requests.join(_lowest_customer_per_email(shop), "email", "left").join(
+        _lowest_product_per_name(shop), "product_name", "left"
     )
     reason = (
         F.when(F.col("customer_id").isNull(), "unknown_customer")
@@ -466,14 +479,15 @@ def _newest_order_per_email(s: Shop, emails: DataFrame) -> DataFrame:
     """(email, order_id) of the newest order among all customers holding each email.
 
     Customers and orders are first narrowed to the requested emails, so the order scan is
-    semi-joined against a batch-sized key set before the per-email maximum.
+    semi-joined against a batch-sized key set before the per-email maximum. Repeated rows do no harm.
     """
-    holders = (
+    holders = settled(
         s.customers.select("customer_id", "email")
         .join(emails, "email", "left_semi")
         .distinct()
     )
-    orders = s.orders.select("order_id", "customer_id", "order_date").join(holders, "customer_id")
+    orders, _ = split(s.orders.select("order_id", "customer_id", "order_date"), "customer_id", key_hashes(holders, "customer_id"))
+    orders = orders.join(holders, "customer_id")
     return newest_per_key(orders, "email", ["order_date", "order_id"], ["order_id"])
 
 
@@ -488,7 +502,7 @@ def add_items_to_latest_order(shop: Shop, requests: DataFrame, nonce: str | None
     usable = requests.filter(
         F.col("email").isNotNull() & F.col("quantity").isNotNull() & (F.col("quantity") > 0)
     )
-    target = _newest_order_per_email(s, usable.select("email").distinct())
+    target = _newest_order_per_email(shop, usable.select("email").distinct())
     products = s.products.select(
         F.col("name").alias("product_name"), "product_id", F.col("base_price").alias("unit_price")
     )
@@ -518,9 +532,10 @@ def add_items_to_latest_order(shop: Shop, requests: DataFrame, nonce: str | None
 
 def _status_requests(s: Shop, requests: DataFrame) -> DataFrame:
     """Status requests matched to stored orders, with each order's status before each request."""
-    stored = by_match_key(s.orders, "order_id", "status", "order_date").withColumnsRenamed(
+    requests = requests.withColumn("_k", id_match_key("order_id"))
+    stored = by_match_key(s.orders, "order_id", "status", "order_date", asked=requests).withColumnsRenamed(
         {"order_id": "stored_id", "status": "stored_status"})
-    matched = requests.withColumn("_k", id_match_key("order_id")).join(stored, "_k", "left")
+    matched = requests.join(stored, "_k", "left")
     applied = matched.filter(F.col("new_status").isNotNull() & F.col("stored_id").isNotNull())
     w = Window.partitionBy("stored_id").orderBy("seq")
     applied = applied.withColumn(
@@ -538,7 +553,7 @@ def applied_status_updates(shop: Shop, requests: DataFrame) -> DataFrame:
     Columns: seq, order_id (stored), version (1 for an order's first applied update),
     old_status, new_status, requested_at and the order's stored status and order_date.
     """
-    matched = _status_requests(shop.distinct(), requests)
+    matched = _status_requests(shop, requests)
     applied = matched.filter(F.col("new_status").isNotNull() & F.col("stored_id").isNotNull())
     w = Window.partitionBy("stored_id").orderBy("seq")
     return applied.select(
@@ -554,9 +569,15 @@ def applied_status_updates(shop: Shop, requests: DataFrame) -> DataFrame:
 
 
 def _new_statuses(final: DataFrame) -> Edit:
-    """Give orders the status that ``final`` (order_id, _final) has for them."""
-    return Edit("order_id", final.select("order_id"), lambda rows: rows.join(final, "order_id", "left").withColumn(
-        "status", F.coalesce("_final", "status")))
+    """Give orders the status that ``final`` (order_id, _final) has for them. Only rows that may change are moved."""
+    hashes = key_hashes(final, "order_id")
+
+    def apply(rows: DataFrame) -> DataFrame:
+        near, others = split(rows, "order_id", hashes)
+        return others.unionByName(near.join(final, "order_id", "left").withColumn(
+            "status", F.coalesce("_final", "status")).drop("_final"))
+
+    return Edit("order_id", final.select("order_id"), apply, hashes)
 
 
 def update_order_status(shop: Shop, requests: DataFrame) -> Change:
@@ -564,8 +585,7 @@ def update_order_status(shop: Shop, requests: DataFrame) -> Change:
 
     Requests are grouped by the order they match, so each order's history is one small window.
     """
-    s = shop.distinct()
-    decided = settled(_status_requests(s, requests)).withColumn(
+    decided = settled(_status_requests(shop, requests)).withColumn(
         "outcome",
         F.when(F.col("new_status").isNull(), "rejected")
         .when(F.col("stored_id").isNull(), "no_match")
@@ -618,10 +638,8 @@ def delete_orders_cascade(shop: Shop, requests: DataFrame) -> Change:
     ones and unknown ids are 'no_match'. The three new tables are derived from one set of
     deleted ids, so they are consistent with each other.
     """
-    s = shop.distinct()
-    taken = requests.filter(F.col("target") == "order").select("seq", "ref")
-    keyed = by_match_key(s.orders, "order_id")
-    matched = settled(taken.withColumn("_k", id_match_key("ref")).join(keyed, "_k", "left"))
+    taken = requests.filter(F.col("target") == "order").select("seq", "ref").withColumn("_k", id_match_key("ref"))
+    matched = settled(taken.join(by_match_key(shop.orders, "order_id", asked=taken), "_k", "left"))
     first = Window.partitionBy("order_id", F.when(F.col("order_id").isNull(), F.col("seq"))).orderBy("seq")
     decided = matched.withColumn(
         "outcome",
@@ -630,13 +648,14 @@ def delete_orders_cascade(shop: Shop, requests: DataFrame) -> Change:
         .otherwise("no_match"),
     )
     gone = decided.filter(F.col("outcome") == "deleted").select("order_id")
+    delete = _without("order_id", gone)
     line_counts = (
-        s.order_items.join(gone, "order_id", "left_semi")
+        split(shop.order_items, "order_id", delete.hashes)[0].join(gone, "order_id", "left_semi")
         .groupBy("order_id")
         .agg(F.count(F.lit(1)).alias("lines_deleted"))
     )
     payment_counts = (
-        s.payments.join(gone, "order_id", "left_semi")
+        split(shop.payments, "order_id", delete.hashes)[0].join(gone, "order_id", "left_semi").distinct()
         .groupBy("order_id")
         .agg(F.count(F.lit(1)).alias("payments_deleted"))
     )
@@ -655,7 +674,6 @@ def delete_orders_cascade(shop: Shop, requests: DataFrame) -> Change:
             .alias("payments_deleted"),
         )
     )
-    delete = _without("order_id", gone)
     remaining, edits = edited(shop, orders=delete, order_items=delete, payments=delete)
     return Change(
         shop=remaining,
@@ -699,11 +717,10 @@ def record_payments(shop: Shop, requests: DataFrame, nonce: str | None = None) -
     missing, unparseable, too large or not positive are rejected with that reason.
     """
     nonce = nonce or new_nonce()
-    s = shop.distinct()
-    stored = by_match_key(s.orders, "order_id").withColumnRenamed("order_id", "_stored")
-    taken = requests.filter(F.col("order_id").isNotNull())
+    taken = requests.filter(F.col("order_id").isNotNull()).withColumn("_k", id_match_key("order_id"))
+    stored = by_match_key(shop.orders, "order_id", asked=taken).withColumnRenamed("order_id", "_stored")
     matched = with_parsed_amount(
-        taken.withColumn("_k", id_match_key("order_id")).join(stored, "_k", "left"),
+        taken.join(stored, "_k", "left"),
         "amount", "_amount", "_verdict",
     )
     decided = (
@@ -726,11 +743,10 @@ def pay_latest_order(shop: Shop, requests: DataFrame, nonce: str | None = None)
     Requests whose email holds no order are 'skipped'; bad amounts are 'rejected'.
     """
     nonce = nonce or new_nonce()
-    s = shop.distinct()
     taken = requests.filter(F.col("order_id").isNull() & F.col("email").isNotNull()).drop(
         "order_id"
     )
-    target = _newest_order_per_email(s, taken.select("email").distinct())
+    target = _newest_order_per_email(shop, taken.select("email").distinct())
     decided = (
         with_parsed_amount(taken.join(target, "email", "left"), "amount", "_amount", "_verdict")
         .withColumn(
@@ -750,8 +766,9 @@ def _rewritten(spark, base: str, name: str, edit: Edit) -> tuple[DataFrame | Non
     Only the edited column is read to find the files.
     """
     table = read_table(spark, base, name)
-    found = table.select(edit.column, F.col("_metadata.file_path").alias("_file")).join(
-        edit.values.distinct(), edit.column, "left_semi").select("_file").distinct().collect()
+    rows = table.select(edit.column, F.col("_metadata.file_path").alias("_file"))
+    near, _ = split(rows, edit.column, edit.hashes)
+    found = near.join(edit.values.distinct(), edit.column, "left_semi").select("_file").distinct().collect()
     touched = {stored_path(row["_file"]) for row in found}
     if not touched:
         return None, data_files(table)

@@ -25,7 +25,7 @@ def erase_customer_data(shop: Shop, requests: DataFrame) -> Change:
     """
     s = shop.distinct(notes=True, lines=True)
     taken = requests.filter("target = 'customer'").select("seq", "ref").withColumn("_k", id_match_key("ref"))
-    matched = settled(taken.join(by_match_key(s.customers, "customer_id"), "_k", "left").drop("_k"))
+    matched = settled(taken.join(by_match_key(s.customers, "customer_id", asked=taken), "_k", "left").drop("_k"))
     asked = matched.filter("customer_id IS NOT NULL").groupBy("customer_id").agg(F.min("seq").alias("_first"))
 
     # One row per order of a customer who asked: as many as these customers have, spread over all tasks.

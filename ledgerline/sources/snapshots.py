@@ -32,6 +32,11 @@ def commit(spark: SparkSession, folder: str) -> None:
     fs.create(hpath, False).close()
 
 
+def write_table(df: DataFrame, path: str) -> None:
+    """Write one table, replacing what a stopped attempt left. Id texts take half the room in zstd."""
+    df.write.mode("overwrite").option("compression", "zstd").parquet(path)
+
+
 def write_tables(spark: SparkSession, folder: str, tables: dict[str, DataFrame | None]) -> None:
     """Write each named frame under ``folder`` and then commit the folder.
 
@@ -42,5 +47,5 @@ def write_tables(spark: SparkSession, folder: str, tables: dict[str, DataFrame |
         raise FileExistsError(f"{folder} is already a committed snapshot")
     for name, df in tables.items():
         if df is not None:
-            df.write.mode("overwrite").parquet(table_path(folder, name))
+            write_table(df, table_path(folder, name))
     commit(spark, folder)
