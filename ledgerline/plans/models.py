@@ -28,6 +28,7 @@ from ledgerline.functions.columns import (
     zero_money,
 )
 from ledgerline.operators.totals import one_row_per_customer, order_item_totals
+from ledgerline.plans.changes import settled
 from ledgerline.sources.schema import CANCELLED
 from ledgerline.sources.tables import Shop
 
@@ -86,7 +87,9 @@ def order_nonpayment_risk(shop: Shop, as_of: Instant, horizon_days: int = 60,
     k = days_before(c, window_days)
     known_by = days_before(k, horizon_days)
     labelled = _order_labels(s, horizon_days)
-    labelled = labelled.withColumn("_day", F.floor(F.unix_seconds("order_date") / 86_400))
+    labelled = settled(labelled.filter(F.col("order_date") < c).select(
+        "order_id", "customer_id", "order_date", "order_total", "lines", "label",
+        F.floor(F.unix_seconds("order_date") / 86_400).alias("_day")))
     # A day's last order has its label horizon_days + 1 days after that day began.
     known = Window.partitionBy("customer_id").orderBy("_day").rangeBetween(
         Window.unboundedPreceding, -(horizon_days + 1))
@@ -121,6 +124,8 @@ def order_nonpayment_risk(shop: Shop, as_of: Instant, horizon_days: int = 60,
             F.log1p(F.col("lines").cast("double")).alias("lines"),
         )
     )
+    # Every training step reads the features again.
+    features = settled(features)
     names = ["hist_rate", "hist_orders", "no_phone", "value", "lines"]
     model = _classifier(names).fit(features.filter(F.col("order_date") < known_by))
     recent = features.filter((F.col("order_date") >= k) & (F.col("order_date") < c))

@@ -74,3 +74,17 @@ def test_deleting_orders_moves_no_other_lines(spark, shop):
         change = changes.delete_orders_cascade(shop, requests)
         assert "BroadcastHashJoin" in plan(change.shop.order_items)
         assert change.result.first().lines_deleted == 1 and change.shop.order_items.count() == 19
+
+
+def test_risk_model_trains_on_stored_features(shop, monkeypatch):
+    class Seen(Exception):
+        pass
+
+    class Trainer:
+        def fit(self, rows):
+            raise Seen(plan(rows))
+
+    monkeypatch.setattr(models, "_classifier", lambda names: Trainer())
+    with pytest.raises(Seen) as seen:
+        models.order_nonpayment_risk(shop, "2026-03-02 00:00:00")
+    assert "Exchange" not in str(seen.value)
