@@ -33,7 +33,8 @@ def order_documents(shop: Shop) -> DataFrame:
     """Every order as one nested document with its customer, lines and payments.
 
     Lines and payments are gathered per order before they are joined, so they never multiply each
-    other. An order without lines or payments has an empty list there.
+    other. An order without lines or payments has an empty list there. Customers are joined to the bare
+    orders, so that whole documents never move to their customer.
     """
     s = shop.distinct(notes=True, lines=True)
     products = catalogue_side(s.products.select("product_id", F.col("name").alias("product"), "material"))
@@ -44,9 +45,10 @@ def order_documents(shop: Shop) -> DataFrame:
     payment = ["payment_id", "amount", "method", "paid_at"]
     by_time = F.sort_array(F.collect_list(F.struct(F.col("paid_at").alias("at"), F.col("payment_id").alias("id"), F.struct(*payment).alias("row"))))
     payments = s.payments.groupBy("order_id").agg(F.transform(by_time, lambda x: x["row"]).alias("payments"))
-    customers = one_row_per_customer(s.customers).select("customer_id", F.struct("name", "email", "phone").alias("customer"))
+    customers = one_row_per_customer(shop.customers).select("customer_id", F.struct("name", "email", "phone").alias("customer"))
+    orders = shop.orders.join(customers, "customer_id", "left").repartition("order_id").distinct()
     return (
-        s.orders.join(lines, "order_id", "left").join(payments, "order_id", "left").join(customers, "customer_id", "left")
+        orders.join(lines, "order_id", "left").join(payments, "order_id", "left")
         .select("order_id", "customer_id", "order_date", "status", "notes", "customer",
                 F.coalesce("lines", F.array()).alias("lines"), F.coalesce("payments", F.array()).alias("payments"))
     )
@@ -57,7 +59,7 @@ JSON_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
 def export_order_documents(shop: Shop, path: str) -> DataFrame:
-    """Write one JSON document per order to the new folder ``path`` and return what it holds."""
+    """Write one JSON document per order to the new folder ``path``, in gzip files, and return what it holds."""
     documents = order_documents(shop)
-    documents.write.options(**JSON_TIMES).json(path)
+    documents.write.options(**JSON_TIMES, compression="gzip").json(path)
     return documents.sparkSession.read.schema(documents.schema).options(**JSON_TIMES).json(path)

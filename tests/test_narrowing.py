@@ -88,3 +88,9 @@ def test_risk_model_trains_on_stored_features(shop, monkeypatch):
     with pytest.raises(Seen) as seen:
         models.order_nonpayment_risk(shop, "2026-03-02 00:00:00")
     assert "Exchange" not in str(seen.value)
+
+
+def test_documents_do_not_move_to_their_customer(spark, shop):
+    with only_asked_broadcasts(spark):
+        found = below(plan(workshop.order_documents(shop)), r"Exchange hashpartitioning\(customer_id")
+        assert found and not any("collect_list" in x for x in found)
