@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import line_value, money_sum, zero_money
+from ledgerline.sources.schema import MONEY_SUM
 from ledgerline.sources.tables import Shop
 
 
@@ -34,6 +35,14 @@ def order_payment_sums(payments: DataFrame) -> DataFrame:
     )
 
 
+def order_dues(order_items: DataFrame, payments: DataFrame) -> DataFrame:
+    """(order_id, balance_due, has_lines) per order id, from one aggregate over lines and distinct payments."""
+    owed = order_items.select("order_id", line_value().cast(MONEY_SUM).alias("_due"), F.lit(True).alias("_line"))
+    paid = payments.select("order_id", (-F.col("amount")).cast(MONEY_SUM).alias("_due"), F.lit(False).alias("_line"))
+    return owed.unionByName(paid).groupBy("order_id").agg(
+        money_sum("_due").alias("balance_due"), F.max("_line").alias("has_lines"))
+
+
 def order_balance_rows(shop: Shop, restrict: bool = False) -> DataFrame:
     """One row per distinct order with totals, payments and balance (0 where nothing matched).
 

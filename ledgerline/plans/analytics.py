@@ -22,11 +22,13 @@ from ledgerline.functions.columns import (
     whole_hours_between,
     zero_money,
 )
+from ledgerline.operators.narrowing import distinct_rows
 from ledgerline.operators.ordering import consecutive_gaps, count_strictly_worse, newest_per_key
 from ledgerline.operators.totals import (
     catalogue_side,
     one_row_per_customer,
     order_balance_rows,
+    order_dues,
     order_item_totals,
     order_payment_sums,
     payment_state,
@@ -81,12 +83,15 @@ def customer_balances(shop: Shop) -> DataFrame:
 
 
 def receivables_aging(shop: Shop, as_of: Instant) -> DataFrame:
-    """Unpaid balances of open orders bucketed by age in whole days at ``as_of``."""
-    open_shop = shop.where(orders=F.col("status").isin(*OPEN_STATUSES)).distinct()
-    rows = order_balance_rows(open_shop, restrict=True).filter(F.col("has_lines"))
-    due = rows.withColumn("balance_due", F.col("order_total") - F.col("paid_total")).filter(
-        F.col("balance_due") > 0
-    )
+    """Unpaid balances of open orders bucketed by age in whole days at ``as_of``.
+
+    Lines and payments are summed together, before they meet the orders, so a task holds one sum per
+    order rather than the rows of three tables.
+    """
+    orders = shop.orders.filter(F.col("status").isin(*OPEN_STATUSES)).drop("notes")
+    sums = order_dues(shop.order_items, distinct_rows(shop.payments, "payment_id"))
+    due = distinct_rows(orders, "order_id").select("order_id", "order_date").join(
+        sums.filter(F.col("has_lines") & (F.col("balance_due") > 0)), "order_id")
     age = whole_days_between(F.col("order_date"), instant(as_of))
     bucket = (
         F.when(age < 0, "future")

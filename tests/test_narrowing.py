@@ -68,6 +68,11 @@ def test_split_leaves_other_rows_in_place(spark, shop):
     assert (near.count(), others.count()) == (21, 0)
 
 
+def test_distinct_rows_also_with_missing_keys(spark):
+    rows = spark.createDataFrame([("a", 1), ("a", 1), ("a", 2), (None, 1), (None, 1), ("b", None)], "k string, v int")
+    assert sorted(map(str, distinct_rows(rows, "k").collect())) == sorted(map(str, rows.distinct().collect()))
+
+
 def test_deleting_orders_moves_no_other_lines(spark, shop):
     requests = spark.createDataFrame([(1, "order", "O5", NOON)], REQUEST_TABLES["delete_requests"])
     with only_asked_broadcasts(spark):
@@ -94,3 +99,10 @@ def test_documents_do_not_move_to_their_customer(spark, shop):
     with only_asked_broadcasts(spark):
         found = below(plan(workshop.order_documents(shop)), r"Exchange hashpartitioning\(customer_id")
         assert found and not any("collect_list" in x for x in found)
+
+
+def test_aging_joins_orders_once(spark, shop):
+    with only_asked_broadcasts(spark):
+        aging = analytics.receivables_aging(shop, "2026-03-02 00:00:00")
+        assert plan(aging).count("SortMergeJoin") == 1
+        assert sum(r.orders for r in aging.collect()) == 10
