@@ -12,13 +12,14 @@ import uuid
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.operators.narrowing import key_hashes, repeated_keys, split
 from ledgerline.operators.totals import one_row_per_customer, order_balance_rows
 from ledgerline.plans import changes
 from ledgerline.sources.schema import MONEY_SUM, REQUEST_TABLES, SHOP_TABLES
-from ledgerline.sources.snapshots import commit, is_committed, write_tables
+from ledgerline.sources.snapshots import commit, is_committed, write_table, write_tables
 from ledgerline.sources.tables import (
     Shop,
     data_files,
@@ -39,18 +40,46 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 LOAD_ORDER = ["shop_customers", "shop_products", "shop_orders", "shop_order_items", "shop_payments"]
 
 
-def _first_failed_rule(df: DataFrame, name: str, parents: dict[str, DataFrame]) -> DataFrame:
+def _row_rules(name: str) -> list[Column]:
+    """The declared rules that a row breaks or keeps by itself: each gives its name or NULL."""
+    spec = SHOP_TABLES[name]
+    return [F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")) for c in spec.required] + [
+        F.when(F.col(column).isNotNull() & ~F.expr(predicate), F.lit(rule)) for rule, column, predicate in spec.ranges]
+
+
+def _orphans(raw: DataFrame, name: str, parents: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Per reference of a table, its values that no kept parent has. Only the ids are moved."""
+    found = {}
+    for column, parent, parent_key in SHOP_TABLES[name].references:
+        keys = parents[parent].select(F.col(parent_key).alias(column))
+        found[column] = changes.settled(raw.select(column).dropna().distinct().join(keys, column, "left_anti"))
+    return found
+
+
+def _suspects(raw: DataFrame, name: str, orphans: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """The rows that may be repeated or break a rule, and all others, which are distinct and sound.
+
+    Rows that share a key or another unique value are all among the suspects, so these can be judged alone.
+    """
+    spec = SHOP_TABLES[name]
+    hashes = [(c, repeated_keys(raw, c)) for c in (spec.key, *spec.unique)]
+    hashes += [(c, key_hashes(values, c)) for c, values in orphans.items()]
+    broken = F.coalesce(*_row_rules(name)).isNotNull()
+    suspects, sound = [raw.filter(broken)], raw.filter(~broken)
+    for column, found in hashes:
+        caught, sound = split(sound, column, found)
+        suspects.append(caught)
+    return _union(suspects), sound
+
+
+def _first_failed_rule(df: DataFrame, name: str, orphans: dict[str, DataFrame]) -> DataFrame:
     """Add ``rule``: the first declared rule the row breaks, or NULL.
 
     ``df`` holds distinct rows. Keys (and customer emails) on two or more distinct rows are
     refused on all of those rows.
     """
     spec = SHOP_TABLES[name]
-    checks: list = [F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")) for c in spec.required]
-    checks += [
-        F.when(F.col(column).isNotNull() & ~F.expr(predicate), F.lit(rule))
-        for rule, column, predicate in spec.ranges
-    ]
+    checks = _row_rules(name)
     for column in (spec.key, *spec.unique):
         counts = (
             df.filter(F.col(column).isNotNull())
@@ -59,13 +88,10 @@ def _first_failed_rule(df: DataFrame, name: str, parents: dict[str, DataFrame])
         )
         df = df.join(counts, column, "left")
         checks.append(F.when(F.col(f"_n_{column}") >= 2, F.lit(f"unique:{column}")))
-    for column, parent, parent_key in spec.references:
-        keys = parents[parent].select(F.col(parent_key).alias(column)).distinct()
-        flag = f"_has_{column}"
-        df = df.join(keys.withColumn(flag, F.lit(True)), column, "left")
-        checks.append(
-            F.when(F.col(column).isNotNull() & F.col(flag).isNull(), F.lit(f"fk:{column}->{parent}"))
-        )
+    for column, parent, _ in spec.references:
+        flag = f"_lacks_{column}"
+        df = df.join(orphans[column].withColumn(flag, F.lit(True)), column, "left")
+        checks.append(F.when(F.col(flag), F.lit(f"fk:{column}->{parent}")))
     return df.withColumn("rule", F.coalesce(*checks))
 
 
@@ -73,7 +99,8 @@ def load_shop_tables(spark: SparkSession, raw_root: str, out_root: str) -> DataF
     """Ingest the five raw extracts into clean tables plus a quarantine, with counts per table.
 
     Written under ``out_root``: the five clean tables, ``quarantine`` (rejected rows as JSON
-    text with their table and first failed rule) and ``load_summary``.
+    text with their table and first failed rule) and ``load_summary``. Most rows are sound and
+    go from file to file; only suspects are compared with each other.
     """
     summary_path = table_path(out_root, "load_summary")
     if is_committed(spark, out_root):
@@ -83,13 +110,14 @@ def load_shop_tables(spark: SparkSession, raw_root: str, out_root: str) -> DataF
     for name in LOAD_ORDER:
         spec = SHOP_TABLES[name]
         raw = read_table(spark, raw_root, name)
-        counted = raw.groupBy(*spec.columns).agg(F.count(F.lit(1)).alias("_copies"))
-        judged = _first_failed_rule(counted, name, kept).select(*spec.columns, "_copies", "rule")
+        orphans = _orphans(raw, name, kept)
+        suspects, sound = _suspects(raw, name, orphans)
+        counted = suspects.groupBy(*spec.columns).agg(F.count(F.lit(1)).alias("_copies"))
+        judged = _first_failed_rule(counted, name, orphans).select(*spec.columns, "_copies", "rule")
         staged = table_path(out_root, f"_staged_{name}")
-        judged.write.mode("overwrite").parquet(staged)
+        write_table(judged, staged)
         judged = spark.read.parquet(staged)
-        clean = judged.filter(F.col("rule").isNull()).select(*spec.columns)
-        clean.write.mode("overwrite").parquet(table_path(out_root, name))
+        write_table(sound.unionByName(judged.filter(F.col("rule").isNull()).select(*spec.columns)), table_path(out_root, name))
         kept[name] = spark.read.parquet(table_path(out_root, name))
         quarantined.append(
             judged.filter(F.col("rule").isNotNull()).select(
@@ -99,20 +127,15 @@ def load_shop_tables(spark: SparkSession, raw_root: str, out_root: str) -> DataF
                 F.to_json(F.struct(*spec.columns)).alias("row"),
             )
         )
-        summaries.append(
-            judged.agg(
-                F.sum("_copies").alias("rows_read"),
-                F.sum(F.col("_copies") - 1).alias("repeated"),
-                F.count(F.when(F.col("rule").isNotNull(), 1)).alias("rejected"),
-                F.count(F.when(F.col("rule").isNull(), 1)).alias("written"),
-            ).select(
-                F.lit(name).alias("table_name"),
-                *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-                  for c in ("rows_read", "repeated", "rejected", "written")],
-            )
-        )
-    _union(quarantined).write.mode("overwrite").parquet(table_path(out_root, "quarantine"))
-    _union(summaries).write.mode("overwrite").parquet(summary_path)
+        found = judged.agg(
+            F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).alias("repeated"),
+            F.count("rule").alias("rejected"),
+        ).first()
+        written = kept[name].count()
+        summaries.append((name, found["repeated"] + found["rejected"] + written, found["repeated"], found["rejected"], written))
+    write_table(_union(quarantined), table_path(out_root, "quarantine"))
+    columns = "table_name string, rows_read bigint, repeated bigint, rejected bigint, written bigint"
+    write_table(spark.createDataFrame(summaries, columns), summary_path)
     commit(spark, out_root)
     return spark.read.parquet(summary_path)
 

@@ -81,6 +81,11 @@ def test_deleting_orders_moves_no_other_lines(spark, shop):
         assert change.result.first().lines_deleted == 1 and change.shop.order_items.count() == 19
 
 
+def test_only_suspects_are_compared_when_loading(shop):
+    suspects, sound = maintenance._suspects(shop.orders, "shop_orders", {})
+    assert [r.order_id for r in suspects.collect()] == ["o19", "o19"] and sound.count() == 19
+
+
 def test_risk_model_trains_on_stored_features(shop, monkeypatch):
     class Seen(Exception):
         pass
