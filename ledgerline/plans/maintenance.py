@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators.narrowing import key_hashes, repeated_keys, split
+from ledgerline.operators.narrowing import distinct_rows, key_hashes, repeated_keys, split
 from ledgerline.operators.totals import one_row_per_customer, order_balance_rows
 from ledgerline.plans import changes
 from ledgerline.sources.schema import MONEY_SUM, REQUEST_TABLES, SHOP_TABLES
@@ -204,7 +204,10 @@ def apply_change_batches(spark: SparkSession, root: str, out_root: str) -> DataF
     nonce = _run_nonce(spark, out_root)
     base = current = batch_states(out_root)[0]
     if not is_committed(spark, base):
-        write_tables(spark, base, dict(read_shop(spark, root).distinct(notes=True).items()))
+        given = dict(read_shop(spark, root).items())
+        for name in ("shop_customers", "shop_orders", "shop_payments"):  # the tables whose rows may repeat
+            given[name] = distinct_rows(given[name], SHOP_TABLES[name].key)
+        write_tables(spark, base, given)
     for i, (stage, batch) in enumerate(STAGES):
         folder = _stage_folder(out_root, i)
         if not is_committed(spark, folder):
