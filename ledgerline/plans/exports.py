@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerline.operators.narrowing import hashes_of, split
 from ledgerline.plans import maintenance
 from ledgerline.plans.parsing import with_specs_fields
 from ledgerline.sources.schema import SHOP_TABLES
@@ -82,13 +83,27 @@ def changed_rows(spark: SparkSession, old_root: str, new_root: str, name: str) -
     ``change`` is 'inserted', 'updated' or 'deleted', ``changed_columns`` names what an update changed,
     and ``row`` is the whole new row. Files that both folders list hold nothing new and aren't read, so
     the work follows the change rather than the table. Equal rows count once; should different rows
-    share a key, the greatest of them stands for it.
+    share a key, the greatest of them stands for it. Of the rows in the other files, only a digest is
+    compared first, and whole rows are moved only where it differs.
     """
     spec = SHOP_TABLES[name]
     old, new = (set(data_files(read_table(spark, root, name))) for root in (old_root, new_root))
 
+    def stored(files: set[str]) -> DataFrame:
+        return read_files(spark, name, sorted(files)) if files else spark.createDataFrame([], spec.schema)
+
+    def digests(files: set[str], is_new: bool) -> DataFrame:
+        # Hashes pass over NULLs, so where they stand is hashed too. Two hashes make 96 bits.
+        whole = [*spec.columns, *[F.col(c).isNull() for c in spec.columns]]
+        return stored(files).select(F.xxhash64(spec.key).alias("_key"), F.xxhash64(*whole).alias("_long"),
+                                    F.hash(*whole).alias("_short"), F.lit(is_new).alias("_new"))
+
+    one_sided = digests(old - new, False).unionByName(digests(new - old, True)).groupBy("_key", "_long", "_short").agg(
+        F.min("_new").alias("_all_new"), F.max("_new").alias("_any_new")).filter("_all_new = _any_new")
+    hashes = hashes_of(one_sided, "_key")
+
     def side(files: set[str], is_new: bool) -> DataFrame:
-        rows = read_files(spark, name, sorted(files)) if files else spark.createDataFrame([], spec.schema)
+        rows, _ = split(stored(files), spec.key, hashes)
         return rows.select(F.col(spec.key).alias("row_key"), F.lit(is_new).alias("is_new"), F.struct(*spec.columns).alias("row"))
 
     both = side(old - new, False).unionByName(side(new - old, True)).groupBy("row_key").agg(

@@ -86,6 +86,19 @@ def test_only_suspects_are_compared_when_loading(shop):
     assert [r.order_id for r in suspects.collect()] == ["o19", "o19"] and sound.count() == 19
 
 
+def test_change_feed_moves_only_rows_that_differ(spark, shop, tmp_path):
+    old = shop.customers
+    # The name moves to the phone: the same values, but in other columns.
+    new = old.selectExpr("customer_id", "if(customer_id = 'c1', phone, name) name", "email",
+                         "if(customer_id = 'c1', name, phone) phone", "created_at")
+    for folder, rows in (("old", old), ("new", new)):
+        rows.write.parquet(table_path(f"{tmp_path}/{folder}", "shop_customers"))
+    with only_asked_broadcasts(spark):
+        feed = exports.changed_rows(spark, f"{tmp_path}/old", f"{tmp_path}/new", "shop_customers")
+        assert "BroadcastHashJoin" in plan(feed)
+        assert [(r.row_key, r.changed_columns) for r in feed.collect()] == [("c1", ["name", "phone"])]
+
+
 def test_risk_model_trains_on_stored_features(shop, monkeypatch):
     class Seen(Exception):
         pass
