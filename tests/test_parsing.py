@@ -19,7 +19,7 @@ def python_amount(text):
     if not AMOUNT.match(t):
         return None, "unparseable"
     exact = decimal.Decimal(t)
-    if exact.adjusted() > 40:
+    if exact and exact.adjusted() > 40:
         return None, "overflow"
     if exact.adjusted() < -40:
         exact = decimal.Decimal(0)
@@ -94,7 +94,7 @@ def test_specs_edge_texts(spark):
 
 def test_extreme_exponents(spark):
     # Made-up amount texts at the edges of the exponent range.
-    texts = ["1e99999999", "1e-99999999", "-1e400", "9.999999999999999999999e7", "5e-3"]
+    texts = ["1e99999999", "1e-99999999", "-1e400", "9.999999999999999999999e7", "5e-3", "0E41", "-0e99999999"]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "seq bigint, amount string")
     for row in parse_payment_amounts(df).collect():
         assert (row.amount, row.verdict) == python_amount(row.amount_text), row
